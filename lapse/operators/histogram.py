@@ -61,9 +61,13 @@ def gap_shares(histogram: DataFrame, legacy: bool = False) -> DataFrame:
         Window.partitionBy("user_id")
     )
     share = share_milli_float32 if legacy else share_milli
-    return histogram.withColumn(
-        "share_milli",
-        F.when(F.col("bucket").isNotNull(), share(F.col("gap_count"), total)),
+    return (
+        histogram.withColumn("_total", total)
+        .withColumn(
+            "share_milli",
+            F.when(F.col("bucket").isNotNull(), share(F.col("gap_count"), F.col("_total"))),
+        )
+        .drop("_total")
     )
 
 
@@ -108,49 +112,60 @@ def stack_profiles(recent: DataFrame, history: DataFrame | None = None) -> DataF
     return out
 
 
-def _merge_flat(stacked: DataFrame, legacy: bool) -> tuple[DataFrame, DataFrame]:
-    """Split stacked records into users with one record (kept as they are)
-    and the summed flat histogram of users with several."""
+def _merged_flat(stacked: DataFrame, legacy: bool) -> DataFrame:
+    """The flat histogram of the merged records, NULL-bucket rows included.
+
+    Users with one record keep their entries and stored shares; users with
+    several get per-bucket sums and recomputed shares.  Both kinds go
+    through the same single pass: a record count per user (a window), the
+    explode, a per-bucket aggregate and a per-user share total, all on one
+    exchange by ``user_id``.
+    """
     records = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
-    counted = stacked.withColumn("_records", records)
-    single = counted.where(F.col("_records") == 1).drop("_records", "is_history")
-    multi = (
-        counted.where(F.col("_records") > 1)
-        .select("user_id", "last_day", "is_history", F.explode_outer("buckets").alias("_e"))
-        .groupBy("user_id", F.col("_e.bucket").alias("bucket"))
-        .agg(
-            F.sum("_e.gap_count").alias("gap_count"),
-            F.max("last_day").alias("last_day"),
-            F.max("is_history").alias("_in_history"),
-        )
+    exploded = stacked.withColumn("_records", records).select(
+        "user_id", "last_day", "is_history", "_records", F.explode_outer("buckets").alias("_e")
     )
-    # Buckets that add up to nothing are left out; the NULL-bucket row of a
-    # user carries their last day.
-    keep = F.col("bucket").isNull() | (F.col("gap_count") > 0)
+    grouped = exploded.groupBy("user_id", F.col("_e.bucket").alias("bucket")).agg(
+        F.sum("_e.gap_count").alias("gap_count"),
+        F.any_value("_e.share_milli").alias("_stored"),
+        F.max("last_day").alias("last_day"),
+        F.max("is_history").alias("_in_history"),
+        F.max("_records").alias("_records"),
+    )
+    single = F.col("_records") == 1
+    # Buckets that add up to nothing are left out of merged users, and with
+    # ``legacy`` so are buckets no historical record has.  A dropped bucket
+    # becomes a NULL-bucket row, which still carries the user's last day.
+    merged_keeps = F.col("gap_count") > 0
     if legacy:
-        keep = F.col("bucket").isNull() | ((F.col("gap_count") > 0) & F.col("_in_history"))
-    multi = multi.select(
+        merged_keeps = merged_keeps & F.col("_in_history")
+    keep = F.col("bucket").isNotNull() & (single | merged_keeps)
+    flat = grouped.select(
         "user_id",
-        F.when(keep & F.col("bucket").isNotNull(), F.col("bucket")).alias("bucket"),
-        F.when(keep & F.col("bucket").isNotNull(), F.col("gap_count"))
-        .otherwise(F.lit(0))
-        .alias("gap_count"),
+        F.when(keep, F.col("bucket")).alias("bucket"),
+        F.when(keep, F.col("gap_count")).otherwise(F.lit(0)).alias("gap_count"),
+        F.when(keep, F.col("_stored")).alias("_stored"),
         "last_day",
+        "_records",
     )
-    return single, gap_shares(multi, legacy=legacy)
+    shared = gap_shares(flat, legacy=legacy)
+    return shared.withColumn(
+        "share_milli",
+        F.when(F.col("_records") == 1, F.col("_stored")).otherwise(F.col("share_milli")),
+    ).drop("_stored", "_records")
 
 
 def merge_histograms(stacked: DataFrame, legacy: bool = False) -> DataFrame:
     """Add up each user's bucket counts across their records and recompute
-    the shares, in the flat form without NULL-bucket rows.
+    the shares, in the flat form: one row per user and bucket with a
+    positive count.
 
     A user with one record keeps its entries and stored shares.  ``legacy``
     keeps, for users with several records, only buckets found in one of
     their historical records.
     """
-    single, multi = _merge_flat(stacked, legacy)
-    kept = flatten_profiles(single).unionByName(multi)
-    return kept.where(F.col("bucket").isNotNull() & (F.col("gap_count") > 0)).select(
+    flat = _merged_flat(stacked, legacy)
+    return flat.where(F.col("bucket").isNotNull() & (F.col("gap_count") > 0)).select(
         "user_id", "bucket", "gap_count", "share_milli", "last_day"
     )
 
@@ -158,20 +173,11 @@ def merge_histograms(stacked: DataFrame, legacy: bool = False) -> DataFrame:
 def merge_profiles(stacked: DataFrame, legacy: bool = False) -> DataFrame:
     """Fold each user's records into one profile.
 
-    A user with one record passes through unchanged (a NULL list becomes
-    empty).  Users with several get summed counts per bucket, recomputed
-    shares and the latest last day.  One exchange on ``user_id``; the
-    explode, the per-bucket sum and the final collect all reuse it.
+    A user with one record passes through (a NULL list becomes empty).
+    Users with several get summed counts per bucket, recomputed shares and
+    the latest last day.
     """
-    single, multi = _merge_flat(stacked, legacy)
-    single = single.select(
-        "user_id",
-        F.coalesce(F.col("buckets"), empty_buckets()).alias("buckets"),
-        "last_day",
-    )
-    # Dropped buckets became NULL-bucket rows: they still carry last days
-    # but are left out of the collected list.
-    return single.unionByName(collect_profiles(multi))
+    return collect_profiles(_merged_flat(stacked, legacy))
 
 
 def merge_last_active(stacked: DataFrame) -> DataFrame:

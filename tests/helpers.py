@@ -1,6 +1,8 @@
 """Small builders shared by the tests."""
 
+import contextlib
 import datetime as dt
+import io
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,11 @@ def histograms(df: DataFrame) -> dict[str, dict[int, int]]:
 
 def rows_of(df: DataFrame) -> list[tuple]:
     return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def plan_text(df: DataFrame) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
