@@ -162,13 +162,16 @@ def run_rolling_update(
     history: DataFrame,
     windows: Sequence[tuple[_dt.date | str, _dt.date | str]],
     out_root: str,
+    user_type: str = CARGO_OWNER,
     inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Replay the periodic update over consecutive windows.
 
-    Each window's activity is profiled alone and folded into the history
-    written for the previous window; every window's history is written to
-    ``<out_root>/window-<k>`` and recorded in ``<out_root>/_progress``.  A
+    The activity of the whole span is reduced once to the cohort's distinct
+    user-days and stored in ``<out_root>/active-days``; each window is then
+    profiled from that small table alone and folded into the history
+    written for the previous window.  Every window's history is written to
+    ``<out_root>/window-<k>`` and recorded in ``<out_root>/_progress``; a
     rerun after a stop resumes after the last recorded window.  Returns the
     final history.
     """
@@ -176,16 +179,24 @@ def run_rolling_update(
     progress = f"{root}/_progress"
     finished = _finished_windows(spark, progress)
     current = history.select(*PROFILE_COLUMNS)
-    for k, (start, end) in enumerate(windows, start=1):
+    bounds = [(as_date(lo), as_date(hi)) for lo, hi in windows]
+    days = None
+    for k, (lo, hi) in enumerate(bounds, start=1):
         path = f"{root}/window-{k:03d}"
         if k in finished:
             current = spark.read.parquet(path)
             continue
-        lo, hi = as_date(start), as_date(end)
-        window_activity = activity.where(
-            (F.col("day") > F.lit(lo)) & (F.col("day") <= F.lit(hi))
-        )
-        recent = build_profiles(window_activity, users)
+        if days is None:
+            span = activity.where(
+                (F.col("day") > F.lit(min(b[0] for b in bounds)))
+                & (F.col("day") <= F.lit(max(b[1] for b in bounds)))
+            )
+            cohort_days = active_days(span)
+            if users is not None:
+                cohort_days = in_cohort(cohort_days, select_users(users, user_type))
+            days = write_and_reload(spark, cohort_days, f"{root}/active-days", inputs=inputs)
+        window_days = days.where((F.col("day") > F.lit(lo)) & (F.col("day") <= F.lit(hi)))
+        recent = build_profiles(window_days)
         current = write_and_reload(
             spark, update_profiles(recent, current), path, inputs=inputs
         )
