@@ -323,6 +323,12 @@ def score_history_job(spark: SparkSession, root: str) -> DataFrame:
     return write_and_reload(spark, score_profiles(history(spark, root), AS_OF), out)
 
 
+def full_history_churn(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk cargo owners at the run date, judged from their whole posting
+    history rather than from the stored history table."""
+    return score_profiles(full_profiles(spark, root), AS_OF)
+
+
 def legacy_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_profiles(history(spark, root), AS_OF, legacy=True)
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the marketplace queries return.
+"""SQL (DuckDB dialect) stating what the marketplace queries return.
 
 Each constant computes the same rows as the function of the same purpose in
 :mod:`lapse.plans.marketplace`, over the tables registered as views under
@@ -298,3 +298,13 @@ SUPPLIERS_CHURN = _profile_scores(
          AND CAST(l_shipdate AS DATE) < DATE '2001-10-01'""",
     "DATE '2001-10-01'",
 )
+
+FULL_HISTORY_CHURN = _profile_scores(
+    """SELECT shipper_id AS user_id, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS day
+       FROM cargo_posts
+       WHERE shipper_id IS NOT NULL
+         AND regexp_full_match(day, '[0-9]{8}')
+         AND try_strptime(day, '%Y%m%d') IS NOT NULL
+         AND shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')""",
+    AS_OF,
+)

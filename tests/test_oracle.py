@@ -1,5 +1,5 @@
-"""The marketplace queries against their reference SQL, run by DuckDB over
-the same Parquet tables."""
+"""The marketplace queries against SQL statements of what they return, run
+by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import decimal
@@ -39,6 +39,7 @@ CASES = {
     "orders_churn": (m.orders_churn, oracle.ORDERS_CHURN),
     "purchases_churn": (m.purchases_churn, oracle.PURCHASES_CHURN),
     "suppliers_churn": (m.suppliers_churn, oracle.SUPPLIERS_CHURN),
+    "full_history_churn": (m.full_history_churn, oracle.FULL_HISTORY_CHURN),
 }
 
 
@@ -79,7 +80,8 @@ def test_query_matches_sql(spark, sf01, duck01, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["gap_shares", "cohort_activity", "late_rows", "all_scores", "merged_last_active"]
+    "name",
+    ["gap_shares", "cohort_activity", "late_rows", "all_scores", "merged_last_active", "full_history_churn"],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
     fn, sql = CASES[name]
