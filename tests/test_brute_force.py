@@ -175,3 +175,35 @@ def test_rolling_update(spark, tables):
         ]
         state = brute_merge(recent, rows)
     assert _as_dict(m.rolling_history(spark, root)) == state
+
+
+LABELS = {11: "[11,15]", 16: "[16,30]", 31: "[31,)"}
+
+
+def _label(n):
+    return str(n) if n <= 10 else LABELS[_bucket(n)]
+
+
+def _legacy_score(row):
+    idle = (AS_OF - row["last_day"]).days - 1
+    entries = row["buckets"] or []
+    if not entries:
+        return idle, None, None, None
+    tail = sum(e["share_milli"] or 0 for e in entries if _label(e["bucket"]) >= _label(idle))
+    p = 1000 if tail == 1000 and idle >= 90 else 1000 - tail
+    tier = 0 if p > 900 else 1 if p >= 800 else 2 if p > 700 else None
+    return idle, tail, p, tier
+
+
+def test_legacy_tail_and_scores(spark, tables):
+    root, _, _, history = tables
+    want_tails = sorted((r["user_id"], r["last_day"], *_legacy_score(r)[:2]) for r in history)
+    got_tails = sorted(tuple(r) for r in m.legacy_tail_shares(spark, root).collect())
+    assert got_tails == want_tails
+    want = sorted(
+        (r["user_id"], r["last_day"], s[0], s[2] / 1000, s[3])
+        for r in history
+        for s in [_legacy_score(r)]
+        if s[3] is not None
+    )
+    assert sorted(tuple(r) for r in m.legacy_scores(spark, root).collect()) == want
