@@ -76,6 +76,7 @@ ROLLING_WINDOWS = 6
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:
+    """The typed postings table."""
     return read_table(spark, root, "cargo_posts")
 
 
@@ -85,10 +86,12 @@ def activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
+    """Users as ``(user_id, user_type)``, types exactly as stored."""
     return read_table(spark, root, "shippers").select("user_id", "user_type")
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored gap profiles, one row per record."""
     return read_table(spark, root, "gap_history")
 
 
@@ -140,23 +143,28 @@ def cargo_owner_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shipper_active_days(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct days each shipper posted on."""
     return _shippers(active_days(activity(spark, root)))
 
 
 def shipper_last_active(spark: SparkSession, root: str) -> DataFrame:
+    """Each shipper's latest active day."""
     return _shippers(last_active(active_days(activity(spark, root))))
 
 
 def shipper_activity_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per active day, the silent days since the shipper's previous one."""
     return _shippers(_gaps(spark, root))
 
 
 def shipper_gap_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Each gap with its bucket."""
     gaps = _gaps(spark, root)
     return _shippers(gaps.withColumn("bucket", gap_bucket("gap")))
 
 
 def shipper_idle_days(spark: SparkSession, root: str) -> DataFrame:
+    """Silent days since each shipper's last activity, at the run date."""
     last = last_active(active_days(activity(spark, root)))
     return _shippers(last.withColumn("idle_days", idle_days("last_day", AS_OF)))
 
@@ -176,20 +184,24 @@ def _histogram(spark: SparkSession, root: str, legacy: bool) -> DataFrame:
 
 
 def shipper_gap_histogram(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
+    """Gap counts per shipper and bucket over all postings."""
     hist = _histogram(spark, root, legacy)
     return _shippers(hist.select("user_id", "bucket", "gap_count"))
 
 
 def legacy_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Gap counts with the 11-15 bucket capped at one."""
     return shipper_gap_histogram(spark, root, legacy=True)
 
 
 def shipper_gap_shares(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
+    """Gap counts with each bucket's share in thousandths."""
     hist = _histogram(spark, root, legacy)
     return _shippers(hist.select("user_id", "bucket", "gap_count", "share_milli"))
 
 
 def legacy_gap_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Shares divided in single precision, over capped counts."""
     return shipper_gap_shares(spark, root, legacy=True)
 
 
@@ -204,6 +216,8 @@ def full_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Cargo-owner profiles as stored outputs computed them (capped 11-15
+    bucket, single-precision shares)."""
     return build_profiles(activity(spark, root), users(spark, root), legacy=True)
 
 
@@ -221,20 +235,24 @@ def backfill_profiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stacked_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Recent and historical records together, marked by origin."""
     return stack_profiles(recent_profiles(spark, root), history(spark, root))
 
 
 def merged_histogram(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
+    """Recent and historical counts added per user and bucket."""
     recent = recent_profiles(spark, root, legacy=legacy)
     flat = merge_histograms(stack_profiles(recent, history(spark, root)), legacy)
     return flat.select("user_id", "bucket", "gap_count", "share_milli")
 
 
 def legacy_merged_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Merged counts keeping only buckets a historical record has."""
     return merged_histogram(spark, root, legacy=True)
 
 
 def merged_last_active(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's latest last day across recent and historical records."""
     return merge_last_active(stacked_profiles(spark, root))
 
 
@@ -247,6 +265,7 @@ def update_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_update(spark: SparkSession, root: str) -> DataFrame:
+    """The update as stored outputs computed it."""
     recent = recent_profiles(spark, root, legacy=True)
     return update_profiles(recent, history(spark, root), legacy=True)
 
@@ -268,10 +287,12 @@ def rolling_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_tail_shares(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
+    """Idle days and tail share of every history record."""
     return tail_share(history(spark, root), AS_OF, legacy)
 
 
 def legacy_tail_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Tail shares with buckets chosen by label text."""
     return history_tail_shares(spark, root, legacy=True)
 
 
@@ -291,11 +312,13 @@ def history_churn_probability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_dormancy_override(spark: SparkSession, root: str) -> DataFrame:
+    """Probabilities after the dormancy override."""
     scored = _history_scores(spark, root)
     return scored.select("user_id", "idle_days", "tail_milli", "probability")
 
 
 def history_risk_tiers(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
+    """Probability and tier of every history record."""
     scored = _history_scores(spark, root, legacy)
     return scored.select("user_id", "probability", "tier")
 
@@ -314,6 +337,7 @@ def all_history_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def at_risk_history(spark: SparkSession, root: str) -> DataFrame:
+    """History records that received a tier."""
     return at_risk(all_history_scores(spark, root))
 
 
@@ -330,10 +354,13 @@ def full_history_churn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_scores(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk records scored with label-text tails and the strict tier-2
+    edge."""
     return score_profiles(history(spark, root), AS_OF, legacy=True)
 
 
 def history_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk history records per tier at the run date."""
     return tier_counts(score_profiles(history(spark, root), AS_OF))
 
 
@@ -387,6 +414,7 @@ def feed_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users of the delimited user text."""
     return parse_user_lines(read_table(spark, root, "shipper_lines"))
 
 
@@ -398,6 +426,7 @@ def rejected_feed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def imported_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profile text imported as typed records."""
     return parse_profile_lines(read_table(spark, root, "profile_lines"))
 
 
@@ -409,6 +438,7 @@ def rejected_profile_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def share_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Profile text records whose stored shares disagree with their counts."""
     records = parse_profile_lines(
         read_table(spark, root, "profile_lines"), with_shares=True
     )
