@@ -24,12 +24,31 @@ def posting_activity(
     user_col: str = "shipper_id",
     day_col: str = "day",
     keep: tuple[str, ...] = ("post_id",),
+    start: _dt.date | str | int | None = None,
+    end: _dt.date | str | int | None = None,
 ) -> DataFrame:
     """Typed posting rows as activity: rows with a user and a real
-    ``yyyyMMdd`` day, the user kept exactly as stored."""
-    return posts.select(
+    ``yyyyMMdd`` day, the user kept exactly as stored.
+
+    With ``start`` and ``end`` only days in ``(start, end]`` are kept.  The
+    bounds are also applied to the raw day text: eight-digit ``yyyyMMdd``
+    text sorts like the dates it spells, so this filter is exact for valid
+    days, and Parquet can use it to skip row groups outside the window.
+    """
+    if start is not None or end is not None:
+        raw = F.col(day_col)
+        if start is not None:
+            posts = posts.where(raw > F.lit(as_date(start).strftime("%Y%m%d")))
+        if end is not None:
+            posts = posts.where(raw <= F.lit(as_date(end).strftime("%Y%m%d")))
+    out = posts.select(
         *keep, F.col(user_col).alias("user_id"), parse_day(day_col).alias("day")
     ).where(F.col("user_id").isNotNull() & F.col("day").isNotNull())
+    if start is not None:
+        out = out.where(F.col("day") > F.lit(as_date(start)))
+    if end is not None:
+        out = out.where(F.col("day") <= F.lit(as_date(end)))
+    return out
 
 
 def event_activity(
@@ -40,15 +59,19 @@ def event_activity(
     where: Column | None = None,
 ) -> DataFrame:
     """Activity from a table of timestamped events: the event's date is its
-    day; with ``before``, only days before that date are kept."""
+    day; with ``before``, only days before that date are kept.
+
+    The bound is compared with the time column in its own type (midnight of
+    ``before``), so it is pushed down to the scan.
+    """
     if where is not None:
         events = events.where(where)
-    out = events.select(
+    if before is not None:
+        kind = events.schema[time_col].dataType.simpleString()
+        events = events.where(F.col(time_col) < F.lit(as_date(before)).cast(kind))
+    return events.select(
         F.col(user_col).alias("user_id"), F.col(time_col).cast("date").alias("day")
     ).where(F.col("user_id").isNotNull() & F.col("day").isNotNull())
-    if before is not None:
-        out = out.where(F.col("day") < F.lit(as_date(before)))
-    return out
 
 
 def select_users(users: DataFrame, user_type: str = CARGO_OWNER) -> DataFrame:

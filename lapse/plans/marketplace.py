@@ -80,9 +80,20 @@ def posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cargo_posts")
 
 
-def activity(spark: SparkSession, root: str) -> DataFrame:
-    """Usable postings as ``(post_id, user_id, day)``."""
-    return posting_activity(posts(spark, root))
+def activity(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Usable postings as ``(post_id, user_id, day)``, optionally only the
+    days in ``(start, end]``."""
+    return posting_activity(posts(spark, root), start=start, end=end)
+
+
+def recent_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Usable postings of the trailing window up to the run date."""
+    return activity(spark, root, AS_OF - _dt.timedelta(days=RECENT_DAYS), AS_OF)
+
+
+def backfill_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Usable postings of the backfill range."""
+    return activity(spark, root, BACKFILL_START, BACKFILL_END)
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +108,7 @@ def history(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_profiles(spark: SparkSession, root: str, legacy: bool = False) -> DataFrame:
     """Cargo-owner profiles of the trailing window up to the run date."""
-    window = trailing_window(activity(spark, root), AS_OF, RECENT_DAYS)
-    return build_profiles(window, users(spark, root), legacy=legacy)
+    return build_profiles(recent_activity(spark, root), users(spark, root), legacy=legacy)
 
 
 def _shippers(df: DataFrame) -> DataFrame:
@@ -126,13 +136,13 @@ def cargo_owners(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_window_rows(spark: SparkSession, root: str) -> DataFrame:
     """Postings inside the backfill range."""
-    rows = backfill_window(activity(spark, root), BACKFILL_START, BACKFILL_END)
+    rows = backfill_window(backfill_activity(spark, root), BACKFILL_START, BACKFILL_END)
     return _shippers(rows.select("post_id", "user_id", "day"))
 
 
 def trailing_window_rows(spark: SparkSession, root: str) -> DataFrame:
     """Postings of the trailing window up to the run date."""
-    rows = trailing_window(activity(spark, root), AS_OF, RECENT_DAYS)
+    rows = trailing_window(recent_activity(spark, root), AS_OF, RECENT_DAYS)
     return _shippers(rows.select("post_id", "user_id", "day"))
 
 
@@ -229,7 +239,7 @@ def recent_profiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_profiles_job(spark: SparkSession, root: str) -> DataFrame:
     """The backfill build over its fixed range, written as a table."""
-    rows = backfill_window(activity(spark, root), BACKFILL_START, BACKFILL_END)
+    rows = backfill_activity(spark, root)
     out = scratch_dir(spark, "backfill-profiles")
     return write_and_reload(spark, build_profiles(rows, users(spark, root)), out)
 
@@ -275,7 +285,7 @@ def rolling_history(spark: SparkSession, root: str) -> DataFrame:
     windows = consecutive_windows(ROLLING_FIRST_START, ROLLING_WINDOWS, RECENT_DAYS)
     return run_rolling_update(
         spark,
-        activity(spark, root),
+        activity(spark, root, windows[0][0], windows[-1][1]),
         users(spark, root),
         history(spark, root),
         windows,
@@ -380,7 +390,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_dir(spark, "daily-run")
     return run_daily(
         spark,
-        activity(spark, root),
+        recent_activity(spark, root),
         users(spark, root),
         history(spark, root),
         AS_OF,
@@ -393,7 +403,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
 def backfill_run(spark: SparkSession, root: str) -> DataFrame:
     """Backfill profiles with no history, scored the day after the range."""
     out = scratch_dir(spark, "backfill-run")
-    rows = backfill_window(activity(spark, root), BACKFILL_START, BACKFILL_END)
+    rows = backfill_activity(spark, root)
     return run_backfill(
         spark,
         rows,

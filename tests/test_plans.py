@@ -69,3 +69,10 @@ def test_users_scan_is_pruned_and_filtered(spark, sf01):
 def test_history_scan_reads_only_profile_columns(spark, sf01):
     plan = plan_text(m.all_history_scores(spark, sf01))
     assert "updated_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_window_bounds_reach_the_scan(spark, sf01):
+    plan = plan_text(m.recent_profiles(spark, sf01))
+    assert "GreaterThan(day,20170501)" in plan and "LessThanOrEqual(day,20170531)" in plan
+    plan = plan_text(m.suppliers_churn(spark, sf01))
+    assert "LessThan(l_shipdate,2001-10-01T00:00)" in plan
