@@ -145,14 +145,16 @@ def consecutive_windows(
     return [(start + step * k, start + step * (k + 1)) for k in range(count)]
 
 
-def _finished_windows(spark: SparkSession, progress: str) -> set[int]:
+def _finished_windows(spark: SparkSession, progress: str) -> dict[int, tuple[_dt.date, _dt.date]]:
+    """Windows recorded as written, with their bounds; empty before the first."""
     try:
         done = spark.read.parquet(progress)
-    except Exception as err:  # no window has finished yet
+    except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
+            return {}
         raise
-    return {r["window"] for r in done.select("window").distinct().collect()}
+    rows = done.select("window", "start", "end").distinct().collect()
+    return {r["window"]: (r["start"], r["end"]) for r in rows}
 
 
 def run_rolling_update(
@@ -183,7 +185,7 @@ def run_rolling_update(
     days = None
     for k, (lo, hi) in enumerate(bounds, start=1):
         path = f"{root}/window-{k:03d}"
-        if k in finished:
+        if finished.get(k) == (lo, hi):
             current = spark.read.parquet(path)
             continue
         if days is None:

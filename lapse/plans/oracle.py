@@ -308,3 +308,153 @@ FULL_HISTORY_CHURN = _profile_scores(
          AND shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')""",
     AS_OF,
 )
+
+
+# Posting lines: split on '#', keeping trailing empty fields; a line is used
+# with at least 14 fields, a non-empty user (field 3) and a real day (13).
+FEED_LINE_FIELDS = """
+WITH f AS (SELECT line, dt, string_split(line, '#') AS p FROM cargo_post_lines),
+r AS (
+  SELECT line, dt, p,
+         CASE WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+              WHEN len(p) < 14 THEN 'short'
+              WHEN p[4] = '' THEN 'no_user'
+              WHEN NOT regexp_full_match(p[14], '[0-9]{8}')
+                   OR try_strptime(p[14], '%Y%m%d') IS NULL THEN 'bad_day'
+         END AS reason
+  FROM f
+)"""
+
+FEED_ACTIVITY = (
+    FEED_LINE_FIELDS
+    + """
+SELECT p[4] AS shipper_id, CAST(strptime(p[14], '%Y%m%d') AS DATE) AS day
+FROM r WHERE reason IS NULL"""
+)
+
+FEED_LINE_REJECTS = FEED_LINE_FIELDS + "\nSELECT line, dt, reason FROM r WHERE reason IS NOT NULL"
+
+FEED_USERS = """
+SELECT p[1] AS user_id, p[5] AS user_type
+FROM (SELECT line, string_split(line, '#') AS p FROM shipper_lines)
+WHERE line <> '' AND len(p) >= 5"""
+
+_LEGACY_HIST = (
+    _GAPS
+    + f""",
+raw AS (
+  SELECT shipper_id, {_bucket('gap')} AS bucket, count(*) AS c
+  FROM gaps WHERE gap IS NOT NULL GROUP BY 1, 2
+),
+hist AS (
+  SELECT shipper_id, bucket, CASE WHEN bucket = 11 THEN least(c, 1) ELSE c END AS gap_count
+  FROM raw
+),
+tot AS (SELECT shipper_id, sum(gap_count) AS total FROM hist GROUP BY 1)"""
+)
+
+LEGACY_GAP_HISTOGRAM = _LEGACY_HIST + "\nSELECT shipper_id, bucket, gap_count FROM hist"
+
+# Shares of the legacy form: a single-precision quotient, rounded to three
+# decimals, in thousandths.
+LEGACY_GAP_SHARES = (
+    _LEGACY_HIST
+    + """
+SELECT h.shipper_id, h.bucket, h.gap_count,
+       CAST(round(round(CAST(CAST(h.gap_count AS FLOAT) / CAST(t.total AS FLOAT) AS DOUBLE), 3)
+                  * 1000) AS INTEGER) AS share_milli
+FROM hist h JOIN tot t USING (shipper_id)"""
+)
+
+
+def _label(x: str) -> str:
+    return (
+        f"CASE WHEN {x} <= 10 THEN CAST({x} AS VARCHAR) WHEN {x} <= 15 THEN '[11,15]' "
+        f"WHEN {x} <= 30 THEN '[16,30]' ELSE '[31,)' END"
+    )
+
+
+_LEGACY_TAILS = f"""
+WITH s AS (
+  SELECT user_id, last_day, buckets,
+         CAST(date_diff('day', last_day, {AS_OF}) - 1 AS INTEGER) AS idle_days
+  FROM gap_history
+),
+t AS (
+  SELECT user_id, last_day, idle_days,
+         CASE WHEN len(buckets) > 0 THEN CAST(COALESCE(list_sum(list_transform(
+                list_filter(buckets, lambda e: ({_label('e.bucket')})
+                                               >= ({_label('idle_days')})),
+                lambda e: COALESCE(e.share_milli, 0))), 0) AS INTEGER) END AS tail_milli
+  FROM s
+),
+p AS (
+  SELECT *, CAST(CASE WHEN tail_milli = 1000 AND idle_days >= 90 THEN 1000
+                      ELSE 1000 - tail_milli END AS INTEGER) AS pm
+  FROM t
+)"""
+
+LEGACY_TAIL_SHARES = _LEGACY_TAILS + "\nSELECT user_id, last_day, idle_days, tail_milli FROM p"
+
+LEGACY_SCORES = (
+    _LEGACY_TAILS
+    + "\nSELECT user_id, last_day, idle_days, CAST(pm AS DOUBLE) / 1000 AS probability, "
+    + _tier("pm", ">")
+    + " AS tier FROM p WHERE "
+    + _tier("pm", ">")
+    + " IS NOT NULL"
+)
+
+
+# The update's merge in flat form: a user with one record keeps its entries
+# and stored shares; a user with several gets summed counts and new shares.
+MERGED_HISTOGRAM = (
+    "WITH"
+    + _ACTIVITY
+    + f""",
+days AS (
+  SELECT DISTINCT shipper_id AS user_id, day FROM act
+  WHERE day > DATE '2017-05-01' AND day <= DATE '2017-05-31'
+    AND shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')
+),
+gaps AS (
+  SELECT user_id,
+         date_diff('day', lag(day) OVER (PARTITION BY user_id ORDER BY day), day) - 1 AS gap
+  FROM days
+),
+hist AS (
+  SELECT user_id, {_bucket('gap')} AS bucket, count(*) AS c
+  FROM gaps WHERE gap IS NOT NULL GROUP BY 1, 2
+),
+tot AS (SELECT user_id, sum(c) AS total FROM hist GROUP BY 1),
+recent AS (
+  SELECT h.user_id, h.bucket, h.c AS gap_count,
+         CAST((2000 * h.c + t.total) // (2 * t.total) AS INTEGER) AS share_milli
+  FROM hist h JOIN tot t USING (user_id)
+),
+records AS (
+  SELECT DISTINCT user_id, 0 AS r FROM days
+  UNION ALL SELECT user_id, 1 AS r FROM gap_history
+),
+nrec AS (SELECT user_id, count(*) AS n FROM records GROUP BY 1),
+stored AS (
+  SELECT user_id, e.bucket AS bucket, e.gap_count AS gap_count, e.share_milli AS share_milli
+  FROM (SELECT user_id, unnest(buckets) AS e FROM gap_history)
+),
+entries AS (SELECT * FROM recent UNION ALL SELECT * FROM stored),
+single AS (
+  SELECT e.user_id, e.bucket, e.gap_count, e.share_milli
+  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n = 1 AND e.gap_count > 0
+),
+summed AS (
+  SELECT e.user_id, e.bucket, sum(e.gap_count) AS gap_count
+  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n > 1
+  GROUP BY 1, 2 HAVING sum(e.gap_count) > 0
+),
+mtot AS (SELECT user_id, sum(gap_count) AS total FROM summed GROUP BY 1)
+SELECT user_id, bucket, gap_count, share_milli FROM single
+UNION ALL
+SELECT s.user_id, s.bucket, s.gap_count,
+       CAST((2000 * s.gap_count + m.total) // (2 * m.total) AS INTEGER)
+FROM summed s JOIN mtot m USING (user_id)"""
+)

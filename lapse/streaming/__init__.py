@@ -5,6 +5,8 @@ from lapse.streaming.profiles import (
     profile_from_days,
     run_stream_last_active,
     run_stream_profiles,
+    start_stream_last_active,
+    start_stream_profiles,
 )
 
 __all__ = [
@@ -12,4 +14,6 @@ __all__ = [
     "profile_from_days",
     "run_stream_last_active",
     "run_stream_profiles",
+    "start_stream_last_active",
+    "start_stream_profiles",
 ]

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lapse.functions.columns import BUCKETS, gap_bucket, share_milli
@@ -80,7 +81,7 @@ def stream_posting_activity(
     return posting_activity(reader.parquet(source))
 
 
-def run_stream_profiles(
+def start_stream_profiles(
     spark: SparkSession,
     source: str,
     schema: StructType,
@@ -89,13 +90,15 @@ def run_stream_profiles(
     checkpoint: str,
     user_type: str = CARGO_OWNER,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Process every posting available in ``source`` and return the current
-    profiles of cohort users.
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start keeping the cohort's profiles in ``table`` current from the
+    postings landing in ``source``.
 
     ``users`` is a static table; the cohort is its users of ``user_type``.
-    Progress is kept in ``checkpoint``: running again continues where the
-    last run stopped.
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (by default the
+    query processes what is available and stops).  Progress and state live
+    in ``checkpoint``: starting again continues where the last run stopped.
     """
     events = stream_posting_activity(spark, source, schema, max_files_per_trigger)
     cohort = select_users(users, user_type)
@@ -108,35 +111,66 @@ def run_stream_profiles(
     changed = day_sets.select(
         "user_id", buckets.alias("buckets"), last_day.alias("last_day")
     )
-    query = (
+    return (
         changed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert(table))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
-    return current_rows(spark, table, "user_id")
 
 
-def run_stream_last_active(
+def run_stream_profiles(
     spark: SparkSession,
     source: str,
     schema: StructType,
+    users: DataFrame,
     table: str,
     checkpoint: str,
+    user_type: str = CARGO_OWNER,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every posting available in ``source`` and return each
-    shipper's current last active day.  A late row never moves it back."""
+    """Process every posting available in ``source`` and return the current
+    profiles of cohort users."""
+    start_stream_profiles(
+        spark, source, schema, users, table, checkpoint, user_type, max_files_per_trigger
+    ).awaitTermination()
+    return current_rows(spark, table, "user_id")
+
+
+def start_stream_last_active(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start keeping each shipper's last active day in ``table`` current.
+    A late row never moves it back: the state is the running maximum."""
     events = stream_posting_activity(spark, source, schema, max_files_per_trigger)
     latest = events.groupBy("user_id").agg(F.max("day").alias("last_day"))
-    query = (
+    return (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert(table))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def run_stream_last_active(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Process every posting available in ``source`` and return each
+    shipper's current last active day."""
+    start_stream_last_active(
+        spark, source, schema, table, checkpoint, max_files_per_trigger
+    ).awaitTermination()
     return current_rows(spark, table, "user_id")

@@ -40,6 +40,14 @@ CASES = {
     "purchases_churn": (m.purchases_churn, oracle.PURCHASES_CHURN),
     "suppliers_churn": (m.suppliers_churn, oracle.SUPPLIERS_CHURN),
     "full_history_churn": (m.full_history_churn, oracle.FULL_HISTORY_CHURN),
+    "feed_activity": (m.feed_activity, oracle.FEED_ACTIVITY),
+    "feed_users": (m.feed_users, oracle.FEED_USERS),
+    "feed_rejects": (m.rejected_feed_lines, oracle.FEED_LINE_REJECTS),
+    "legacy_gap_histogram": (m.legacy_gap_histogram, oracle.LEGACY_GAP_HISTOGRAM),
+    "legacy_gap_shares": (m.legacy_gap_shares, oracle.LEGACY_GAP_SHARES),
+    "legacy_tail_shares": (m.legacy_tail_shares, oracle.LEGACY_TAIL_SHARES),
+    "legacy_scores": (m.legacy_scores, oracle.LEGACY_SCORES),
+    "merged_histogram": (m.merged_histogram, oracle.MERGED_HISTOGRAM),
 }
 
 
@@ -81,7 +89,18 @@ def test_query_matches_sql(spark, sf01, duck01, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["gap_shares", "cohort_activity", "late_rows", "all_scores", "merged_last_active", "full_history_churn"],
+    [
+        "gap_shares",
+        "cohort_activity",
+        "late_rows",
+        "all_scores",
+        "merged_last_active",
+        "full_history_churn",
+        "feed_rejects",
+        "legacy_gap_shares",
+        "legacy_scores",
+        "merged_histogram",
+    ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
     fn, sql = CASES[name]
