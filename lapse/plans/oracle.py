@@ -458,3 +458,35 @@ SELECT s.user_id, s.bucket, s.gap_count,
        CAST((2000 * s.gap_count + m.total) // (2 * m.total) AS INTEGER)
 FROM summed s JOIN mtot m USING (user_id)"""
 )
+
+
+# Profile text of every history record: entries in label-text order, shares
+# with three decimals (NULL as 0.000), an empty field for no entries.
+PROFILE_LINES = f"""
+WITH g AS (SELECT row_number() OVER () AS rid, user_id, buckets, last_day FROM gap_history),
+e AS (SELECT rid, unnest(buckets) AS x FROM g),
+l AS (
+  SELECT rid, {_label('x.bucket')} AS label, x.gap_count AS c, COALESCE(x.share_milli, 0) AS m
+  FROM e
+),
+j AS (
+  SELECT rid,
+         string_agg('(' || label || ',' || CAST(c AS VARCHAR) || ','
+                    || printf('%d.%03d', m // 1000, m % 1000) || ')', chr(9) ORDER BY label)
+           AS entries
+  FROM l GROUP BY rid
+)
+SELECT g.user_id || '#' || COALESCE(j.entries, '') || '#' || strftime(g.last_day, '%Y%m%d') AS line
+FROM g LEFT JOIN j USING (rid)"""
+
+# Score text of the at-risk records: the probability as the shortest
+# decimal with at least one fractional digit.
+SCORE_LINES = (
+    _HISTORY_TAILS
+    + f"""
+SELECT user_id || '#' || strftime(last_day, '%Y%m%d') || '#' || CAST(idle_days AS VARCHAR) || '#'
+       || CASE WHEN pm % 1000 = 0 THEN CAST(pm // 1000 AS VARCHAR) || '.0'
+               ELSE rtrim(printf('%d.%03d', pm // 1000, pm % 1000), '0') END
+       || '#' || CAST({_tier('pm')} AS VARCHAR) AS line
+FROM p WHERE {_tier('pm')} IS NOT NULL"""
+)

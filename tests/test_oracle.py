@@ -48,6 +48,8 @@ CASES = {
     "legacy_tail_shares": (m.legacy_tail_shares, oracle.LEGACY_TAIL_SHARES),
     "legacy_scores": (m.legacy_scores, oracle.LEGACY_SCORES),
     "merged_histogram": (m.merged_histogram, oracle.MERGED_HISTOGRAM),
+    "profile_lines": (m.exported_profile_lines, oracle.PROFILE_LINES),
+    "score_lines": (m.exported_score_lines, oracle.SCORE_LINES),
 }
 
 
@@ -100,6 +102,8 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "legacy_gap_shares",
         "legacy_scores",
         "merged_histogram",
+        "profile_lines",
+        "score_lines",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
