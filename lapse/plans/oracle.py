@@ -490,3 +490,53 @@ SELECT user_id || '#' || strftime(last_day, '%Y%m%d') || '#' || CAST(idle_days A
        || '#' || CAST({_tier('pm')} AS VARCHAR) AS line
 FROM p WHERE {_tier('pm')} IS NOT NULL"""
 )
+
+
+# One profile entry: a label, a positive count and a share from 0 to 1.
+_ENTRY = (
+    r"\(([0-9]|10|\[11,15\]|\[16,30\]|\[31,\)),(0*[1-9][0-9]{0,17}),([01](\.[0-9]{1,17})?)\)"
+)
+
+_PROFILE_FIELDS = f"""
+WITH f AS (
+  SELECT row_number() OVER () AS rid, line, string_split(line, '#') AS p FROM profile_lines
+),
+r AS (
+  SELECT rid, line, p, list_filter(string_split(p[2], chr(9)), lambda x: x <> '') AS pieces,
+         CASE WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+              WHEN len(p) <> 3 OR p[1] = '' THEN 'fields'
+              WHEN NOT regexp_full_match(p[3], '[0-9]{{8}}')
+                   OR try_strptime(p[3], '%Y%m%d') IS NULL THEN 'bad_day'
+              WHEN len(list_filter(list_filter(string_split(p[2], chr(9)), lambda x: x <> ''),
+                       lambda x: NOT regexp_full_match(x, '{_ENTRY}')
+                                 OR TRY_CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 17)) > 1))
+                   > 0 THEN 'bad_entry'
+         END AS reason
+  FROM f
+)"""
+
+PROFILE_LINE_REJECTS = _PROFILE_FIELDS + "\nSELECT line, reason FROM r WHERE reason IS NOT NULL"
+
+# Importable records whose stored shares are more than 0.005 away from
+# count / total, by exact decimal comparison.
+SHARE_MISMATCHES = (
+    _PROFILE_FIELDS
+    + f""",
+e AS (
+  SELECT rid, p[1] AS user_id, CAST(strptime(p[3], '%Y%m%d') AS DATE) AS last_day,
+         unnest(pieces) AS x
+  FROM r WHERE reason IS NULL
+),
+v AS (
+  SELECT rid, user_id, last_day,
+         CAST(regexp_extract(x, '{_ENTRY}', 2) AS BIGINT) AS c,
+         CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 6)) AS s
+  FROM e
+),
+t AS (SELECT *, sum(c) OVER (PARTITION BY rid) AS total FROM v)
+SELECT user_id, last_day, CAST(total AS BIGINT) AS gap_total,
+       max(abs(CAST(s AS DOUBLE) - c / total)) AS max_error
+FROM t
+GROUP BY rid, user_id, last_day, total
+HAVING bool_or(abs(s * total - c) > 0.005 * total)"""
+)

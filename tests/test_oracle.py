@@ -50,6 +50,8 @@ CASES = {
     "merged_histogram": (m.merged_histogram, oracle.MERGED_HISTOGRAM),
     "profile_lines": (m.exported_profile_lines, oracle.PROFILE_LINES),
     "score_lines": (m.exported_score_lines, oracle.SCORE_LINES),
+    "profile_rejects": (m.rejected_profile_lines, oracle.PROFILE_LINE_REJECTS),
+    "share_mismatches": (m.share_mismatch_report, oracle.SHARE_MISMATCHES),
 }
 
 
@@ -104,6 +106,8 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "merged_histogram",
         "profile_lines",
         "score_lines",
+        "profile_rejects",
+        "share_mismatches",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
