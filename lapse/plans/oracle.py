@@ -408,7 +408,7 @@ LEGACY_SCORES = (
 
 # The update's merge in flat form: a user with one record keeps its entries
 # and stored shares; a user with several gets summed counts and new shares.
-MERGED_HISTOGRAM = (
+_MERGE = (
     "WITH"
     + _ACTIVITY
     + f""",
@@ -433,10 +433,10 @@ recent AS (
   FROM hist h JOIN tot t USING (user_id)
 ),
 records AS (
-  SELECT DISTINCT user_id, 0 AS r FROM days
-  UNION ALL SELECT user_id, 1 AS r FROM gap_history
+  SELECT user_id, max(day) AS last_day FROM days GROUP BY 1
+  UNION ALL SELECT user_id, last_day FROM gap_history
 ),
-nrec AS (SELECT user_id, count(*) AS n FROM records GROUP BY 1),
+nrec AS (SELECT user_id, count(*) AS n, max(last_day) AS last_day FROM records GROUP BY 1),
 stored AS (
   SELECT user_id, e.bucket AS bucket, e.gap_count AS gap_count, e.share_milli AS share_milli
   FROM (SELECT user_id, unnest(buckets) AS e FROM gap_history)
@@ -444,19 +444,48 @@ stored AS (
 entries AS (SELECT * FROM recent UNION ALL SELECT * FROM stored),
 single AS (
   SELECT e.user_id, e.bucket, e.gap_count, e.share_milli
-  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n = 1 AND e.gap_count > 0
+  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n = 1
 ),
 summed AS (
   SELECT e.user_id, e.bucket, sum(e.gap_count) AS gap_count
   FROM entries e JOIN nrec USING (user_id) WHERE nrec.n > 1
   GROUP BY 1, 2 HAVING sum(e.gap_count) > 0
 ),
-mtot AS (SELECT user_id, sum(gap_count) AS total FROM summed GROUP BY 1)
-SELECT user_id, bucket, gap_count, share_milli FROM single
-UNION ALL
-SELECT s.user_id, s.bucket, s.gap_count,
-       CAST((2000 * s.gap_count + m.total) // (2 * m.total) AS INTEGER)
-FROM summed s JOIN mtot m USING (user_id)"""
+mtot AS (SELECT user_id, sum(gap_count) AS total FROM summed GROUP BY 1),
+merged AS (
+  SELECT user_id, bucket, gap_count, share_milli FROM single
+  UNION ALL
+  SELECT s.user_id, s.bucket, s.gap_count,
+         CAST((2000 * s.gap_count + m.total) // (2 * m.total) AS INTEGER)
+  FROM summed s JOIN mtot m USING (user_id)
+)"""
+)
+
+MERGED_HISTOGRAM = (
+    _MERGE + "\nSELECT user_id, bucket, gap_count, share_milli FROM merged WHERE gap_count > 0"
+)
+
+# The daily run: the merged profiles scored at the run date, at-risk only.
+DAILY_RUN = (
+    _MERGE
+    + f""",
+sc AS (
+  SELECT user_id, last_day, CAST(date_diff('day', last_day, {AS_OF}) - 1 AS INTEGER) AS idle_days
+  FROM nrec WHERE user_id IN (SELECT user_id FROM merged)
+),
+tl AS (
+  SELECT sc.*, COALESCE((SELECT sum(COALESCE(g.share_milli, 0)) FROM merged g
+                         WHERE g.user_id = sc.user_id
+                           AND g.bucket >= {_bucket('sc.idle_days')}), 0) AS tail
+  FROM sc
+),
+pm AS (
+  SELECT *, CASE WHEN tail = 1000 AND idle_days >= 90 THEN 1000 ELSE 1000 - tail END AS pm
+  FROM tl
+)
+SELECT user_id, last_day, idle_days, CAST(pm AS DOUBLE) / 1000 AS probability,
+       CAST({_tier('pm')} AS INTEGER) AS tier
+FROM pm WHERE {_tier('pm')} IS NOT NULL"""
 )
 
 
@@ -540,3 +569,15 @@ FROM t
 GROUP BY rid, user_id, last_day, total
 HAVING bool_or(abs(s * total - c) > 0.005 * total)"""
 )
+
+BACKFILL_RUN = _profile_scores(
+    """SELECT shipper_id AS user_id, CAST(try_strptime(day, '%Y%m%d') AS DATE) AS day
+       FROM cargo_posts
+       WHERE shipper_id IS NOT NULL
+         AND regexp_full_match(day, '[0-9]{8}')
+         AND try_strptime(day, '%Y%m%d') IS NOT NULL
+         AND CAST(try_strptime(day, '%Y%m%d') AS DATE) > DATE '2017-05-02'
+         AND CAST(try_strptime(day, '%Y%m%d') AS DATE) <= DATE '2017-05-15'
+         AND shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')""",
+    "DATE '2017-05-16'",
+)

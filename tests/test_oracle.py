@@ -52,6 +52,8 @@ CASES = {
     "score_lines": (m.exported_score_lines, oracle.SCORE_LINES),
     "profile_rejects": (m.rejected_profile_lines, oracle.PROFILE_LINE_REJECTS),
     "share_mismatches": (m.share_mismatch_report, oracle.SHARE_MISMATCHES),
+    "daily_run": (m.daily_run, oracle.DAILY_RUN),
+    "backfill_run": (m.backfill_run, oracle.BACKFILL_RUN),
 }
 
 
@@ -108,6 +110,8 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "score_lines",
         "profile_rejects",
         "share_mismatches",
+        "daily_run",
+        "backfill_run",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
