@@ -581,3 +581,94 @@ BACKFILL_RUN = _profile_scores(
          AND shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')""",
     "DATE '2017-05-16'",
 )
+
+
+def _profile_text(days: str) -> str:
+    """Profile text lines built from ``days(user_id, day)`` (distinct)."""
+    return f"""
+gaps AS (
+  SELECT user_id,
+         date_diff('day', lag(day) OVER (PARTITION BY user_id ORDER BY day), day) - 1 AS gap
+  FROM {days}
+),
+hist AS (
+  SELECT user_id, {_bucket('gap')} AS bucket, count(*) AS c
+  FROM gaps WHERE gap IS NOT NULL GROUP BY 1, 2
+),
+tot AS (SELECT user_id, sum(c) AS total FROM hist GROUP BY 1),
+ent AS (
+  SELECT h.user_id, {_label('h.bucket')} AS label, h.c,
+         (2000 * h.c + t.total) // (2 * t.total) AS m
+  FROM hist h JOIN tot t USING (user_id)
+),
+j AS (
+  SELECT user_id,
+         string_agg('(' || label || ',' || CAST(c AS VARCHAR) || ','
+                    || printf('%d.%03d', m // 1000, m % 1000) || ')', chr(9) ORDER BY label)
+           AS entries
+  FROM ent GROUP BY user_id
+),
+last AS (SELECT user_id, max(day) AS last_day FROM {days} GROUP BY user_id)
+SELECT l.user_id, l.user_id || '#' || COALESCE(j.entries, '') || '#'
+                  || strftime(l.last_day, '%Y%m%d') AS line
+FROM last l LEFT JOIN j USING (user_id)"""
+
+
+# The build on the text feed: folders 20170502 < dt <= 20170515, cargo owners
+# of the user text (field 4 exactly '2').
+PROFILE_TEXT_BUILD = (
+    FEED_LINE_FIELDS
+    + """,
+owners AS (
+  SELECT DISTINCT p[1] AS user_id
+  FROM (SELECT line, string_split(line, '#') AS p FROM shipper_lines)
+  WHERE len(p) >= 5 AND p[5] = '2'
+),
+fdays AS (
+  SELECT DISTINCT p[4] AS user_id, CAST(strptime(p[14], '%Y%m%d') AS DATE) AS day
+  FROM r WHERE reason IS NULL AND dt > 20170502 AND dt <= 20170515
+    AND p[4] IN (SELECT user_id FROM owners)
+),"""
+    + _profile_text("fdays")
+)
+
+# The score job on profile text: stored shares in thousandths (half up),
+# at-risk records written as score lines.
+PROFILE_TEXT_SCORES = (
+    _PROFILE_FIELDS
+    + f""",
+e AS (
+  SELECT rid, p[1] AS user_id, CAST(strptime(p[3], '%Y%m%d') AS DATE) AS last_day,
+         unnest(pieces) AS x
+  FROM r WHERE reason IS NULL
+),
+v AS (
+  SELECT rid, user_id, last_day,
+         CAST(CASE WHEN regexp_extract(x, '{_ENTRY}', 1) LIKE '[%'
+                   THEN regexp_extract(regexp_extract(x, '{_ENTRY}', 1), '\\[([0-9]+),', 1)
+                   ELSE regexp_extract(x, '{_ENTRY}', 1) END AS INTEGER) AS bucket,
+         CAST(round(CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 6)) * 1000) AS INTEGER)
+           AS m
+  FROM e
+),
+rec AS (
+  SELECT rid, user_id, last_day,
+         CAST(date_diff('day', last_day, {AS_OF}) - 1 AS INTEGER) AS idle_days
+  FROM v GROUP BY rid, user_id, last_day
+),
+tl AS (
+  SELECT rec.*, COALESCE((SELECT sum(v.m) FROM v WHERE v.rid = rec.rid
+                           AND v.bucket >= {_bucket('rec.idle_days')}), 0) AS tail
+  FROM rec
+),
+pm AS (
+  SELECT *, CASE WHEN tail = 1000 AND idle_days >= 90 THEN 1000 ELSE 1000 - tail END AS pm
+  FROM tl
+)
+SELECT user_id,
+       user_id || '#' || strftime(last_day, '%Y%m%d') || '#' || CAST(idle_days AS VARCHAR) || '#'
+       || CASE WHEN pm % 1000 = 0 THEN CAST(pm // 1000 AS VARCHAR) || '.0'
+               ELSE rtrim(printf('%d.%03d', pm // 1000, pm % 1000), '0') END
+       || '#' || CAST({_tier('pm')} AS VARCHAR) AS line
+FROM pm WHERE {_tier('pm')} IS NOT NULL"""
+)

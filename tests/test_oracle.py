@@ -54,6 +54,7 @@ CASES = {
     "share_mismatches": (m.share_mismatch_report, oracle.SHARE_MISMATCHES),
     "daily_run": (m.daily_run, oracle.DAILY_RUN),
     "backfill_run": (m.backfill_run, oracle.BACKFILL_RUN),
+    "score_text": (m.score_text_job, oracle.PROFILE_TEXT_SCORES),
 }
 
 
@@ -112,6 +113,7 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "share_mismatches",
         "daily_run",
         "backfill_run",
+        "score_text",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
