@@ -672,3 +672,89 @@ SELECT user_id,
        || '#' || CAST({_tier('pm')} AS VARCHAR) AS line
 FROM pm WHERE {_tier('pm')} IS NOT NULL"""
 )
+
+
+# The update on profile text: the text build's profiles folded into the
+# historical profile lines (each importable line is one record).
+PROFILE_TEXT_UPDATE = f"""
+WITH fl AS (SELECT line, dt, string_split(line, '#') AS p FROM cargo_post_lines),
+owners AS (
+  SELECT DISTINCT p[1] AS user_id
+  FROM (SELECT line, string_split(line, '#') AS p FROM shipper_lines)
+  WHERE len(p) >= 5 AND p[5] = '2'
+),
+fdays AS (
+  SELECT DISTINCT p[4] AS user_id, CAST(strptime(p[14], '%Y%m%d') AS DATE) AS day
+  FROM fl
+  WHERE dt > 20170502 AND dt <= 20170515 AND len(p) >= 14 AND p[4] <> ''
+    AND regexp_full_match(p[14], '[0-9]{{8}}') AND try_strptime(p[14], '%Y%m%d') IS NOT NULL
+    AND p[4] IN (SELECT user_id FROM owners)
+),
+gaps AS (
+  SELECT user_id,
+         date_diff('day', lag(day) OVER (PARTITION BY user_id ORDER BY day), day) - 1 AS gap
+  FROM fdays
+),
+hist AS (
+  SELECT user_id, {_bucket('gap')} AS bucket, count(*) AS c
+  FROM gaps WHERE gap IS NOT NULL GROUP BY 1, 2
+),
+tot AS (SELECT user_id, sum(c) AS total FROM hist GROUP BY 1),
+recent AS (
+  SELECT h.user_id, h.bucket, h.c, (2000 * h.c + t.total) // (2 * t.total) AS m
+  FROM hist h JOIN tot t USING (user_id)
+),
+pl AS (
+  SELECT row_number() OVER () AS rid, line, string_split(line, '#') AS p FROM profile_lines
+),
+ok AS (
+  SELECT rid, p[1] AS user_id, CAST(strptime(p[3], '%Y%m%d') AS DATE) AS last_day,
+         list_filter(string_split(p[2], chr(9)), lambda x: x <> '') AS pieces
+  FROM pl
+  WHERE NOT regexp_full_match(line, '\\s*') AND len(p) = 3 AND p[1] <> ''
+    AND regexp_full_match(p[3], '[0-9]{{8}}') AND try_strptime(p[3], '%Y%m%d') IS NOT NULL
+    AND len(list_filter(list_filter(string_split(p[2], chr(9)), lambda x: x <> ''),
+            lambda x: NOT regexp_full_match(x, '{_ENTRY}')
+                      OR TRY_CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 17)) > 1)) = 0
+),
+stored AS (
+  SELECT user_id,
+         CAST(CASE WHEN regexp_extract(x, '{_ENTRY}', 1) LIKE '[%'
+                   THEN regexp_extract(regexp_extract(x, '{_ENTRY}', 1), '\\[([0-9]+),', 1)
+                   ELSE regexp_extract(x, '{_ENTRY}', 1) END AS INTEGER) AS bucket,
+         CAST(regexp_extract(x, '{_ENTRY}', 2) AS BIGINT) AS c,
+         CAST(round(CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 6)) * 1000) AS INTEGER)
+           AS m
+  FROM (SELECT user_id, unnest(pieces) AS x FROM ok)
+),
+records AS (
+  SELECT user_id, max(day) AS last_day FROM fdays GROUP BY 1
+  UNION ALL SELECT user_id, last_day FROM ok
+),
+nrec AS (SELECT user_id, count(*) AS n, max(last_day) AS last_day FROM records GROUP BY 1),
+entries AS (SELECT user_id, bucket, c, m FROM recent UNION ALL SELECT user_id, bucket, c, m FROM stored),
+single AS (
+  SELECT e.user_id, e.bucket, e.c, e.m FROM entries e JOIN nrec USING (user_id) WHERE nrec.n = 1
+),
+summed AS (
+  SELECT e.user_id, e.bucket, sum(e.c) AS c
+  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n > 1
+  GROUP BY 1, 2 HAVING sum(e.c) > 0
+),
+mtot AS (SELECT user_id, sum(c) AS total FROM summed GROUP BY 1),
+merged AS (
+  SELECT user_id, bucket, c, m FROM single
+  UNION ALL
+  SELECT s.user_id, s.bucket, s.c, (2000 * s.c + t.total) // (2 * t.total)
+  FROM summed s JOIN mtot t USING (user_id)
+),
+j AS (
+  SELECT user_id,
+         string_agg('(' || {_label('bucket')} || ',' || CAST(c AS VARCHAR) || ','
+                    || printf('%d.%03d', m // 1000, m % 1000) || ')', chr(9)
+                    ORDER BY {_label('bucket')}) AS entries
+  FROM merged GROUP BY user_id
+)
+SELECT n.user_id, n.user_id || '#' || COALESCE(j.entries, '') || '#'
+                  || strftime(n.last_day, '%Y%m%d') AS line
+FROM nrec n LEFT JOIN j USING (user_id)"""
