@@ -758,3 +758,66 @@ j AS (
 SELECT n.user_id, n.user_id || '#' || COALESCE(j.entries, '') || '#'
                   || strftime(n.last_day, '%Y%m%d') AS line
 FROM nrec n LEFT JOIN j USING (user_id)"""
+
+
+def _float_share(c: str, t: str) -> str:
+    return (
+        f"CAST(round(round(CAST(CAST({c} AS FLOAT) / CAST({t} AS FLOAT) AS DOUBLE), 3) * 1000)"
+        " AS INTEGER)"
+    )
+
+
+# The legacy merge: recent profiles built with the capped 11-15 bucket and
+# single-precision shares; users with several records keep only buckets a
+# historical record has.
+LEGACY_MERGED_HISTOGRAM = (
+    "WITH"
+    + _ACTIVITY
+    + f""",
+days AS (
+  SELECT DISTINCT shipper_id AS user_id, day FROM act
+  WHERE day > DATE '2017-05-01' AND day <= DATE '2017-05-31'
+    AND shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')
+),
+gaps AS (
+  SELECT user_id,
+         date_diff('day', lag(day) OVER (PARTITION BY user_id ORDER BY day), day) - 1 AS gap
+  FROM days
+),
+raw AS (
+  SELECT user_id, {_bucket('gap')} AS bucket, count(*) AS c
+  FROM gaps WHERE gap IS NOT NULL GROUP BY 1, 2
+),
+hist AS (SELECT user_id, bucket, CASE WHEN bucket = 11 THEN least(c, 1) ELSE c END AS c FROM raw),
+tot AS (SELECT user_id, sum(c) AS total FROM hist GROUP BY 1),
+recent AS (
+  SELECT h.user_id, h.bucket, h.c AS gap_count, {_float_share('h.c', 't.total')} AS share_milli,
+         false AS is_history
+  FROM hist h JOIN tot t USING (user_id)
+),
+records AS (
+  SELECT DISTINCT user_id FROM days
+  UNION ALL SELECT user_id FROM gap_history
+),
+nrec AS (SELECT user_id, count(*) AS n FROM records GROUP BY 1),
+stored AS (
+  SELECT user_id, e.bucket AS bucket, e.gap_count AS gap_count, e.share_milli AS share_milli,
+         true AS is_history
+  FROM (SELECT user_id, unnest(buckets) AS e FROM gap_history)
+),
+entries AS (SELECT * FROM recent UNION ALL SELECT * FROM stored),
+single AS (
+  SELECT e.user_id, e.bucket, e.gap_count, e.share_milli
+  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n = 1 AND e.gap_count > 0
+),
+summed AS (
+  SELECT e.user_id, e.bucket, sum(e.gap_count) AS gap_count
+  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n > 1
+  GROUP BY 1, 2 HAVING sum(e.gap_count) > 0 AND bool_or(e.is_history)
+),
+mtot AS (SELECT user_id, sum(gap_count) AS total FROM summed GROUP BY 1)
+SELECT user_id, bucket, gap_count, share_milli FROM single
+UNION ALL
+SELECT s.user_id, s.bucket, s.gap_count, {_float_share('s.gap_count', 'm.total')}
+FROM summed s JOIN mtot m USING (user_id)"""
+)

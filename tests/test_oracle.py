@@ -55,6 +55,7 @@ CASES = {
     "daily_run": (m.daily_run, oracle.DAILY_RUN),
     "backfill_run": (m.backfill_run, oracle.BACKFILL_RUN),
     "score_text": (m.score_text_job, oracle.PROFILE_TEXT_SCORES),
+    "legacy_merged_histogram": (m.legacy_merged_histogram, oracle.LEGACY_MERGED_HISTOGRAM),
 }
 
 
@@ -114,6 +115,7 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "daily_run",
         "backfill_run",
         "score_text",
+        "legacy_merged_histogram",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
