@@ -183,11 +183,15 @@ def run_rolling_update(
     current = history.select(*PROFILE_COLUMNS)
     bounds = [(as_date(lo), as_date(hi)) for lo, hi in windows]
     days = None
+    resuming = True
     for k, (lo, hi) in enumerate(bounds, start=1):
         path = f"{root}/window-{k:03d}"
-        if finished.get(k) == (lo, hi):
+        # Finished windows are skipped only up to the first one that must
+        # be written again; every window after it depends on it.
+        if resuming and finished.get(k) == (lo, hi):
             current = spark.read.parquet(path)
             continue
+        resuming = False
         if days is None:
             span = activity.where(
                 (F.col("day") > F.lit(min(b[0] for b in bounds)))
