@@ -9,9 +9,11 @@ profiles are recomputed from the day set with array expressions and upserted
 into the output table.
 
 The output table is a folder of ``batch=<id>`` parts; a user's current row is
-the one of the highest batch (:func:`current_rows`).  A micro-batch that is
-replayed after a failure rewrites its own part, so a restart neither loses
-nor double-counts rows.  For large state, run the session with the RocksDB
+the one of the highest batch (:func:`current_rows`).  Every few batches a
+part holds a full snapshot, and readers start from the latest one, so reads
+do not grow with the number of batches.  A micro-batch that is replayed
+after a failure rewrites its own part, so a restart neither loses nor
+double-counts rows.  For large state, run the session with the RocksDB
 state store provider.
 """
 
@@ -25,6 +27,9 @@ from pyspark.sql.types import StructType
 from lapse.functions.columns import BUCKETS, gap_bucket, share_milli
 from lapse.operators.activity import CARGO_OWNER, posting_activity, select_users
 
+# Micro-batches between full snapshots of an upserted table.
+COMPACT_EVERY = 20
+
 
 def profile_from_days(days: Column | str) -> tuple[Column, Column]:
     """Buckets and last day of a user from the array of their distinct
@@ -56,17 +61,57 @@ def profile_from_days(days: Column | str) -> tuple[Column, Column]:
     return buckets, F.array_max(d)
 
 
-def current_rows(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """The current row per key of an upserted table: the latest batch's."""
+def _latest_snapshot(spark: SparkSession, table: str, below: int | None) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{table}/_snapshots")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    if below is not None:
+        snaps = snaps.where(F.col("batch") < below)
+    return snaps.agg(F.max("batch")).first()[0]
+
+
+def current_rows(
+    spark: SparkSession, table: str, key: str, below: int | None = None
+) -> DataFrame:
+    """The current row per key of an upserted table: the latest batch's.
+
+    Only parts from the latest snapshot on are read (older ones are pruned
+    by their ``batch`` folder); ``below`` stops before that batch.
+    """
     parts = spark.read.parquet(table)
+    since = _latest_snapshot(spark, table, below)
+    if since is not None:
+        parts = parts.where(F.col("batch") >= since)
+    if below is not None:
+        parts = parts.where(F.col("batch") < below)
     cols = [c for c in parts.columns if c not in (key, "batch")]
     latest = F.max_by(F.struct(*cols), F.col("batch"))
     return parts.groupBy(key).agg(latest.alias("_row")).select(key, "_row.*")
 
 
-def _upsert(table: str):
+def _upsert(table: str, key: str, compact_every: int):
+    """A ``foreachBatch`` sink: each micro-batch writes its changed rows to
+    ``batch=<id>``; every ``compact_every`` batches that folder holds a full
+    snapshot instead (earlier current rows merged with the changes), so
+    readers start from it.  A replayed batch rewrites the same folder."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        path = f"{table}/batch={batch_id}"
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            batch.persist()
+            older = current_rows(spark, table, key, below=batch_id)
+            kept = older.join(batch.select(key), key, "left_anti")
+            kept.unionByName(batch).write.mode("overwrite").parquet(path)
+            batch.unpersist()
+            spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(
+                f"{table}/_snapshots"
+            )
+        else:
+            batch.write.mode("overwrite").parquet(path)
 
     return write
 
@@ -91,6 +136,7 @@ def start_stream_profiles(
     user_type: str = CARGO_OWNER,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping the cohort's profiles in ``table`` current from the
     postings landing in ``source``.
@@ -99,6 +145,7 @@ def start_stream_profiles(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (by default the
     query processes what is available and stops).  Progress and state live
     in ``checkpoint``: starting again continues where the last run stopped.
+    Every ``compact_every`` micro-batches the table gets a full snapshot.
     """
     events = stream_posting_activity(spark, source, schema, max_files_per_trigger)
     cohort = select_users(users, user_type)
@@ -114,7 +161,7 @@ def start_stream_profiles(
     return (
         changed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(table))
+        .foreachBatch(_upsert(table, "user_id", compact_every))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -129,11 +176,20 @@ def run_stream_profiles(
     checkpoint: str,
     user_type: str = CARGO_OWNER,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process every posting available in ``source`` and return the current
     profiles of cohort users."""
     start_stream_profiles(
-        spark, source, schema, users, table, checkpoint, user_type, max_files_per_trigger
+        spark,
+        source,
+        schema,
+        users,
+        table,
+        checkpoint,
+        user_type,
+        max_files_per_trigger,
+        compact_every=compact_every,
     ).awaitTermination()
     return current_rows(spark, table, "user_id")
 
@@ -146,6 +202,7 @@ def start_stream_last_active(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping each shipper's last active day in ``table`` current.
     A late row never moves it back: the state is the running maximum."""
@@ -154,7 +211,7 @@ def start_stream_last_active(
     return (
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(table))
+        .foreachBatch(_upsert(table, "user_id", compact_every))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -167,10 +224,11 @@ def run_stream_last_active(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process every posting available in ``source`` and return each
     shipper's current last active day."""
     start_stream_last_active(
-        spark, source, schema, table, checkpoint, max_files_per_trigger
+        spark, source, schema, table, checkpoint, max_files_per_trigger, compact_every=compact_every
     ).awaitTermination()
     return current_rows(spark, table, "user_id")

@@ -76,3 +76,21 @@ def test_stream_last_active_equals_batch(spark, odd, tmp_path):
     want = last_active(active_days(m.activity(spark, odd)))
     assert rows_of(got) == rows_of(want)
     assert all(isinstance(r["last_day"], dt.date) for r in got.collect())
+
+
+def test_snapshots_keep_reads_short_and_results_equal(spark, sf01, tmp_path):
+    posts = read_table(spark, sf01, "cargo_posts")
+    source = str(tmp_path / "landing")
+    _land(posts, source, 7)
+    users = m.users(spark, sf01)
+    table, ckpt = str(tmp_path / "profiles"), str(tmp_path / "ckpt")
+    got = run_stream_profiles(
+        spark, f"{source}/*", posts.schema, users, table, ckpt, max_files_per_trigger=1, compact_every=3
+    )
+    assert _profiles(got) == _profiles(build_profiles(m.activity(spark, sf01), users))
+    snaps = sorted(r["batch"] for r in spark.read.parquet(table + "/_snapshots").collect())
+    assert snaps == [3, 6]
+    # The latest snapshot alone holds every user seen before it.
+    snap = spark.read.parquet(table).where(F.col("batch") == 6)
+    before = spark.read.parquet(table).where(F.col("batch") < 6).select("user_id").distinct()
+    assert before.join(snap, "user_id", "left_anti").count() == 0
