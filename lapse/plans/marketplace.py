@@ -49,7 +49,12 @@ from lapse.plans.jobs import (
     score_profiles,
     update_profiles,
 )
-from lapse.plans.reports import late_rows_by_partition, share_mismatches, tier_counts
+from lapse.plans.reports import (
+    late_rows_by_partition,
+    repeated_history_records,
+    share_mismatches,
+    tier_counts,
+)
 from lapse.sources.feed import activity_line_rejects, parse_activity_lines, parse_user_lines
 from lapse.sources.profile_text import (
     parse_profile_lines,
@@ -369,6 +374,12 @@ def legacy_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_profiles(history(spark, root), AS_OF, legacy=True)
 
 
+def history_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Users with several stored history records, whose gaps the update
+    would add together."""
+    return repeated_history_records(history(spark, root))
+
+
 def history_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     """At-risk history records per tier at the run date."""
     return tier_counts(score_profiles(history(spark, root), AS_OF))

@@ -821,3 +821,15 @@ UNION ALL
 SELECT s.user_id, s.bucket, s.gap_count, {_float_share('s.gap_count', 'm.total')}
 FROM summed s JOIN mtot m USING (user_id)"""
 )
+
+
+REPEATED_HISTORY_RECORDS = """
+WITH r AS (
+  SELECT user_id, last_day, updated_at,
+         CAST(COALESCE(list_sum(list_transform(buckets, lambda e: COALESCE(e.gap_count, 0))), 0)
+              AS BIGINT) AS gaps
+  FROM gap_history
+)
+SELECT user_id, count(*) AS records, min(gaps) AS min_gaps, max(gaps) AS max_gaps,
+       max(last_day) AS last_day, max(updated_at) AS latest_update
+FROM r GROUP BY user_id HAVING count(*) > 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import parse_day
+from lapse.operators.histogram import empty_buckets
 
 # Largest difference between a stored share and its count's true share that
 # three-decimal (or two-decimal) rounding can explain.
@@ -70,3 +71,31 @@ def late_rows_by_partition(
         F.count(lag).alias("late_rows"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+def repeated_history_records(history: DataFrame) -> DataFrame:
+    """Users with several stored profile records, and how far the records'
+    gap totals differ.
+
+    The update adds all of a user's records together, so two versions of
+    the same profile count its gaps twice; this lists where that happens.
+    Per record the gap total is summed inside the row; one aggregate by user
+    follows.
+    """
+    gaps = F.aggregate(
+        F.coalesce("buckets", empty_buckets()),
+        F.lit(0).cast("bigint"),
+        lambda acc, e: acc + F.coalesce(e["gap_count"], F.lit(0).cast("bigint")),
+    )
+    per_record = history.select("user_id", "last_day", "updated_at", gaps.alias("gaps"))
+    return (
+        per_record.groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("gaps").alias("min_gaps"),
+            F.max("gaps").alias("max_gaps"),
+            F.max("last_day").alias("last_day"),
+            F.max("updated_at").alias("latest_update"),
+        )
+        .where(F.col("records") > 1)
+    )

@@ -56,6 +56,7 @@ CASES = {
     "backfill_run": (m.backfill_run, oracle.BACKFILL_RUN),
     "score_text": (m.score_text_job, oracle.PROFILE_TEXT_SCORES),
     "legacy_merged_histogram": (m.legacy_merged_histogram, oracle.LEGACY_MERGED_HISTOGRAM),
+    "history_repeats": (m.history_repeats, oracle.REPEATED_HISTORY_RECORDS),
 }
 
 
@@ -116,6 +117,7 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "backfill_run",
         "score_text",
         "legacy_merged_histogram",
+        "history_repeats",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
