@@ -12,6 +12,7 @@ from lapse.operators.scoring import score_records
 from lapse.plans import marketplace as m
 from lapse.plans.jobs import build_profiles, update_profiles
 from tests.helpers import histograms, profiles, rows_of
+from tests.test_brute_force import _bucket, _with_shares
 
 
 def test_repeating_and_reordering_events_changes_nothing(spark, sf01):
@@ -81,3 +82,41 @@ def test_probability_never_falls_as_days_pass(spark, sf01):
             continue
         assert p >= last.get((user, updated), -(10**9))
         last[(user, updated)] = p
+
+
+# Made-up activity: up to six users, days within two years, repeats allowed.
+activity_st = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c", "31000000000000001", " a", "d"]), st.integers(0, 700)),
+    min_size=1,
+    max_size=60,
+)
+
+
+def _python_profiles(rows, legacy):
+    days = {}
+    for user, d in rows:
+        days.setdefault(user, set()).add(d)
+    out = {}
+    for user, ds in days.items():
+        ordered = sorted(ds)
+        hist = {}
+        for x, y in zip(ordered, ordered[1:]):
+            b = _bucket((y - x).days - 1)
+            hist[b] = hist.get(b, 0) + 1
+        if legacy and 11 in hist:
+            hist[11] = 1
+        out[user] = (_with_shares(hist, legacy), ordered[-1])
+    return out
+
+
+@settings(max_examples=12, deadline=None)
+@given(raw=activity_st, legacy=st.booleans())
+def test_build_matches_python_on_random_activity(spark, raw, legacy):
+    start = dt.date(2016, 1, 1)
+    rows = [(u, start + dt.timedelta(days=k)) for u, k in raw]
+    df = spark.createDataFrame(rows, "user_id string, day date")
+    got = {
+        r["user_id"]: ([tuple(e) for e in r["buckets"]], r["last_day"])
+        for r in build_profiles(df, legacy=legacy).collect()
+    }
+    assert got == _python_profiles(rows, legacy)
