@@ -374,6 +374,13 @@ def legacy_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_profiles(history(spark, root), AS_OF, legacy=True)
 
 
+def history_tier_series(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk history records per tier for each run date through May 2017:
+    how the at-risk population moves day by day."""
+    series = score_series(history(spark, root), SERIES_FIRST, AS_OF)
+    return tier_counts(series, by=("as_of",))
+
+
 def history_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Users with several stored history records, whose gaps the update
     would add together."""

@@ -833,3 +833,6 @@ WITH r AS (
 SELECT user_id, count(*) AS records, min(gaps) AS min_gaps, max(gaps) AS max_gaps,
        max(last_day) AS last_day, max(updated_at) AS latest_update
 FROM r GROUP BY user_id HAVING count(*) > 1"""
+
+
+TIER_SERIES = f"SELECT as_of, tier, count(*) AS records FROM ({SCORE_SERIES}) GROUP BY as_of, tier"

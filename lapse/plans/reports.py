@@ -13,9 +13,10 @@ from lapse.operators.histogram import empty_buckets
 SHARE_TOLERANCE = "0.005"
 
 
-def tier_counts(scores: DataFrame) -> DataFrame:
-    """Number of scored rows per tier; tiers without rows are absent."""
-    return scores.groupBy("tier").agg(F.count(F.lit(1)).alias("records"))
+def tier_counts(scores: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Number of scored rows per tier (and per ``by`` columns, such as the
+    run date of a score series); tiers without rows are absent."""
+    return scores.groupBy(*by, "tier").agg(F.count(F.lit(1)).alias("records"))
 
 
 def share_mismatches(records: DataFrame, tolerance: str = SHARE_TOLERANCE) -> DataFrame:

@@ -57,6 +57,7 @@ CASES = {
     "score_text": (m.score_text_job, oracle.PROFILE_TEXT_SCORES),
     "legacy_merged_histogram": (m.legacy_merged_histogram, oracle.LEGACY_MERGED_HISTOGRAM),
     "history_repeats": (m.history_repeats, oracle.REPEATED_HISTORY_RECORDS),
+    "tier_series": (m.history_tier_series, oracle.TIER_SERIES),
 }
 
 
