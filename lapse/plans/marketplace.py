@@ -51,6 +51,7 @@ from lapse.plans.jobs import (
 )
 from lapse.plans.reports import (
     late_rows_by_partition,
+    profile_drift,
     repeated_history_records,
     share_mismatches,
     tier_counts,
@@ -381,6 +382,13 @@ def history_tier_series(spark: SparkSession, root: str) -> DataFrame:
     return tier_counts(series, by=("as_of",))
 
 
+def update_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the periodic update moves each stored profile, for review
+    before the merged history replaces the old one."""
+    merged = update_profiles(recent_profiles(spark, root), history(spark, root))
+    return profile_drift(history(spark, root), merged)
+
+
 def history_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Users with several stored history records, whose gaps the update
     would add together."""

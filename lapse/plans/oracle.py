@@ -836,3 +836,37 @@ FROM r GROUP BY user_id HAVING count(*) > 1"""
 
 
 TIER_SERIES = f"SELECT as_of, tier, count(*) AS records FROM ({SCORE_SERIES}) GROUP BY as_of, tier"
+
+
+# Drift of the update: each user's latest stored record against the merged
+# profile, share changes summed over buckets (missing or NULL as 0).
+UPDATE_DRIFT = (
+    _MERGE
+    + """,
+latest AS (
+  SELECT user_id, arg_max(buckets, updated_at) AS buckets, arg_max(last_day, updated_at) AS last_day
+  FROM gap_history GROUP BY user_id
+),
+old AS (
+  SELECT user_id, e.bucket AS bucket, COALESCE(e.gap_count, 0) AS c, COALESCE(e.share_milli, 0) AS m
+  FROM (SELECT user_id, unnest(buckets) AS e FROM latest)
+),
+new AS (
+  SELECT user_id, bucket, COALESCE(gap_count, 0) AS c, COALESCE(share_milli, 0) AS m FROM merged
+),
+shift AS (
+  SELECT COALESCE(o.user_id, n.user_id) AS user_id,
+         sum(abs(COALESCE(n.m, 0) - COALESCE(o.m, 0))) AS s
+  FROM old o FULL OUTER JOIN new n ON o.user_id = n.user_id AND o.bucket = n.bucket
+  GROUP BY 1
+)
+SELECT l.user_id,
+       CAST(COALESCE((SELECT sum(c) FROM old WHERE old.user_id = l.user_id), 0) AS BIGINT)
+         AS gaps_before,
+       CAST(COALESCE((SELECT sum(c) FROM new WHERE new.user_id = l.user_id), 0) AS BIGINT)
+         AS gaps_after,
+       CAST(COALESCE(shift.s, 0) AS INTEGER) AS share_shift_milli,
+       l.last_day AS last_day_before,
+       nrec.last_day AS last_day_after
+FROM latest l JOIN nrec USING (user_id) LEFT JOIN shift USING (user_id)"""
+)

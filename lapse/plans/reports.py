@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.functions.columns import parse_day
+from lapse.functions.columns import BUCKETS, parse_day
 from lapse.operators.histogram import empty_buckets
 
 # Largest difference between a stored share and its count's true share that
@@ -100,3 +100,55 @@ def repeated_history_records(history: DataFrame) -> DataFrame:
         )
         .where(F.col("records") > 1)
     )
+
+
+def _share_of(buckets, b):
+    hit = F.filter(buckets, lambda e: e["bucket"] == b)
+    return F.coalesce(F.try_element_at(hit, F.lit(1))["share_milli"], F.lit(0))
+
+
+def _gap_total(buckets):
+    return F.aggregate(
+        F.coalesce(buckets, empty_buckets()),
+        F.lit(0).cast("bigint"),
+        lambda acc, e: acc + F.coalesce(e["gap_count"], F.lit(0).cast("bigint")),
+    )
+
+
+def profile_drift(history: DataFrame, merged: DataFrame) -> DataFrame:
+    """How far an update moved each stored profile.
+
+    For every user in ``history``, their latest stored record (by
+    ``updated_at``) is compared with their ``merged`` profile: gap totals
+    before and after, the summed absolute change of the bucket shares in
+    thousandths (a missing bucket or NULL share counts as 0), and the last
+    days.  Both sides are one row per user after a grouping by user, and
+    the comparison runs inside each joined row.
+    """
+    latest = history.groupBy("user_id").agg(
+        F.max_by(F.struct("buckets", "last_day"), "updated_at").alias("_r")
+    )
+    before = latest.select(
+        "user_id",
+        F.coalesce("_r.buckets", empty_buckets()).alias("before"),
+        F.col("_r.last_day").alias("last_day_before"),
+    )
+    after = merged.select(
+        "user_id",
+        F.coalesce("buckets", empty_buckets()).alias("after"),
+        F.col("last_day").alias("last_day_after"),
+    )
+    joined = before.join(after, "user_id")
+    shift = F.aggregate(
+        F.array(*[F.lit(b) for b in BUCKETS]),
+        F.lit(0),
+        lambda acc, b: acc + F.abs(_share_of(F.col("after"), b) - _share_of(F.col("before"), b)),
+    )
+    return joined.select(
+        "user_id",
+        _gap_total(F.col("before")).alias("gaps_before"),
+        _gap_total(F.col("after")).alias("gaps_after"),
+        shift.cast("int").alias("share_shift_milli"),
+        "last_day_before",
+        "last_day_after",
+    )

@@ -58,6 +58,7 @@ CASES = {
     "legacy_merged_histogram": (m.legacy_merged_histogram, oracle.LEGACY_MERGED_HISTOGRAM),
     "history_repeats": (m.history_repeats, oracle.REPEATED_HISTORY_RECORDS),
     "tier_series": (m.history_tier_series, oracle.TIER_SERIES),
+    "update_drift": (m.update_drift, oracle.UPDATE_DRIFT),
 }
 
 
@@ -119,6 +120,7 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "score_text",
         "legacy_merged_histogram",
         "history_repeats",
+        "update_drift",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
