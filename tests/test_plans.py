@@ -28,6 +28,10 @@ NO_WRITE_QUERIES = [
     m.orders_churn,
     m.purchases_churn,
     m.suppliers_churn,
+    m.full_history_churn,
+    m.history_repeats,
+    m.history_tier_series,
+    m.update_drift,
 ]
 
 
