@@ -116,21 +116,42 @@ def _merged_flat(stacked: DataFrame, legacy: bool) -> DataFrame:
     """The flat histogram of the merged records, NULL-bucket rows included.
 
     Users with one record keep their entries and stored shares; users with
-    several get per-bucket sums and recomputed shares.  Both kinds go
-    through the same single pass: a record count per user (a window), the
-    explode, a per-bucket aggregate and a per-user share total, all on one
-    exchange by ``user_id``.
+    several get per-bucket sums and recomputed shares.  Each record is read
+    once: it contributes a marker row (counting the record and carrying its
+    last day) and one row per entry, and a single aggregate by user, bucket
+    and marker combines them with map-side partial aggregation, so even a
+    user holding a large share of all records (repeated copies included) is
+    combined in every task before anything is shuffled.  A window by user
+    over the at most 15 aggregated rows per user then spreads the record
+    count and last day; the share totals and the collect reuse it.
     """
-    records = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
-    exploded = stacked.withColumn("_records", records).select(
-        "user_id", "last_day", "is_history", "_records", F.explode_outer("buckets").alias("_e")
+    marker = F.struct(
+        F.lit(None).cast("int").alias("bucket"),
+        F.lit(None).cast("bigint").alias("gap_count"),
+        F.lit(None).cast("int").alias("share_milli"),
     )
-    grouped = exploded.groupBy("user_id", F.col("_e.bucket").alias("bucket")).agg(
+    rows = F.concat(F.array(marker), F.coalesce("buckets", empty_buckets()))
+    exploded = stacked.select(
+        "user_id", "last_day", "is_history", F.posexplode(rows).alias("_pos", "_e")
+    )
+    combined = exploded.groupBy(
+        "user_id", F.col("_e.bucket").alias("bucket"), (F.col("_pos") == 0).alias("_marker")
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
         F.sum("_e.gap_count").alias("gap_count"),
         F.any_value("_e.share_milli").alias("_stored"),
-        F.max("last_day").alias("last_day"),
+        F.max("last_day").alias("_last"),
         F.max("is_history").alias("_in_history"),
-        F.max("_records").alias("_records"),
+    )
+    w = Window.partitionBy("user_id")
+    grouped = combined.select(
+        "user_id",
+        F.when(~F.col("_marker"), F.col("bucket")).alias("bucket"),
+        "gap_count",
+        "_stored",
+        "_in_history",
+        F.max(F.when(F.col("_marker"), F.col("_n"))).over(w).alias("_records"),
+        F.max(F.when(F.col("_marker"), F.col("_last"))).over(w).alias("last_day"),
     )
     single = F.col("_records") == 1
     # Buckets that add up to nothing are left out of merged users, and with
