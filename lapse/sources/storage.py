@@ -83,8 +83,9 @@ def check_output_path(
     """Refuse an output path that is, contains or lies inside an input.
 
     Inputs are the files ``df`` reads (``DataFrame.inputFiles``) and any
-    extra ``inputs`` paths.  For part files of a table folder, the folder
-    itself (above its partition folders) counts as the input.
+    extra ``inputs`` paths.  The folder holding an input file (above any
+    ``key=value`` partition folders) counts as an input too, so nothing is
+    written into a folder that is being read.
     """
     out = _split(path)
     guarded: list[tuple[str, str, str]] = [_split(p) for p in inputs]
@@ -92,8 +93,7 @@ def check_output_path(
         for f in df.inputFiles():
             s = _split(f)
             guarded.append(s)
-            if posixpath.basename(s[2]).startswith("part-"):
-                guarded.append((s[0], s[1], _table_root(s[2])))
+            guarded.append((s[0], s[1], _table_root(s[2])))
     for g in guarded:
         if not _same_store(out, g):
             continue
