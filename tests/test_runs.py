@@ -75,3 +75,15 @@ def test_rolling_update_resumes(spark, sf01, tmp_path):
     clean = run_rolling_update(spark, *args, windows, str(tmp_path / "clean"))
     assert rows_of(resumed) == rows_of(clean)
     assert spark.read.parquet(out + "/_progress").count() == 6
+
+
+def test_refuses_folders_of_foreign_files(spark, tmp_path):
+    # A folder of files written by another system, not named like Spark parts.
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    (folder / "users.txt").write_text("u1#x#x#x#2\n")
+    lines = spark.read.text(str(folder))
+    for bad in [str(folder), str(folder / "sub"), str(tmp_path)]:
+        with pytest.raises(ValueError):
+            check_output_path(lines, bad)
+    check_output_path(lines, str(tmp_path / "elsewhere"))
