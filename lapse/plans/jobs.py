@@ -145,16 +145,16 @@ def consecutive_windows(
     return [(start + step * k, start + step * (k + 1)) for k in range(count)]
 
 
-def _finished_windows(spark: SparkSession, progress: str) -> dict[int, tuple[_dt.date, _dt.date]]:
-    """Windows recorded as written, with their bounds; empty before the first."""
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished: its commit marker
+    (``_SUCCESS``) exists.  Only the file listing runs; no job."""
     try:
-        done = spark.read.parquet(progress)
+        spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
+            return False
         raise
-    rows = done.select("window", "start", "end").distinct().collect()
-    return {r["window"]: (r["start"], r["end"]) for r in rows}
+    return True
 
 
 def run_rolling_update(
@@ -173,22 +173,20 @@ def run_rolling_update(
     user-days and stored in ``<out_root>/active-days``; each window is then
     profiled from that small table alone and folded into the history
     written for the previous window.  Every window's history is written to
-    ``<out_root>/window-<k>`` and recorded in ``<out_root>/_progress``; a
-    rerun after a stop resumes after the last recorded window.  Returns the
-    final history.
+    ``<out_root>/window-<k>-<start>-<end>``; a rerun after a stop resumes
+    after the last window whose write was committed.  Returns the final
+    history.
     """
     root = out_root.rstrip("/")
-    progress = f"{root}/_progress"
-    finished = _finished_windows(spark, progress)
     current = history.select(*PROFILE_COLUMNS)
     bounds = [(as_date(lo), as_date(hi)) for lo, hi in windows]
     days = None
     resuming = True
     for k, (lo, hi) in enumerate(bounds, start=1):
-        path = f"{root}/window-{k:03d}"
+        path = f"{root}/window-{k:03d}-{lo:%Y%m%d}-{hi:%Y%m%d}"
         # Finished windows are skipped only up to the first one that must
         # be written again; every window after it depends on it.
-        if resuming and finished.get(k) == (lo, hi):
+        if resuming and committed(spark, path):
             current = spark.read.parquet(path)
             continue
         resuming = False
@@ -206,8 +204,4 @@ def run_rolling_update(
         current = write_and_reload(
             spark, update_profiles(recent, current), path, inputs=inputs
         )
-        marker = spark.createDataFrame(
-            [(k, lo, hi)], "window int, start date, end date"
-        )
-        marker.write.mode("append").parquet(progress)
     return current

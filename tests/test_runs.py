@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapse.plans import marketplace as m
-from lapse.plans.jobs import consecutive_windows, run_daily, run_rolling_update, score_profiles
+from lapse.plans.jobs import (
+    committed,
+    consecutive_windows,
+    run_daily,
+    run_rolling_update,
+    score_profiles,
+)
 from lapse.sources.storage import check_output_path, read_table, replace_table, write_and_reload
 from tests.helpers import rows_of
 
@@ -74,7 +80,9 @@ def test_rolling_update_resumes(spark, sf01, tmp_path):
     resumed = run_rolling_update(spark, *args, windows, out)
     clean = run_rolling_update(spark, *args, windows, str(tmp_path / "clean"))
     assert rows_of(resumed) == rows_of(clean)
-    assert spark.read.parquet(out + "/_progress").count() == 6
+    for k, (lo, hi) in enumerate(windows, start=1):
+        assert committed(spark, f"{out}/window-{k:03d}-{lo:%Y%m%d}-{hi:%Y%m%d}")
+    assert not committed(spark, f"{out}/window-007")
 
 
 def test_refuses_folders_of_foreign_files(spark, tmp_path):
