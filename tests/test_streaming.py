@@ -14,10 +14,9 @@ from tests.helpers import activity, rows_of
 
 
 def _land(posts, folder, parts):
-    """Write postings as ``parts`` separate arrivals, in a scrambled order."""
-    tagged = posts.withColumn("_p", F.pmod(F.xxhash64("post_id", "updated_at", "day"), F.lit(parts)))
-    for k in range(parts):
-        tagged.where(F.col("_p") == k).drop("_p").coalesce(1).write.parquet(f"{folder}/arrival-{k}")
+    """Write postings as ``parts`` files in one landing folder, the rows
+    spread over the files by hash."""
+    posts.repartition(parts, "post_id", "updated_at", "day").write.mode("append").parquet(folder)
 
 
 def _profiles(df):
@@ -45,7 +44,7 @@ def test_stream_profiles_equal_batch(spark, sf01, tmp_path):
     _land(posts.unionByName(replayed), source, 5)
     users = m.users(spark, sf01)
     table, ckpt = str(tmp_path / "profiles"), str(tmp_path / "ckpt")
-    got = run_stream_profiles(spark, f"{source}/*", posts.schema, users, table, ckpt, max_files_per_trigger=1)
+    got = run_stream_profiles(spark, source, posts.schema, users, table, ckpt, max_files_per_trigger=1)
     want = build_profiles(m.activity(spark, sf01), users)
     assert _profiles(got) == _profiles(want)
 
@@ -58,11 +57,11 @@ def test_stream_resumes_after_stop(spark, sf01, tmp_path):
     _land(early, source, 2)
     users = m.users(spark, sf01)
     table, ckpt = str(tmp_path / "profiles"), str(tmp_path / "ckpt")
-    first = run_stream_profiles(spark, f"{source}/*", posts.schema, users, table, ckpt)
+    first = run_stream_profiles(spark, source, posts.schema, users, table, ckpt)
     assert _profiles(first) == _profiles(build_profiles(posting_activity(early), users))
     # New files arrive, including late rows for old days; the stream goes on.
-    late.coalesce(1).write.parquet(f"{source}/arrival-late")
-    second = run_stream_profiles(spark, f"{source}/*", posts.schema, users, table, ckpt)
+    late.coalesce(1).write.mode("append").parquet(source)
+    second = run_stream_profiles(spark, source, posts.schema, users, table, ckpt)
     assert _profiles(second) == _profiles(build_profiles(m.activity(spark, sf01), users))
 
 
@@ -71,7 +70,7 @@ def test_stream_last_active_equals_batch(spark, odd, tmp_path):
     source = str(tmp_path / "landing")
     _land(posts, source, 4)
     got = run_stream_last_active(
-        spark, f"{source}/*", posts.schema, str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1
+        spark, source, posts.schema, str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1
     )
     want = last_active(active_days(m.activity(spark, odd)))
     assert rows_of(got) == rows_of(want)
@@ -85,7 +84,7 @@ def test_snapshots_keep_reads_short_and_results_equal(spark, sf01, tmp_path):
     users = m.users(spark, sf01)
     table, ckpt = str(tmp_path / "profiles"), str(tmp_path / "ckpt")
     got = run_stream_profiles(
-        spark, f"{source}/*", posts.schema, users, table, ckpt, max_files_per_trigger=1, compact_every=3
+        spark, source, posts.schema, users, table, ckpt, max_files_per_trigger=1, compact_every=3
     )
     assert _profiles(got) == _profiles(build_profiles(m.activity(spark, sf01), users))
     snaps = sorted(r["batch"] for r in spark.read.parquet(table + "/_snapshots").collect())
