@@ -3,11 +3,18 @@
     python -m lapse daily    --root R --as-of 2017-05-31 --profiles-out P --scores-out S
     python -m lapse backfill --root R --start 20170502 --end 20170515 --profiles-out P --scores-out S
     python -m lapse score    --profiles P --as-of 2017-05-31 --scores-out S
+    python -m lapse rolling  --root R --as-of 2017-05-31 --windows 6 --out O
+    python -m lapse build-text  --feed F --users U --start 20170501 --end 20170531 --out T
+    python -m lapse update-text --recent T --history H --out T2
+    python -m lapse score-text  --profiles T2 --as-of 2017-05-31 --out S
 
 ``R`` holds the tables as ``<name>.parquet`` (``cargo_posts``, ``shippers``,
 ``gap_history``).  The daily run reads the history from ``--history`` when
 given (for example the previous run's ``--profiles-out``), else from
-``R/gap_history.parquet``.  Outputs are replaced; a path that is, contains or
+``R/gap_history.parquet``.  The rolling update folds ``--windows`` windows of
+``--days`` days up to the run date into the history in turn.  The text jobs
+read and write folders of delimited lines; ``F`` holds daily ``dt=`` folders.
+Outputs are replaced; a path that is, contains or
 lies in an input is refused.
 """
 
@@ -20,7 +27,8 @@ from pyspark.sql import SparkSession
 
 from lapse.functions.columns import as_date
 from lapse.operators.activity import posting_activity
-from lapse.plans.jobs import run_backfill, run_daily, score_profiles
+from lapse.plans.jobs import run_backfill, run_daily, run_rolling_update, score_profiles
+from lapse.plans.text_jobs import build_profile_text, score_profile_text, update_profile_text
 from lapse.sources.storage import read_table, table_path, write_and_reload
 
 
@@ -48,12 +56,41 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--profiles", required=True)
     score.add_argument("--as-of", required=True)
     score.add_argument("--scores-out", required=True)
+
+    rolling = sub.add_parser("rolling", help="fold consecutive windows into the history")
+    rolling.add_argument("--root", required=True)
+    rolling.add_argument("--as-of", required=True)
+    rolling.add_argument("--days", type=int, default=30)
+    rolling.add_argument("--windows", type=int, required=True)
+    rolling.add_argument("--out", required=True)
+
+    texts = {
+        "build-text": ("profile text from feed text", ("--feed", "--users", "--start", "--end")),
+        "update-text": ("fold recent profile text into older text", ("--recent", "--history")),
+        "score-text": ("score text from profile text", ("--profiles", "--as-of")),
+    }
+    for name, (help_, options) in texts.items():
+        job = sub.add_parser(name, help=help_)
+        for option in (*options, "--out"):
+            job.add_argument(option, required=True)
     return parser
 
 
+def _run_text_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.job == "build-text":
+        build_profile_text(spark, args.feed, args.users, args.start, args.end, args.out)
+    elif args.job == "update-text":
+        update_profile_text(spark, args.recent, args.history, args.out)
+    else:
+        score_profile_text(spark, args.profiles, args.as_of, args.out)
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"lapse-{args.job}").getOrCreate()
+    if args.job.endswith("-text"):
+        _run_text_job(spark, args)
+        return
     if args.job == "score":
         scores = score_profiles(spark.read.parquet(args.profiles), args.as_of)
         write_and_reload(spark, scores, args.scores_out, inputs=[args.profiles])
@@ -77,6 +114,18 @@ def main(argv: list[str] | None = None) -> None:
             inputs=[*inputs, history_path],
         )
         return
+    if args.job == "rolling":
+        ends = [as_date(args.as_of) - _dt.timedelta(days=args.days * k) for k in range(args.windows, -1, -1)]
+        run_rolling_update(
+            spark,
+            posting_activity(posts, start=ends[0], end=ends[-1]),
+            users,
+            read_table(spark, args.root, "gap_history"),
+            list(zip(ends, ends[1:])),
+            args.out,
+            inputs=[*inputs, table_path(args.root, "gap_history")],
+        )
+        return
     start, end = as_date(args.start), as_date(args.end)
     as_of = as_date(args.as_of) if args.as_of else end + _dt.timedelta(days=1)
     run_backfill(

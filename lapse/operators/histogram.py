@@ -154,12 +154,10 @@ def _merged_flat(stacked: DataFrame, legacy: bool) -> DataFrame:
         F.max(F.when(F.col("_marker"), F.col("_last"))).over(w).alias("last_day"),
     )
     single = F.col("_records") == 1
-    # Buckets that add up to nothing are left out of merged users, and with
-    # ``legacy`` so are buckets no historical record has.  A dropped bucket
-    # becomes a NULL-bucket row, which still carries the user's last day.
-    merged_keeps = F.col("gap_count") > 0
-    if legacy:
-        merged_keeps = merged_keeps & F.col("_in_history")
+    # Merged users lose buckets that add up to nothing, or with ``legacy`` the
+    # buckets that no historical record has.  A dropped bucket becomes a
+    # NULL-bucket row, which still carries the user's last day.
+    merged_keeps = F.col("_in_history") if legacy else F.col("gap_count") > 0
     keep = F.col("bucket").isNotNull() & (single | merged_keeps)
     flat = grouped.select(
         "user_id",
@@ -178,15 +176,14 @@ def _merged_flat(stacked: DataFrame, legacy: bool) -> DataFrame:
 
 def merge_histograms(stacked: DataFrame, legacy: bool = False) -> DataFrame:
     """Add up each user's bucket counts across their records and recompute
-    the shares, in the flat form: one row per user and bucket with a
-    positive count.
+    the shares, in the flat form: one row per user and bucket.
 
-    A user with one record keeps its entries and stored shares.  ``legacy``
-    keeps, for users with several records, only buckets found in one of
-    their historical records.
+    A user with one record keeps its entries and stored shares.  Of users with
+    several, buckets with a positive count are kept; with ``legacy`` those
+    found in one of their historical records, whatever the count.
     """
     flat = _merged_flat(stacked, legacy)
-    return flat.where(F.col("bucket").isNotNull() & (F.col("gap_count") > 0)).select(
+    return flat.where(F.col("bucket").isNotNull()).select(
         "user_id", "bucket", "gap_count", "share_milli", "last_day"
     )
 

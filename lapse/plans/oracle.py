@@ -462,7 +462,7 @@ merged AS (
 )
 
 MERGED_HISTOGRAM = (
-    _MERGE + "\nSELECT user_id, bucket, gap_count, share_milli FROM merged WHERE gap_count > 0"
+    _MERGE + "\nSELECT user_id, bucket, gap_count, share_milli FROM merged"
 )
 
 # The daily run: the merged profiles scored at the run date, at-risk only.
@@ -526,6 +526,12 @@ _ENTRY = (
     r"\(([0-9]|10|\[11,15\]|\[16,30\]|\[31,\)),(0*[1-9][0-9]{0,17}),([01](\.[0-9]{1,17})?)\)"
 )
 
+# What the import reads: any whole count and any plain decimal share.
+_READ = r"\(([0-9]|10|\[11,15\]|\[16,30\]|\[31,\)),([0-9]+),([0-9]+(\.[0-9]+)?)\)"
+_UNREADABLE = f"""(NOT regexp_full_match(x, '{_READ}')
+  OR TRY_CAST(regexp_extract(x, '{_READ}', 2) AS BIGINT) IS NULL
+  OR TRY_CAST(round(TRY_CAST(regexp_extract(x, '{_READ}', 3) AS DECIMAL(38, 17)) * 1000) AS INTEGER) IS NULL)"""
+
 _PROFILE_FIELDS = f"""
 WITH f AS (
   SELECT row_number() OVER () AS rid, line, string_split(line, '#') AS p FROM profile_lines
@@ -540,7 +546,11 @@ r AS (
                        lambda x: NOT regexp_full_match(x, '{_ENTRY}')
                                  OR TRY_CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 17)) > 1))
                    > 0 THEN 'bad_entry'
-         END AS reason
+         END AS reason,
+         len(p) = 3 AND p[1] <> '' AND regexp_full_match(p[3], '[0-9]{{8}}')
+           AND try_strptime(p[3], '%Y%m%d') IS NOT NULL
+           AND len(list_filter(list_filter(string_split(p[2], chr(9)), lambda x: x <> ''),
+                               lambda x: {_UNREADABLE})) = 0 AS readable
   FROM f
 )"""
 
@@ -554,12 +564,12 @@ SHARE_MISMATCHES = (
 e AS (
   SELECT rid, p[1] AS user_id, CAST(strptime(p[3], '%Y%m%d') AS DATE) AS last_day,
          unnest(pieces) AS x
-  FROM r WHERE reason IS NULL
+  FROM r WHERE readable
 ),
 v AS (
   SELECT rid, user_id, last_day,
-         CAST(regexp_extract(x, '{_ENTRY}', 2) AS BIGINT) AS c,
-         CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 6)) AS s
+         CAST(regexp_extract(x, '{_READ}', 2) AS BIGINT) AS c,
+         CAST(regexp_extract(x, '{_READ}', 3) AS DECIMAL(20, 6)) AS s
   FROM e
 ),
 t AS (SELECT *, sum(c) OVER (PARTITION BY rid) AS total FROM v)
@@ -640,14 +650,14 @@ PROFILE_TEXT_SCORES = (
 e AS (
   SELECT rid, p[1] AS user_id, CAST(strptime(p[3], '%Y%m%d') AS DATE) AS last_day,
          unnest(pieces) AS x
-  FROM r WHERE reason IS NULL
+  FROM r WHERE readable
 ),
 v AS (
   SELECT rid, user_id, last_day,
-         CAST(CASE WHEN regexp_extract(x, '{_ENTRY}', 1) LIKE '[%'
-                   THEN regexp_extract(regexp_extract(x, '{_ENTRY}', 1), '\\[([0-9]+),', 1)
-                   ELSE regexp_extract(x, '{_ENTRY}', 1) END AS INTEGER) AS bucket,
-         CAST(round(CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 6)) * 1000) AS INTEGER)
+         CAST(CASE WHEN regexp_extract(x, '{_READ}', 1) LIKE '[%'
+                   THEN regexp_extract(regexp_extract(x, '{_READ}', 1), '\\[([0-9]+),', 1)
+                   ELSE regexp_extract(x, '{_READ}', 1) END AS INTEGER) AS bucket,
+         CAST(round(CAST(regexp_extract(x, '{_READ}', 3) AS DECIMAL(20, 6)) * 1000) AS INTEGER)
            AS m
   FROM e
 ),
@@ -714,16 +724,15 @@ ok AS (
   WHERE NOT regexp_full_match(line, '\\s*') AND len(p) = 3 AND p[1] <> ''
     AND regexp_full_match(p[3], '[0-9]{{8}}') AND try_strptime(p[3], '%Y%m%d') IS NOT NULL
     AND len(list_filter(list_filter(string_split(p[2], chr(9)), lambda x: x <> ''),
-            lambda x: NOT regexp_full_match(x, '{_ENTRY}')
-                      OR TRY_CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 17)) > 1)) = 0
+            lambda x: {_UNREADABLE})) = 0
 ),
 stored AS (
   SELECT user_id,
-         CAST(CASE WHEN regexp_extract(x, '{_ENTRY}', 1) LIKE '[%'
-                   THEN regexp_extract(regexp_extract(x, '{_ENTRY}', 1), '\\[([0-9]+),', 1)
-                   ELSE regexp_extract(x, '{_ENTRY}', 1) END AS INTEGER) AS bucket,
-         CAST(regexp_extract(x, '{_ENTRY}', 2) AS BIGINT) AS c,
-         CAST(round(CAST(regexp_extract(x, '{_ENTRY}', 3) AS DECIMAL(20, 6)) * 1000) AS INTEGER)
+         CAST(CASE WHEN regexp_extract(x, '{_READ}', 1) LIKE '[%'
+                   THEN regexp_extract(regexp_extract(x, '{_READ}', 1), '\\[([0-9]+),', 1)
+                   ELSE regexp_extract(x, '{_READ}', 1) END AS INTEGER) AS bucket,
+         CAST(regexp_extract(x, '{_READ}', 2) AS BIGINT) AS c,
+         CAST(round(CAST(regexp_extract(x, '{_READ}', 3) AS DECIMAL(20, 6)) * 1000) AS INTEGER)
            AS m
   FROM (SELECT user_id, unnest(pieces) AS x FROM ok)
 ),
@@ -808,12 +817,12 @@ stored AS (
 entries AS (SELECT * FROM recent UNION ALL SELECT * FROM stored),
 single AS (
   SELECT e.user_id, e.bucket, e.gap_count, e.share_milli
-  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n = 1 AND e.gap_count > 0
+  FROM entries e JOIN nrec USING (user_id) WHERE nrec.n = 1
 ),
 summed AS (
   SELECT e.user_id, e.bucket, sum(e.gap_count) AS gap_count
   FROM entries e JOIN nrec USING (user_id) WHERE nrec.n > 1
-  GROUP BY 1, 2 HAVING sum(e.gap_count) > 0 AND bool_or(e.is_history)
+  GROUP BY 1, 2 HAVING bool_or(e.is_history)
 ),
 mtot AS (SELECT user_id, sum(gap_count) AS total FROM summed GROUP BY 1)
 SELECT user_id, bucket, gap_count, share_milli FROM single

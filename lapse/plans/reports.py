@@ -36,7 +36,7 @@ def share_mismatches(records: DataFrame, tolerance: str = SHARE_TOLERANCE) -> Da
     exceeds = F.exists(
         F.arrays_zip("buckets", "shares"),
         lambda z: F.abs(
-            z["shares"].cast("decimal(10,6)") * t_dec
+            z["shares"] * t_dec
             - z["buckets"]["gap_count"].cast("decimal(20,0)")
         )
         > tol * t_dec,

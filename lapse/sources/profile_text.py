@@ -27,13 +27,12 @@ from lapse.sources.storage import replace_table
 
 BUCKET_TYPE = "array<struct<bucket:int,gap_count:bigint,share_milli:int>>"
 
-# One entry: a label (0 to 10 or one of the three ranges), a positive count
-# and a share between 0 and 1.
-ENTRY_PATTERN = (
-    r"^\(([0-9]|10|\[11,15\]|\[16,30\]|\[31,\)),"
-    r"(0*[1-9][0-9]{0,17}),"
-    r"([01](?:\.[0-9]{1,17})?)\)\z"
-)
+# One entry: a label (0 to 10 or one of the three ranges), a count and a share.
+LABEL_PATTERN = r"^\(([0-9]|10|\[11,15\]|\[16,30\]|\[31,\)),"
+# What the import can read: any whole number and any plain decimal.
+READABLE_PATTERN = LABEL_PATTERN + r"([0-9]+),([0-9]+)(?:\.([0-9]+))?\)\z"
+# What a sound entry holds: a positive count and a share between 0 and 1.
+ENTRY_PATTERN = LABEL_PATTERN + r"(0*[1-9][0-9]{0,17}),([01](?:\.[0-9]{1,17})?)\)\z"
 
 
 def _pieces(entries: Column) -> Column:
@@ -48,23 +47,52 @@ def _label_bucket(label: Column) -> Column:
     )
 
 
+def _readable_part(piece: Column, group: int) -> Column:
+    return F.regexp_extract(piece, READABLE_PATTERN, group)
+
+
+def _share_milli(piece: Column) -> Column:
+    """The share in thousandths, half up, from its digits; NULL if too large."""
+    digits = F.rpad(_readable_part(piece, 4), 4, "0")
+    up = (F.substring(digits, 4, 1) >= "5").cast("int")
+    text = F.concat(_readable_part(piece, 3), F.substring(digits, 1, 3))
+    return (text.try_cast("decimal(38,0)") + up).try_cast("int")
+
+
 def _entry(piece: Column) -> Column:
-    label = F.regexp_extract(piece, ENTRY_PATTERN, 1)
-    share = F.regexp_extract(piece, ENTRY_PATTERN, 3).cast("decimal(20,17)")
+    share = F.concat(_readable_part(piece, 3), F.lit("."), _readable_part(piece, 4), F.lit("0"))
     return F.struct(
-        _label_bucket(label).alias("bucket"),
-        F.regexp_extract(piece, ENTRY_PATTERN, 2).cast("bigint").alias("gap_count"),
-        F.round(share * 1000, 0).cast("int").alias("share_milli"),
-        share.alias("share"),
+        _label_bucket(_readable_part(piece, 1)).alias("bucket"),
+        _readable_part(piece, 2).try_cast("bigint").alias("gap_count"),
+        _share_milli(piece).alias("share_milli"),
+        share.try_cast("decimal(24,17)").alias("share"),
+    )
+
+
+def _readable(line: Column | str, sep: str) -> Column:
+    """Whether a line is one profile record whose values fit their columns."""
+    parts = split_fields(line, sep)
+    unreadable = F.exists(
+        _pieces(field(parts, 1)),
+        lambda p: ~p.rlike(READABLE_PATTERN)
+        | _readable_part(p, 2).try_cast("bigint").isNull()
+        | _share_milli(p).isNull(),
+    )
+    return (
+        (F.size(parts) == 3)
+        & (field(parts, 0) != "")
+        & parse_day(field(parts, 2)).isNotNull()
+        & ~unreadable
     )
 
 
 def profile_line_reason(line: Column | str, sep: str = "#") -> Column:
-    """Why a profile line cannot be imported, or NULL if it can.
+    """Why a profile line is not sound, or NULL if it is.
 
     The first that applies of ``blank``, ``fields`` (not exactly three
     fields, or no id), ``bad_day`` and ``bad_entry``.  Shares that disagree
-    with their counts are not a reason.
+    with their counts are not a reason.  Entries with a zero count or a share
+    above 1 are reported as ``bad_entry``, and imported all the same.
     """
     c = F.col(line) if isinstance(line, str) else line
     parts = split_fields(c, sep)
@@ -84,16 +112,16 @@ def profile_line_reason(line: Column | str, sep: str = "#") -> Column:
 def parse_profile_lines(
     lines: DataFrame, sep: str = "#", with_shares: bool = False
 ) -> DataFrame:
-    """Importable profile lines as typed records, duplicates kept.
+    """Readable profile lines as typed records, duplicates kept.
 
-    Stored shares are kept as they are (in thousandths, half up), even where
+    A zero count or a share above 1 never costs a record.  Stored shares are kept as they are (in thousandths, half up), even where
     they disagree with the counts.  Buckets are sorted ascending; a line
     with no entries gives an empty list.  ``with_shares`` adds ``shares``,
     the stored shares as exact decimals.
     """
     parts = split_fields("line", sep)
     entries = F.array_sort(F.transform(_pieces(field(parts, 1)), _entry))
-    out = lines.where(profile_line_reason("line", sep).isNull()).select(
+    out = lines.where(_readable("line", sep)).select(
         field(parts, 0).alias("user_id"),
         entries.alias("_entries"),
         parse_day(field(parts, 2)).alias("last_day"),
@@ -112,8 +140,8 @@ def parse_profile_lines(
 
 
 def profile_line_rejects(lines: DataFrame, sep: str = "#") -> DataFrame:
-    """Profile lines that cannot be imported, one row per occurrence, with
-    the reason."""
+    """Profile lines that are not sound, one row per occurrence, with the
+    reason."""
     cols = [c for c in lines.columns if c != "line"]
     return lines.select(
         "line", *cols, profile_line_reason("line", sep).alias("reason")

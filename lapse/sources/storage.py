@@ -68,32 +68,42 @@ def _inside(child: str, parent: str) -> bool:
     return child == parent or child.startswith(parent.rstrip("/") + "/")
 
 
-def _table_root(file_path: str) -> str:
-    """Folder of a table written as part files, above any ``key=value``
-    partition folders."""
-    d = posixpath.dirname(file_path)
+def _table_root(path: str) -> str:
+    """Folder of a table, above any ``key=value`` partition folders."""
+    d = path
     while _PARTITION_DIR.match(posixpath.basename(d)):
         d = posixpath.dirname(d)
     return d
 
 
+def _root_paths(df: DataFrame) -> list[str]:
+    """The paths that the files of a plan were read from, as they were given.
+
+    Their number does not grow with the number of files below them.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    found = []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        relation = leaf.relation() if leaf.nodeName().startswith("LogicalRelation") else None
+        if relation is not None and relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            found += [paths.apply(i).toString() for i in range(paths.size())]
+    return found
+
+
 def check_output_path(
     df: DataFrame | None, path: str, inputs: Iterable[str] = ()
 ) -> None:
     """Refuse an output path that is, contains or lies inside an input.
 
-    Inputs are the files ``df`` reads (``DataFrame.inputFiles``) and any
-    extra ``inputs`` paths.  The folder holding an input file (above any
-    ``key=value`` partition folders) counts as an input too, so nothing is
-    written into a folder that is being read.
+    Inputs are the paths ``df`` reads and any extra ``inputs``.  The table
+    that a ``key=value`` partition folder belongs to counts as an input too,
+    so nothing is written into a folder that is being read.
     """
     out = _split(path)
-    guarded: list[tuple[str, str, str]] = [_split(p) for p in inputs]
-    if df is not None:
-        for f in df.inputFiles():
-            s = _split(f)
-            guarded.append(s)
-            guarded.append((s[0], s[1], _table_root(s[2])))
+    guarded = [_split(p) for p in inputs]
+    for store in map(_split, _root_paths(df) if df is not None else []):
+        guarded += [store, (*store[:2], _table_root(store[2]))]
     for g in guarded:
         if not _same_store(out, g):
             continue

@@ -19,6 +19,7 @@ state store provider.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,6 +117,36 @@ def _upsert(table: str, key: str, compact_every: int):
     return write
 
 
+def _exists(spark: SparkSession, path: str, format: str) -> bool:
+    try:
+        spark.read.format(format).load(path).take(1)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def _start(
+    changed: DataFrame, table: str, checkpoint: str, trigger: dict | None, compact_every: int
+) -> StreamingQuery:
+    """Start upserting ``changed`` into ``table``.
+
+    A new checkpoint numbers its micro-batches from 0 again, so rows left by
+    an earlier stream would win over newer ones; such a table is refused.
+    """
+    spark = changed.sparkSession
+    if not _exists(spark, f"{checkpoint}/metadata", "text") and _exists(spark, table, "parquet"):
+        raise ValueError(f"{table} holds another stream's rows; use its checkpoint or a new table")
+    return (
+        changed.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_upsert(table, "user_id", compact_every))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def stream_posting_activity(
     spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -148,23 +179,15 @@ def start_stream_profiles(
     Every ``compact_every`` micro-batches the table gets a full snapshot.
     """
     events = stream_posting_activity(spark, source, schema, max_files_per_trigger)
-    cohort = select_users(users, user_type)
-    day_sets = (
-        events.join(cohort, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_set("day").alias("days"))
-    )
+    cohort = select_users(users, user_type).distinct()
+    # An inner join stays above the aggregate, so each task sends a user's
+    # distinct days once, however many postings it read.
+    day_sets = events.groupBy("user_id").agg(F.collect_set("day").alias("days")).join(cohort, "user_id")
     buckets, last_day = profile_from_days("days")
     changed = day_sets.select(
         "user_id", buckets.alias("buckets"), last_day.alias("last_day")
     )
-    return (
-        changed.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(table, "user_id", compact_every))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _start(changed, table, checkpoint, trigger, compact_every)
 
 
 def run_stream_profiles(
@@ -208,13 +231,7 @@ def start_stream_last_active(
     A late row never moves it back: the state is the running maximum."""
     events = stream_posting_activity(spark, source, schema, max_files_per_trigger)
     latest = events.groupBy("user_id").agg(F.max("day").alias("last_day"))
-    return (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(table, "user_id", compact_every))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return _start(latest, table, checkpoint, trigger, compact_every)
 
 
 def run_stream_last_active(

@@ -91,7 +91,7 @@ def brute_merge(recent, history_rows, legacy=False):
                 sums[b] += c
                 if is_hist:
                     in_hist.add(b)
-        kept = {b: c for b, c in sums.items() if c > 0 and (not legacy or b in in_hist)}
+        kept = {b: c for b, c in sums.items() if (b in in_hist if legacy else c > 0)}
         out[u] = (_with_shares(kept, legacy), last)
     return out
 
@@ -152,7 +152,7 @@ def test_merged_histogram(spark, tables, legacy):
     recent = brute_profiles(posts, shippers, dt.date(2017, 5, 1), AS_OF, legacy=legacy)
     merged = brute_merge(recent, history, legacy)
     want = sorted(
-        (u, b, c, s) for u, (entries, _) in merged.items() for b, c, s in entries if c > 0
+        (u, b, c, s) for u, (entries, _) in merged.items() for b, c, s in entries
     )
     fn = m.legacy_merged_histogram if legacy else m.merged_histogram
     got = sorted(tuple(r) for r in fn(spark, root).collect())

@@ -32,3 +32,23 @@ def test_score_command_refuses_its_input(spark, sf01, tmp_path):
           "--profiles-out", p, "--scores-out", str(tmp_path / "s")])
     with pytest.raises(ValueError):
         main(["score", "--profiles", p, "--as-of", "2017-05-31", "--scores-out", p + "/x"])
+
+
+def test_rolling_command(spark, sf001, tmp_path):
+    out = str(tmp_path / "o")
+    main(["rolling", "--root", sf001, "--as-of", "2017-05-31", "--windows", "2", "--out", out])
+    last = spark.read.parquet(f"{out}/window-002-20170501-20170531")
+    assert last.count() >= spark.read.parquet(f"{sf001}/gap_history.parquet").select("user_id").distinct().count()
+
+
+def test_text_commands(spark, sf001, tmp_path):
+    feed, users, new, merged, scores = (str(tmp_path / n) for n in ("f", "u", "n", "m", "s"))
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    read("cargo_post_lines").write.partitionBy("dt").text(feed)
+    read("shipper_lines").select("line").write.text(users)
+    main(["build-text", "--feed", feed, "--users", users, "--start", "20170301", "--end", "20170531", "--out", new])
+    main(["update-text", "--recent", new, "--history", new, "--out", merged])
+    ids = lambda path: {r.value.split("#")[0] for r in spark.read.text(path).collect()}
+    assert ids(new) == ids(merged) != set()
+    main(["score-text", "--profiles", merged, "--as-of", "2017-08-31", "--out", scores])
+    assert ids(scores) <= ids(merged) and ids(scores)

@@ -3,6 +3,7 @@ reordered and replayed rows, and survive a restart."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapse.operators.activity import active_days, last_active, posting_activity
@@ -93,3 +94,13 @@ def test_snapshots_keep_reads_short_and_results_equal(spark, sf01, tmp_path):
     snap = spark.read.parquet(table).where(F.col("batch") == 6)
     before = spark.read.parquet(table).where(F.col("batch") < 6).select("user_id").distinct()
     assert before.join(snap, "user_id", "left_anti").count() == 0
+
+
+def test_new_checkpoint_on_an_existing_table_is_refused(spark, sf001, tmp_path):
+    posts = read_table(spark, sf001, "cargo_posts")
+    source, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    _land(posts, source, 2)
+    want = rows_of(run_stream_last_active(spark, source, posts.schema, table, str(tmp_path / "first")))
+    with pytest.raises(ValueError):
+        run_stream_last_active(spark, source, posts.schema, table, str(tmp_path / "second"))
+    assert rows_of(run_stream_last_active(spark, source, posts.schema, table, str(tmp_path / "first"))) == want

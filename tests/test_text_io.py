@@ -119,9 +119,11 @@ def test_score_lines(spark):
     assert sorted(r["line"] for r in score_lines(df).collect()) == ["u3#20161201#91#1.0#0", "u9#20170101#3#0.75#2"]
 
 
-def test_round_trip_of_history(spark, sf01):
-    history = read_table(spark, sf01, "gap_history")
-    back = m.profile_text_round_trip(spark, sf01)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_round_trip_of_history(spark, data_dir, size):
+    root = f"{data_dir}/{size}"
+    history = read_table(spark, root, "gap_history")
+    back = m.profile_text_round_trip(spark, root)
     want = sorted(
         (
             r["user_id"],
@@ -140,7 +142,25 @@ def test_quarantine_laws(spark, data_dir, root_name):
     lines = read_table(spark, root, "cargo_post_lines")
     assert m.rejected_feed_lines(spark, root).count() + m.feed_activity(spark, root).count() == lines.count()
     plines = read_table(spark, root, "profile_lines")
-    assert m.rejected_profile_lines(spark, root).count() + m.imported_profiles(spark, root).count() == plines.count()
+    imported, rejected = m.imported_profiles(spark, root).count(), m.rejected_profile_lines(spark, root)
+    assert imported == plines.where("trim(line) <> ''").count()  # every record of these tables
+    assert rejected.where("reason <> 'bad_entry'").count() + imported == plines.count()
+
+
+def test_odd_entries_cost_no_record(spark):
+    """Made-up lines: zero counts and shares above 1 are imported and reported."""
+    lines = [
+        "a#(0,0,0.000)\t([31,),2,1.2795)#20170301",
+        "b#(3,1,12)#20170301",
+        "c#(3,1,0.9994999999999999999999)#20170301",
+        "d#(3,-1,0.5)#20170301",
+        "e#(3,99999999999999999999,0.5)#20170301",
+        "f#(3,1,9999999.5)#20170301",
+        "g#(12,1,0.5)#20170301",
+    ]
+    got = {r["user_id"]: [tuple(e) for e in r["buckets"]] for r in parse_profile_lines(_lines(spark, lines)).collect()}
+    assert got == {"a": [(0, 0, 0), (31, 2, 1280)], "b": [(3, 1, 12000)], "c": [(3, 1, 999)]}
+    assert profile_line_rejects(_lines(spark, lines)).count() == 7
 
 
 def test_share_mismatch_audit(spark):
