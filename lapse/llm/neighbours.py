@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapse.llm.samples import hashed_sample
 from lapse.llm.tables import stored
 
 #: Vectors of one partition that one task compares, and queries.
@@ -153,7 +154,7 @@ def nearest_neighbours(
     )
     rows = stored(rows, "vectors")
     total = rows.count()
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
+    sample = hashed_sample(rows, sample_rows, "vec_id").toPandas()
     sizes = sample["vector"].map(len)
     dims = int(sizes.mode()[0]) if len(sample) else 1
     known = _matrix(sample["vector"][sizes == dims]) if len(sample) else np.zeros((0, 1))

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapse.llm.samples import hashed_sample
+
 SPACE = r"[ \t-\r]+"
 #: Words of the windows that are compared within a text.
 WINDOW = 8
@@ -139,7 +141,7 @@ def judge_quality(docs: DataFrame, sample_rows: int = 2_000) -> DataFrame:
     Up to ``sample_rows`` rows serve to order the rules, and for nothing else.
     """
     rules = {name: rule() for name, rule in RULES.items()}
-    sample = text_statistics(docs.limit(sample_rows)).persist()
+    sample = text_statistics(hashed_sample(docs.select("doc_id", "text"), sample_rows)).persist()
     order = order_rules(sample, rules)
     sample.unpersist()
     few = F.col("n_words") < 20

@@ -15,21 +15,30 @@ def hold_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def hashed_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
+    """At most ``size`` of the rows, the first by a hash of ``key``.
+
+    They are spread over the whole table and the same in every run.  Rows that
+    cannot be among the first are filtered out where they are read, so about
+    1.5 times ``size`` rows move, however many partitions there are.
+    """
+    share = min(1.0, (1.5 * size + 100) / max(1, rows.count()))
+    place = F.xxhash64(F.col(key))
+    early = F.pmod(place, F.lit(1 << 40)) < int(share * (1 << 40))
+    return rows.where(early).orderBy(F.pmod(place, F.lit(1 << 40)), key).limit(size)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, held_out: Column, max_rows: int
 ) -> pd.DataFrame:
     """At most ``max_rows`` labelled texts as ``(text, label)``.
 
-    The rows are the first by a hash of their id, so they are spread over all
-    documents and the same in every run.  Held-out rows, null labels and texts
-    of over ``LONGEST_FIT_TEXT`` characters are left out.
+    Held-out rows, null labels and texts of over ``LONGEST_FIT_TEXT``
+    characters are left out.
     """
-    chosen = (
-        labels.where(~held_out & F.col(label).isin(0, 1))
-        .select("doc_id", F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(max_rows)
-    )
+    known = labels.where(~held_out & F.col(label).isin(0, 1))
+    known = known.select("doc_id", F.col(label).cast("int").alias("label"))
+    chosen = hashed_sample(known, max_rows)
     rows = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .where(F.length("text") <= LONGEST_FIT_TEXT)

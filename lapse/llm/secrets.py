@@ -26,6 +26,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapse.llm.samples import hashed_sample
+from lapse.llm.tables import stored
+
 RULES = {
     "assign": (
         re.compile(
@@ -274,10 +277,12 @@ def fit_secrets(docs: DataFrame, max_rows: int = 500) -> SecretField:
     """Fit on at most ``max_rows`` texts with an assignment, as many without,
     none of over 20,000 characters; the first by a hash of their id."""
     cue = F.coalesce(F.col("text").rlike(LIKELY), F.lit(False))
-    short = docs.select("doc_id", "text", cue.alias("cue")).where(F.length("text") <= 20_000)
-    order = (F.xxhash64("doc_id"), "doc_id", "text")
-    chosen = [short.where(F.col("cue") == has).orderBy(*order).limit(max_rows) for has in (True, False)]
-    return fit_field([r.text for r in chosen[0].union(chosen[1]).toLocalIterator()])
+    short = docs.where(F.length("text") <= 20_000)
+    marked = stored(short.select("doc_id", cue.alias("cue")), "likely-secrets")
+    chosen = [hashed_sample(marked.where(F.col("cue") == has), max_rows) for has in (True, False)]
+    ids = F.broadcast(chosen[0].union(chosen[1]).select("doc_id").distinct())  # 2 * max_rows at most
+    rows = short.select("doc_id", "text").join(ids, "doc_id").limit(4 * max_rows).toPandas()
+    return fit_field(rows.sort_values(["doc_id", "text"])["text"].tolist())
 
 
 def find_secrets(docs: DataFrame, field: SecretField) -> DataFrame:
