@@ -257,6 +257,10 @@ def secret_spans(text: str | None, field: SecretField) -> list[tuple[str, int, i
     tokens = tokenize(raw := text.encode())
     tags = viterbi(field.emissions(tokens.features), field.steps)
     found = [(start, KINDS.index(kind), end) for kind, start, end, _ in rules]
+    covered = np.zeros(len(text), bool)
+    for _, start, end, _ in rules:
+        covered[start:end] = True
+    points = np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)  # characters up to each byte
     at, marked = 0, np.flatnonzero(tags)
     while at < len(marked):
         first = last = marked[at]
@@ -266,9 +270,9 @@ def secret_spans(text: str | None, field: SecretField) -> list[tuple[str, int, i
         value = raw[tokens.starts[first] : tokens.ends[last]].decode()
         if len(value) < SHORTEST or not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
             continue
-        start = len(raw[: tokens.starts[first]].decode())
+        start = int(points[tokens.starts[first]]) - 1
         end = start + len(value)
-        if not any(a < end and start < b for _, a, b, _ in rules):
+        if not covered[start:end].any():
             found.append((start, len(RULES), end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
