@@ -14,10 +14,10 @@ has at most 14 buckets, so no step collects an unbounded group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.functions.columns import gap_bucket, share_milli, share_milli_float32
+from lapse.functions.columns import BUCKETS, gap_bucket, share_milli, share_milli_float32
 
 BUCKET_TYPE = "array<struct<bucket:int,gap_count:bigint,share_milli:int>>"
 
@@ -112,92 +112,79 @@ def stack_profiles(recent: DataFrame, history: DataFrame | None = None) -> DataF
     return out
 
 
-def _merged_flat(stacked: DataFrame, legacy: bool) -> DataFrame:
-    """The flat histogram of the merged records, NULL-bucket rows included.
+def merge_profiles(stacked: DataFrame, legacy: bool = False) -> DataFrame:
+    """Fold each user's records into one profile.
+
+    A user with one record keeps its entries and stored shares (a NULL list
+    becomes empty).  Users with several get summed counts per bucket,
+    recomputed shares and the latest last day.  Of their buckets, those with a
+    positive count are kept; with ``legacy`` those found in one of their
+    historical records, whatever the count.  A bucket that
+    :func:`~lapse.functions.columns.gap_bucket` never gives is an error.
 
-    Users with one record keep their entries and stored shares; users with
-    several get per-bucket sums and recomputed shares.  Each record is read
-    once: it contributes a marker row (counting the record and carrying its
-    last day) and one row per entry, and a single aggregate by user, bucket
-    and marker combines them with map-side partial aggregation, so even a
-    user holding a large share of all records (repeated copies included) is
-    combined in every task before anything is shuffled.  A window by user
-    over the at most 15 aggregated rows per user then spreads the record
-    count and last day; the share totals and the collect reuse it.
+    One aggregate by user holds a count and a share for each of the 14
+    buckets.  It combines records before the only shuffle, so a user with a
+    large share of all records is one row from each task.
     """
-    marker = F.struct(
-        F.lit(None).cast("int").alias("bucket"),
-        F.lit(None).cast("bigint").alias("gap_count"),
-        F.lit(None).cast("int").alias("share_milli"),
+    bucket = F.col("_e.bucket")
+    unknown = F.raise_error(F.concat(F.lit("unknown gap bucket "), bucket.cast("string")))
+    bit = F.when(bucket.isin(*BUCKETS), F.expr("shiftleft(1L, _e.bucket)"))
+    merged = (
+        stacked.select(
+            "user_id", "last_day", "is_history", F.posexplode_outer("buckets").alias("_pos", "_e")
+        )
+        .select("*", bit.when(bucket.isNotNull(), unknown.cast("bigint")).alias("_bit"))
+        .groupBy("user_id")
+        .agg(
+            F.max("last_day").alias("last_day"),
+            F.expr("count_if(_pos IS NULL OR _pos = 0)").alias("_records"),
+            F.expr("bit_or(_bit)").alias("_found"),
+            F.expr("bit_or(_bit) FILTER (WHERE is_history)").alias("_in_history"),
+            *[F.expr(f"sum(_e.gap_count) FILTER (WHERE _e.bucket = {b}) AS _count{b}") for b in BUCKETS],
+            *[F.expr(f"max(_e.share_milli) FILTER (WHERE _e.bucket = {b}) AS _share{b}") for b in BUCKETS],
+        )
     )
-    rows = F.concat(F.array(marker), F.coalesce("buckets", empty_buckets()))
-    exploded = stacked.select(
-        "user_id", "last_day", "is_history", F.posexplode(rows).alias("_pos", "_e")
+    entries = F.expr(
+        "array("
+        + ", ".join(
+            f"struct({b} AS bucket, _count{b} AS gap_count, _share{b} AS share_milli)" for b in BUCKETS
+        )
+        + ")"
     )
-    combined = exploded.groupBy(
-        "user_id", F.col("_e.bucket").alias("bucket"), (F.col("_pos") == 0).alias("_marker")
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("_e.gap_count").alias("gap_count"),
-        F.any_value("_e.share_milli").alias("_stored"),
-        F.max("last_day").alias("_last"),
-        F.max("is_history").alias("_in_history"),
+    single = F.col("_records") == 1
+    has = lambda bits, e: F.coalesce(F.getbit(bits, e["bucket"]) == 1, F.lit(False))
+    merged_keeps = lambda e: has("_in_history", e) if legacy else e["gap_count"] > 0
+    kept = F.filter(entries, lambda e: F.when(single, has("_found", e)).otherwise(merged_keeps(e)))
+    total = F.aggregate(
+        "_kept", F.lit(0).cast("bigint"), lambda n, e: n + F.coalesce(e["gap_count"], F.lit(0))
     )
-    w = Window.partitionBy("user_id")
-    grouped = combined.select(
-        "user_id",
-        F.when(~F.col("_marker"), F.col("bucket")).alias("bucket"),
-        "gap_count",
-        "_stored",
-        "_in_history",
-        F.max(F.when(F.col("_marker"), F.col("_n"))).over(w).alias("_records"),
-        F.max(F.when(F.col("_marker"), F.col("_last"))).over(w).alias("last_day"),
+    share = share_milli_float32 if legacy else share_milli
+    recomputed = F.transform(
+        "_kept",
+        lambda e: F.struct(
+            e["bucket"], e["gap_count"], share(e["gap_count"], F.col("_total")).alias("share_milli")
+        ),
     )
-    single = F.col("_records") == 1
-    # Merged users lose buckets that add up to nothing, or with ``legacy`` the
-    # buckets that no historical record has.  A dropped bucket becomes a
-    # NULL-bucket row, which still carries the user's last day.
-    merged_keeps = F.col("_in_history") if legacy else F.col("gap_count") > 0
-    keep = F.col("bucket").isNotNull() & (single | merged_keeps)
-    flat = grouped.select(
-        "user_id",
-        F.when(keep, F.col("bucket")).alias("bucket"),
-        F.when(keep, F.col("gap_count")).otherwise(F.lit(0)).alias("gap_count"),
-        F.when(keep, F.col("_stored")).alias("_stored"),
-        "last_day",
-        "_records",
+    return (
+        merged.withColumn("_kept", kept)
+        .withColumn("_total", total)
+        .select(
+            "user_id",
+            F.when(single, F.col("_kept")).otherwise(recomputed).cast(BUCKET_TYPE).alias("buckets"),
+            "last_day",
+        )
     )
-    shared = gap_shares(flat, legacy=legacy)
-    return shared.withColumn(
-        "share_milli",
-        F.when(F.col("_records") == 1, F.col("_stored")).otherwise(F.col("share_milli")),
-    ).drop("_stored", "_records")
 
 
 def merge_histograms(stacked: DataFrame, legacy: bool = False) -> DataFrame:
-    """Add up each user's bucket counts across their records and recompute
-    the shares, in the flat form: one row per user and bucket.
-
-    A user with one record keeps its entries and stored shares.  Of users with
-    several, buckets with a positive count are kept; with ``legacy`` those
-    found in one of their historical records, whatever the count.
-    """
-    flat = _merged_flat(stacked, legacy)
+    """The profiles of :func:`merge_profiles` in the flat form: one row per
+    user and bucket, none for users without buckets."""
+    flat = flatten_profiles(merge_profiles(stacked, legacy))
     return flat.where(F.col("bucket").isNotNull()).select(
         "user_id", "bucket", "gap_count", "share_milli", "last_day"
     )
 
 
-def merge_profiles(stacked: DataFrame, legacy: bool = False) -> DataFrame:
-    """Fold each user's records into one profile.
-
-    A user with one record passes through (a NULL list becomes empty).
-    Users with several get summed counts per bucket, recomputed shares and
-    the latest last day.
-    """
-    return collect_profiles(_merged_flat(stacked, legacy))
-
-
 def merge_last_active(stacked: DataFrame) -> DataFrame:
     """Each user's latest last day across their records."""
     return stacked.groupBy("user_id").agg(F.max("last_day").alias("last_day"))

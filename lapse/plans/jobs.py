@@ -10,7 +10,10 @@ stored data rather than from the whole lineage.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ from lapse.operators.histogram import (
     stack_profiles,
 )
 from lapse.operators.scoring import SCORE_COLUMNS, at_risk, score_records
-from lapse.sources.storage import write_and_reload
+from lapse.sources.storage import replace_table, write_and_reload
 
 PROFILE_COLUMNS = ["user_id", "buckets", "last_day"]
 
@@ -57,10 +60,37 @@ def build_profiles(
     days = active_days(activity)
     if users is not None:
         days = in_cohort(days, select_users(users, user_type))
+    return _profiles_of_days(days, legacy)
+
+
+def _profiles_of_days(days: DataFrame, legacy: bool = False) -> DataFrame:
     histogram = gap_shares(gap_histogram(activity_gaps(days), legacy), legacy)
     return collect_profiles(histogram).select(*PROFILE_COLUMNS)
 
 
+def build_window_profiles(
+    activity: DataFrame,
+    windows: Sequence[tuple[_dt.date | str, _dt.date | str]],
+    users: DataFrame | None = None,
+    user_type: str = CARGO_OWNER,
+) -> DataFrame:
+    """The profiles of several ``(start, end]`` windows from one build.
+
+    Each window is profiled from its own days alone.  Returns ``window``, its
+    number from 1, and the columns of a profile.
+    """
+    day = F.col("day")
+    inside = [(day > F.lit(as_date(lo))) & (day <= F.lit(as_date(hi))) for lo, hi in windows]
+    days = active_days(activity.where(reduce(or_, inside)))
+    if users is not None:
+        days = in_cohort(days, select_users(users, user_type))
+    held = F.array_compact(F.array(*[F.when(x, F.lit(k)) for k, x in enumerate(inside, start=1)]))
+    # The build works user by user; here a user of one window counts as one.
+    days = days.select("user_id", "day", F.explode(held).alias("window"))
+    built = _profiles_of_days(days.select(F.struct("window", "user_id").alias("user_id"), "day"))
+    return built.select("user_id.window", "user_id.user_id", "buckets", "last_day")
+
+
 def update_profiles(
     recent: DataFrame, history: DataFrame | None = None, legacy: bool = False
 ) -> DataFrame:
@@ -169,39 +199,42 @@ def run_rolling_update(
 ) -> DataFrame:
     """Replay the periodic update over consecutive windows.
 
-    The activity of the whole span is reduced once to the cohort's distinct
-    user-days and stored in ``<out_root>/active-days``; each window is then
-    profiled from that small table alone and folded into the history
-    written for the previous window.  Every window's history is written to
-    ``<out_root>/window-<k>-<start>-<end>``; a rerun after a stop resumes
-    after the last window whose write was committed.  Returns the final
-    history.
+    All windows are profiled in one build, stored in
+    ``<out_root>/window-profiles``; each is then folded into the history
+    written for the window before it.  Every window's history is written to
+    ``<out_root>/window-<k>-<start>-<end>``.  Returns the final history.
+
+    Each history carries ``input_mark``, a hash of the profiles and the first
+    history that went into it.  A rerun takes over the windows whose write was
+    committed and whose mark is still the same, and writes all others anew.
     """
     root = out_root.rstrip("/")
-    current = history.select(*PROFILE_COLUMNS)
     bounds = [(as_date(lo), as_date(hi)) for lo, hi in windows]
-    days = None
-    resuming = True
+    built = build_window_profiles(activity, bounds, users, user_type)
+    stored = f"{root}/window-profiles"
+    replace_table(built, stored, partition_by=["window"], inputs=inputs)
+    profiles = spark.read.schema(built.schema).parquet(stored)
+    current = history.select(*PROFILE_COLUMNS)
+    content = F.struct(
+        F.count("*"), F.sum(F.xxhash64(*PROFILE_COLUMNS).cast("decimal(38,0)"))
+    ).cast("string")
+    marks = dict(profiles.groupBy("window").agg(content).collect())  # one row per window
+    mark = current.agg(content).first()[0]
     for k, (lo, hi) in enumerate(bounds, start=1):
         path = f"{root}/window-{k:03d}-{lo:%Y%m%d}-{hi:%Y%m%d}"
-        # Finished windows are skipped only up to the first one that must
-        # be written again; every window after it depends on it.
-        if resuming and committed(spark, path):
-            current = spark.read.parquet(path)
-            continue
-        resuming = False
-        if days is None:
-            span = activity.where(
-                (F.col("day") > F.lit(min(b[0] for b in bounds)))
-                & (F.col("day") <= F.lit(max(b[1] for b in bounds)))
-            )
-            cohort_days = active_days(span)
-            if users is not None:
-                cohort_days = in_cohort(cohort_days, select_users(users, user_type))
-            days = write_and_reload(spark, cohort_days, f"{root}/active-days", inputs=inputs)
-        window_days = days.where((F.col("day") > F.lit(lo)) & (F.col("day") <= F.lit(hi)))
-        recent = build_profiles(window_days)
-        current = write_and_reload(
-            spark, update_profiles(recent, current), path, inputs=inputs
-        )
+        mark = hashlib.sha256(f"{mark} {marks.get(k)}".encode()).hexdigest()
+        if not _has_mark(spark, path, mark):
+            recent = profiles.where(F.col("window") == k)
+            merged = update_profiles(recent, current).withColumn("input_mark", F.lit(mark))
+            replace_table(merged, path, inputs=inputs)
+        current = spark.read.parquet(path).select(*PROFILE_COLUMNS)
     return current
+
+
+def _has_mark(spark: SparkSession, path: str, mark: str) -> bool:
+    """Whether ``path`` holds a finished history made from the same inputs."""
+    if not committed(spark, path):
+        return False
+    table = spark.read.parquet(path)
+    first = table.select("input_mark").first() if "input_mark" in table.columns else None
+    return first is not None and first[0] == mark

@@ -35,10 +35,11 @@ def literal_pattern(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
-def split_fields(line: Column | str, sep: str = "#") -> Column:
-    """All fields of a line, trailing empty ones included."""
+def split_fields(line: Column | str, sep: str = "#", limit: int = -1) -> Column:
+    """The fields of a line, trailing empty ones included.  With a ``limit``
+    the last of that many holds the unsplit rest of the line."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(c, literal_pattern(sep), -1)
+    return F.split(c, literal_pattern(sep), limit)
 
 
 def field(fields: Column, pos: int) -> Column:
@@ -60,27 +61,29 @@ def _blank(line: Column) -> Column:
     return line.rlike("^\\s*$")
 
 
-def activity_line_reason(
-    line: Column | str,
-    sep: str = "#",
-    user_field: int = POST_USER_FIELD,
-    day_field: int = POST_DAY_FIELD,
-    min_fields: int = POST_MIN_FIELDS,
-) -> Column:
-    """Why a posting line is unusable, or NULL if it is usable.
+def _with_activity_fields(
+    lines: DataFrame, sep: str, user_field: int, day_field: int, min_fields: int
+) -> DataFrame:
+    """``lines`` with the fields that postings need as ``_fields``, and
+    ``_reason``, why a line is unusable (NULL if it is usable).
 
-    The first that applies of ``blank``, ``short`` (too few fields),
+    The first reason that applies of ``blank``, ``short`` (too few fields),
     ``no_user`` (empty user field) and ``bad_day`` (day not a real
     ``yyyyMMdd`` date; a trailing carriage return makes it bad).
+
+    Each line is split once, and only as far as needed: the optimizer copies
+    a projected column into every filter on it, but not a generated one.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    fields = split_fields(c, sep)
-    return (
-        F.when(_blank(c), F.lit("blank"))
+    needed = max(user_field + 1, day_field + 1, min_fields)
+    split = F.explode(F.array(split_fields("line", sep, needed + 1)))
+    fields = F.col("_fields")
+    reason = (
+        F.when(_blank(F.col("line")), F.lit("blank"))
         .when(F.size(fields) < min_fields, F.lit("short"))
         .when(field(fields, user_field) == "", F.lit("no_user"))
         .when(parse_day(field(fields, day_field)).isNull(), F.lit("bad_day"))
     )
+    return lines.select("*", split.alias("_fields")).withColumn("_reason", reason)
 
 
 def parse_activity_lines(
@@ -96,11 +99,10 @@ def parse_activity_lines(
     ``lines`` has a ``line`` column; columns named in ``keep`` (such as the
     partition column ``dt``) are carried along.
     """
-    fields = split_fields("line", sep)
-    reason = activity_line_reason("line", sep, user_field, day_field, min_fields)
-    return lines.where(reason.isNull()).select(
-        field(fields, user_field).alias("user_id"),
-        parse_day(field(fields, day_field)).alias("day"),
+    parsed = _with_activity_fields(lines, sep, user_field, day_field, min_fields)
+    return parsed.where(F.col("_reason").isNull()).select(
+        field(F.col("_fields"), user_field).alias("user_id"),
+        parse_day(field(F.col("_fields"), day_field)).alias("day"),
         *keep,
     )
 
@@ -115,11 +117,10 @@ def activity_line_rejects(
     """Posting lines the build cannot use, one row per occurrence, with the
     reason.  Together with :func:`parse_activity_lines` it accounts for
     every line."""
-    reason = activity_line_reason("line", sep, user_field, day_field, min_fields)
+    parsed = _with_activity_fields(lines, sep, user_field, day_field, min_fields)
     cols = [c for c in lines.columns if c != "line"]
-    return (
-        lines.select("line", *cols, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+    return parsed.where(F.col("_reason").isNotNull()).select(
+        "line", *cols, F.col("_reason").alias("reason")
     )
 
 

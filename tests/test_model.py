@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions import columns as C
 from lapse.operators.activity import backfill_window, trailing_window
+from lapse.operators.histogram import merge_profiles, stack_profiles
 from lapse.operators.scoring import score_records
 from lapse.plans.jobs import build_profiles, score_profiles, update_profiles
 from lapse.sources.profile_text import parse_profile_lines
@@ -204,3 +205,9 @@ def test_decimal_text(spark):
     df = spark.createDataFrame([(m,) for m in [1000, 750, 800, 0, -5, 123, 900]], "m int")
     got = [r[0] for r in df.select(C.decimal_text("m")).collect()]
     assert got == ["1.0", "0.75", "0.8", "0.0", "-0.005", "0.123", "0.9"]
+
+
+def test_merge_rejects_unknown_buckets(spark):
+    odd = profiles(spark, [("u1", {12: 1}, "20170501")])
+    with pytest.raises(Exception, match="unknown gap bucket 12"):
+        merge_profiles(stack_profiles(odd)).collect()

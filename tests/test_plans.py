@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from lapse.operators.histogram import merge_profiles, stack_profiles
 from lapse.plans import marketplace as m
 from lapse.plans.jobs import score_profiles
+from lapse.sources.feed import activity_line_rejects, parse_activity_lines
+from lapse.sources.storage import read_table
 from tests.helpers import plan_text
 
 NO_WRITE_QUERIES = [
@@ -64,6 +67,20 @@ def test_build_shuffles_events_on_user_and_day_first(spark, sf01):
     assert "PushedFilters: [IsNotNull(shipper_id)]" in plan
 
 
+def test_merge_combines_records_before_its_only_shuffle(spark, sf01):
+    history = m.history(spark, sf01)
+    plan = plan_text(merge_profiles(stack_profiles(history, history)))
+    assert [re.sub(r"#\d+", "", k).split(", ")[:-1] for k in _exchanges(plan)] == [["user_id"]]
+    assert "partial_sum" in plan
+
+
+def test_feed_lines_are_split_once(spark, sf01):
+    lines = read_table(spark, sf01, "cargo_post_lines")
+    for parse in (parse_activity_lines, activity_line_rejects):
+        tree = parse(lines)._jdf.queryExecution().executedPlan().toString()
+        assert tree.count("split(") == 1
+
+
 def test_users_scan_is_pruned_and_filtered(spark, sf01):
     plan = plan_text(m.cargo_owners(spark, sf01))
     assert "ReadSchema: struct<user_id:string,user_type:string>" in plan

@@ -15,7 +15,7 @@ from lapse.plans.jobs import (
     score_profiles,
 )
 from lapse.sources.storage import check_output_path, read_table, replace_table, write_and_reload
-from tests.helpers import rows_of
+from tests.helpers import activity, profiles, rows_of
 
 
 def test_replace_table_replaces(spark, sf01):
@@ -85,6 +85,20 @@ def test_rolling_update_resumes(spark, sf01, tmp_path):
     assert not committed(spark, f"{out}/window-007")
 
 
+def test_rolling_update_notices_changed_inputs(spark, tmp_path):
+    windows = consecutive_windows(dt.date(2017, 1, 1), 2)
+    history = profiles(spark, [("u1", {3: 2}, "20161220")])
+    days = ["20170105", "20170107", "20170210"]
+    args = (None, history, windows, str(tmp_path / "rolling"))
+    run_rolling_update(spark, activity(spark, {"u1": days[:2]}), *args)
+    corrected = run_rolling_update(spark, activity(spark, {"u1": days, "u2": days[1:]}), *args)
+    clean = run_rolling_update(
+        spark, activity(spark, {"u1": days, "u2": days[1:]}), *args[:-1], str(tmp_path / "clean")
+    )
+    assert rows_of(corrected) == rows_of(clean)
+    assert {r["user_id"] for r in corrected.collect()} == {"u1", "u2"}
+
+
 def test_refuses_folders_of_foreign_files(spark, tmp_path):
     # A folder of files written by another system, not named like Spark parts.
     folder = tmp_path / "landed"
