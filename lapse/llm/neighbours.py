@@ -40,10 +40,10 @@ class PartitionRouter:
 def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
     """Indexes of each vector's ``degree`` nearest others."""
     found = []
-    for at in range(0, len(vectors), 1024):
-        scores = vectors[at : at + 1024] @ vectors.T
-        scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, degree - 1, axis=1)[:, :degree])
+    for at in range(0, len(vectors), 128):
+        distances = -vectors[at : at + 128] @ vectors.T
+        distances[np.arange(len(distances)), np.arange(at, at + len(distances))] = np.inf
+        found.append(np.argpartition(distances, degree - 1, axis=1)[:, :degree].copy())
     return np.concatenate(found)
 
 
@@ -81,7 +81,9 @@ def fit_router(vectors: np.ndarray, parts: int, nearest: int, recall: float) ->
         return PartitionRouter(np.zeros((dims + 1, 1)), 1)
     graph = neighbour_graph(vectors, degree)
     own = balanced_partition(graph, vectors, parts)
-    target = np.eye(parts)[own] + np.eye(parts)[own[graph]].mean(1)
+    cells = np.arange(len(graph))[:, None] * parts + own[graph]
+    target = np.bincount(cells.ravel(), minlength=len(graph) * parts).reshape(-1, parts) / degree
+    target[np.arange(len(graph)), own] += 1
     target /= 2
     inputs = np.column_stack((vectors / np.linalg.norm(vectors, axis=1).mean(), np.ones(len(vectors))))
     weights, speed = np.zeros((dims + 1, parts)), np.zeros((dims + 1, parts))
