@@ -20,11 +20,13 @@ from lapse.operators.histogram import (
     merge_histograms,
     merge_last_active,
     merge_profiles,
+    profiles_on,
     stack_profiles,
 )
 from lapse.operators.scoring import (
     SCORE_COLUMNS,
     at_risk,
+    risk_dates,
     score_records,
     score_series,
     tail_share,
@@ -48,6 +50,8 @@ __all__ = [
     "merge_last_active",
     "merge_profiles",
     "posting_activity",
+    "profiles_on",
+    "risk_dates",
     "score_records",
     "score_series",
     "select_users",

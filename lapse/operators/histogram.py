@@ -14,10 +14,15 @@ has at most 14 buckets, so no step collects an unbounded group.
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.functions.columns import BUCKETS, gap_bucket, share_milli, share_milli_float32
+from lapse.functions.columns import BUCKETS, as_date, gap_bucket, share_milli, share_milli_float32
 
 BUCKET_TYPE = "array<struct<bucket:int,gap_count:bigint,share_milli:int>>"
 
@@ -88,6 +93,44 @@ def collect_profiles(histogram: DataFrame) -> DataFrame:
     )
 
 
+def profiles_on(gaps: DataFrame, dates: Sequence[_dt.date | str]) -> DataFrame:
+    """Each user's profile as it stood on each of ``dates``, that day included.
+
+    Input: :func:`~lapse.operators.activity.activity_gaps` rows.  Returns
+    ``as_of``, the columns of a profile, and ``next_day``, the user's first
+    active day after the date (NULL if there is none).  Users without a day
+    up to a date have no row for it.
+
+    Running counts along a user's days give the profile after every day, and a
+    date takes that of the last day before it, so no day is repeated per date.
+    """
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = gaps.select(
+        "user_id",
+        F.col("day").alias("last_day"),
+        F.lead("day").over(by_day).alias("next_day"),
+        *[F.count(F.when(gap_bucket("gap") == b, 1)).over(so_far).alias(f"_count{b}") for b in BUCKETS],
+    )
+    current = lambda d: (d >= F.col("last_day")) & (F.col("next_day").isNull() | (d < F.col("next_day")))
+    as_of = F.explode(F.filter(F.array(*[F.lit(as_date(d)) for d in dates]), current))
+    counts = {b: F.col(f"_count{b}") for b in BUCKETS}
+    total = reduce(add, counts.values())
+    entries = F.array(
+        *[
+            F.struct(F.lit(b).alias("bucket"), n.alias("gap_count"), share_milli(n, total).alias("share_milli"))
+            for b, n in counts.items()
+        ]
+    )
+    return running.withColumn("as_of", as_of).select(
+        "as_of",
+        "user_id",
+        F.filter(entries, lambda e: e["gap_count"] > 0).cast(BUCKET_TYPE).alias("buckets"),
+        "last_day",
+        "next_day",
+    )
+
+
 def flatten_profiles(profiles: DataFrame) -> DataFrame:
     """Profile records back to the flat form; a NULL or empty list gives one
     NULL-bucket row."""

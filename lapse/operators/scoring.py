@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import (
+    BUCKETS,
     DORMANCY_DAYS,
     as_date,
     churn_probability,
@@ -106,3 +107,29 @@ def score_series(
         "user_id", "buckets", "last_day", F.explode(days).alias("as_of")
     )
     return at_risk(score_records(dated, F.col("as_of"), legacy, keep=("as_of",)))
+
+
+def risk_dates(profiles: DataFrame, dormancy_days: int = DORMANCY_DAYS) -> DataFrame:
+    """The dates from which each user is at risk if they stay silent.
+
+    ``tier2_from``, ``tier1_from`` and ``tier0_from`` are the first dates, from
+    the last active day on, with that tier or a more urgent one; NULL if no
+    silence is long enough.  Profiles without gaps have no row.
+
+    The probability changes only where a silence enters another bucket or
+    reaches ``dormancy_days``, so those few silences are all that is scored.
+    """
+
+    def scored(idle):
+        tail = tail_milli("buckets", idle)
+        probability = dormancy_override(churn_probability(tail), tail, idle, dormancy_days)
+        return F.struct(idle.alias("idle"), risk_tier(probability).alias("tier"))
+
+    silences = F.array(*[F.lit(n) for n in sorted({-1, *BUCKETS, dormancy_days})])
+
+    def start(tier: int):
+        reached = F.filter("_steps", lambda s: s["tier"] <= tier)
+        return F.date_add("last_day", F.get(reached, 0)["idle"] + 1).alias(f"tier{tier}_from")
+
+    steps = profiles.where(F.size("buckets") > 0).withColumn("_steps", F.transform(silences, scored))
+    return steps.select("user_id", "last_day", start(2), start(1), start(0))

@@ -32,6 +32,7 @@ from lapse.operators.histogram import (
     gap_histogram,
     gap_shares,
     merge_profiles,
+    profiles_on,
     stack_profiles,
 )
 from lapse.operators.scoring import SCORE_COLUMNS, at_risk, score_records
@@ -57,10 +58,12 @@ def build_profiles(
     aggregate (exchange on user and day), then one exchange on ``user_id``
     serves the cohort join, the gap window, the histogram and the collect.
     """
+    return _profiles_of_days(_cohort_days(activity, users, user_type), legacy)
+
+
+def _cohort_days(activity: DataFrame, users: DataFrame | None, user_type: str) -> DataFrame:
     days = active_days(activity)
-    if users is not None:
-        days = in_cohort(days, select_users(users, user_type))
-    return _profiles_of_days(days, legacy)
+    return days if users is None else in_cohort(days, select_users(users, user_type))
 
 
 def _profiles_of_days(days: DataFrame, legacy: bool = False) -> DataFrame:
@@ -81,9 +84,7 @@ def build_window_profiles(
     """
     day = F.col("day")
     inside = [(day > F.lit(as_date(lo))) & (day <= F.lit(as_date(hi))) for lo, hi in windows]
-    days = active_days(activity.where(reduce(or_, inside)))
-    if users is not None:
-        days = in_cohort(days, select_users(users, user_type))
+    days = _cohort_days(activity.where(reduce(or_, inside)), users, user_type)
     held = F.array_compact(F.array(*[F.when(x, F.lit(k)) for k, x in enumerate(inside, start=1)]))
     # The build works user by user; here a user of one window counts as one.
     days = days.select("user_id", "day", F.explode(held).alias("window"))
@@ -91,6 +92,18 @@ def build_window_profiles(
     return built.select("user_id.window", "user_id.user_id", "buckets", "last_day")
 
 
+def build_profiles_on(
+    activity: DataFrame,
+    dates: Sequence[_dt.date | str],
+    users: DataFrame | None = None,
+    user_type: str = CARGO_OWNER,
+) -> DataFrame:
+    """The profiles that :func:`build_profiles` would have given on each of
+    ``dates``, from one build; see
+    :func:`~lapse.operators.histogram.profiles_on` for the columns."""
+    return profiles_on(activity_gaps(_cohort_days(activity, users, user_type)), dates)
+
+
 def update_profiles(
     recent: DataFrame, history: DataFrame | None = None, legacy: bool = False
 ) -> DataFrame:

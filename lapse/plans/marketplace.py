@@ -20,7 +20,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.functions.columns import gap_bucket, idle_days, parse_day, risk_tier
+from lapse.functions.columns import (
+    churn_probability,
+    gap_bucket,
+    idle_days,
+    milli_to_double,
+    parse_day,
+    risk_tier,
+)
 from lapse.operators.activity import (
     active_days,
     activity_gaps,
@@ -39,9 +46,18 @@ from lapse.operators.histogram import (
     merge_last_active,
     stack_profiles,
 )
-from lapse.operators.scoring import SCORE_COLUMNS, at_risk, score_records, score_series, tail_share
+from lapse.operators.scoring import (
+    SCORE_COLUMNS,
+    at_risk,
+    risk_dates,
+    score_records,
+    score_series,
+    tail_share,
+)
+from lapse.plans import outreach
 from lapse.plans.jobs import (
     build_profiles,
+    build_profiles_on,
     consecutive_windows,
     run_backfill,
     run_daily,
@@ -53,6 +69,7 @@ from lapse.plans.reports import (
     late_rows_by_partition,
     profile_drift,
     repeated_history_records,
+    return_rates,
     share_mismatches,
     tier_counts,
 )
@@ -76,6 +93,9 @@ SERIES_FIRST = _dt.date(2017, 5, 1)
 # Six consecutive 30-day windows ending 2017-05-30.
 ROLLING_FIRST_START = _dt.date(2016, 12, 1)
 ROLLING_WINDOWS = 6
+# The first of each month whose following 90 days are known.
+BACKTEST_DATES = [_dt.date(2016 + m // 12, m % 12 + 1, 1) for m in range(3, 15)]
+BACKTEST_DAYS = 90
 
 
 # -- table access -----------------------------------------------------------
@@ -323,7 +343,7 @@ def history_churn_probability(spark: SparkSession, root: str) -> DataFrame:
         "user_id",
         "idle_days",
         "tail_milli",
-        ((F.lit(1000) - F.col("tail_milli")).cast("double") / 1000).alias("probability"),
+        milli_to_double(churn_probability("tail_milli")).alias("probability"),
     )
 
 
@@ -440,6 +460,43 @@ def backfill_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# -- outreach ---------------------------------------------------------------
+
+
+def churn_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How many cargo owners of each risk tier posted again within 90 days,
+    for twelve past run dates scored from what was known then."""
+    horizon = BACKTEST_DATES[-1] + _dt.timedelta(days=BACKTEST_DAYS)
+    rows = activity(spark, root, end=horizon)
+    profiles = build_profiles_on(rows, BACKTEST_DATES, users(spark, root))
+    scores = score_records(profiles, F.col("as_of"), keep=("as_of", "next_day"))
+    return return_rates(scores, BACKTEST_DAYS)
+
+
+def churn_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The daily alert runs of May 2017: cargo owners who became at risk."""
+    days = [SERIES_FIRST + _dt.timedelta(days=k) for k in range((AS_OF - SERIES_FIRST).days + 1)]
+    profiles = build_profiles_on(activity(spark, root, end=AS_OF), days, users(spark, root))
+    scores = score_records(profiles, F.col("as_of"), keep=("as_of",))
+    return outreach.run_alert_series(spark, scores, days, scratch_dir(spark, "alerts"))
+
+
+def _known_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Cargo-owner profiles over all postings up to the run date."""
+    return build_profiles(activity(spark, root, end=AS_OF), users(spark, root))
+
+
+def winback_list(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk cargo owners to call, with the worth of their postings."""
+    scores = score_profiles(_known_profiles(spark, root), AS_OF)
+    return outreach.winback_list(scores, read_table(spark, root, "shippers"), posts(spark, root))
+
+
+def risk_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """When continued silence moves each cargo owner into each tier."""
+    return risk_dates(_known_profiles(spark, root))
+
+
 # -- text forms -------------------------------------------------------------
 
 
@@ -521,10 +578,6 @@ def replaced_history(spark: SparkSession, root: str) -> DataFrame:
 # -- other activity sources -------------------------------------------------
 
 
-def _scored_binding(profiles: DataFrame, as_of: _dt.date) -> DataFrame:
-    return score_profiles(profiles, as_of)
-
-
 ORDERS_AS_OF = _dt.date(2001, 8, 2)
 PURCHASES_AS_OF = _dt.date(2024, 1, 31)
 SUPPLIERS_AS_OF = _dt.date(2001, 10, 1)
@@ -538,7 +591,7 @@ def orders_churn(spark: SparkSession, root: str) -> DataFrame:
     )
     days = event_activity(orders, "o_custkey", "o_orderdate", before=ORDERS_AS_OF)
     profiles = build_profiles(days, customers, user_type="BUILDING")
-    return _scored_binding(profiles, ORDERS_AS_OF)
+    return score_profiles(profiles, ORDERS_AS_OF)
 
 
 def purchases_churn(spark: SparkSession, root: str) -> DataFrame:
@@ -551,11 +604,11 @@ def purchases_churn(spark: SparkSession, root: str) -> DataFrame:
         before=PURCHASES_AS_OF,
         where=F.col("event_type") == "purchase",
     )
-    return _scored_binding(build_profiles(days), PURCHASES_AS_OF)
+    return score_profiles(build_profiles(days), PURCHASES_AS_OF)
 
 
 def suppliers_churn(spark: SparkSession, root: str) -> DataFrame:
     """Suppliers at risk, judged from their shipping days."""
     lineitem = read_table(spark, root, "lineitem")
     days = event_activity(lineitem, "l_suppkey", "l_shipdate", before=SUPPLIERS_AS_OF)
-    return _scored_binding(build_profiles(days), SUPPLIERS_AS_OF)
+    return score_profiles(build_profiles(days), SUPPLIERS_AS_OF)

@@ -879,3 +879,114 @@ SELECT l.user_id,
        nrec.last_day AS last_day_after
 FROM latest l JOIN nrec USING (user_id) LEFT JOIN shift USING (user_id)"""
 )
+
+
+def _owners_on(dates: str) -> str:
+    """Cargo owners' shares (sh) and scores (sc) on each of ``dates``."""
+    return (
+        "WITH"
+        + _ACTIVITY
+        + f""",
+own AS (SELECT DISTINCT shipper_id AS user_id, day FROM act
+        WHERE shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')),
+runs AS ({dates}),
+g AS (
+  SELECT as_of, user_id, day,
+         date_diff('day', lag(day) OVER (PARTITION BY as_of, user_id ORDER BY day), day) - 1 AS gap
+  FROM own JOIN runs ON day <= as_of
+),
+h AS (
+  SELECT as_of, user_id, {_bucket('gap')} AS bucket, count(*) AS c
+  FROM g WHERE gap IS NOT NULL GROUP BY 1, 2, 3
+),
+tot AS (SELECT as_of, user_id, sum(c) AS total FROM h GROUP BY 1, 2),
+sh AS (
+  SELECT as_of, user_id, bucket, (2000 * c + total) // (2 * total) AS share
+  FROM h JOIN tot USING (as_of, user_id)
+),
+seen AS (
+  SELECT as_of, user_id, max(day) AS last_day,
+         CAST(date_diff('day', max(day), as_of) - 1 AS INTEGER) AS idle_days
+  FROM g GROUP BY as_of, user_id
+),
+tails AS (
+  SELECT seen.as_of, seen.user_id, last_day, idle_days,
+         sum(CASE WHEN bucket >= {_bucket('idle_days')} THEN share WHEN share IS NOT NULL THEN 0 END) AS tail
+  FROM seen LEFT JOIN sh ON sh.as_of = seen.as_of AND sh.user_id = seen.user_id
+  GROUP BY 1, 2, 3, 4
+),
+pm AS (
+  SELECT *, CASE WHEN tail = 1000 AND idle_days >= 90 THEN 1000 ELSE 1000 - tail END AS pm FROM tails
+),
+sc AS (
+  SELECT *, CAST(pm AS DOUBLE) / 1000 AS probability, CAST({_tier('pm')} AS INTEGER) AS tier FROM pm
+)"""
+    )
+
+
+def _series(first: str, last: str, step: str) -> str:
+    return (
+        f"SELECT CAST(unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 {step})) AS DATE) AS as_of"
+    )
+
+
+CHURN_BACKTEST = (
+    _owners_on(_series("2016-04-01", "2017-03-01", "MONTH"))
+    + """
+SELECT as_of,
+       CASE WHEN pm IS NULL THEN 'unscored' ELSE COALESCE(CAST(tier AS VARCHAR), 'none') END AS band,
+       count(*) AS users, count(back) AS returned, count(back) / count(*) AS return_rate
+FROM sc LEFT JOIN (
+  SELECT DISTINCT as_of, user_id, 1 AS back FROM own JOIN runs ON day > as_of AND day <= as_of + 90
+) USING (as_of, user_id)
+GROUP BY 1, 2"""
+)
+
+# A silence is reported on the first date that gives it a tier.
+CHURN_ALERTS = (
+    _owners_on(_series("2017-05-01", "2017-05-31", "DAY"))
+    + """
+SELECT as_of, user_id, last_day, idle_days, probability, tier FROM sc WHERE tier IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, last_day ORDER BY as_of) = 1"""
+)
+
+WINBACK_LIST = (
+    _owners_on(f"SELECT {AS_OF} AS as_of")
+    + """,
+contact AS (
+  SELECT user_id, nickname, city, phone_masked FROM shippers
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1
+),
+post AS (
+  SELECT shipper_id, status, price_yuan FROM cargo_posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY updated_at DESC) = 1
+),
+worth AS (
+  SELECT shipper_id AS user_id, count(*) AS n, sum(COALESCE(price_yuan, 0)) AS yuan
+  FROM post WHERE status = 'completed' GROUP BY 1
+)
+SELECT user_id, tier, probability, last_day, nickname, city, phone_masked,
+       COALESCE(n, 0) AS completed_posts, COALESCE(yuan, 0) AS completed_value
+FROM sc LEFT JOIN contact USING (user_id) LEFT JOIN worth USING (user_id)
+WHERE tier IS NOT NULL"""
+)
+
+# Scores every silence from -1 to 120 days; nothing changes after 90.
+RISK_CALENDAR = (
+    _owners_on(f"SELECT {AS_OF} AS as_of")
+    + f""",
+future AS (
+  SELECT user_id, last_day, idle,
+         sum(CASE WHEN bucket >= {_bucket('idle')} THEN share ELSE 0 END) AS tail
+  FROM seen JOIN sh USING (user_id), (SELECT unnest(range(-1, 121)) AS idle)
+  GROUP BY 1, 2, 3
+),
+risk AS (
+  SELECT user_id, last_day, CAST(last_day + CAST(idle + 1 AS INTEGER) AS DATE) AS d,
+         CASE WHEN tail = 1000 AND idle >= 90 THEN 1000 ELSE 1000 - tail END AS p
+  FROM future
+)
+SELECT user_id, last_day, min(d) FILTER (p >= 700) AS tier2_from,
+       min(d) FILTER (p >= 800) AS tier1_from, min(d) FILTER (p > 900) AS tier0_from
+FROM risk GROUP BY 1, 2"""
+)

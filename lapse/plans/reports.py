@@ -19,6 +19,24 @@ def tier_counts(scores: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return scores.groupBy(*by, "tier").agg(F.count(F.lit(1)).alias("records"))
 
 
+def return_rates(scores: DataFrame, days: int = 90) -> DataFrame:
+    """How many users of each risk band were active again within ``days``.
+
+    ``scores`` has a row per user and run date ``as_of``, with ``next_day``,
+    the first active day after it.  ``band`` is the tier, ``none`` for users
+    scored without one, or ``unscored`` for those with a single active day.
+    """
+    band = F.when(F.col("probability").isNull(), "unscored").otherwise(
+        F.coalesce(F.col("tier").cast("string"), F.lit("none"))
+    )
+    back = F.col("next_day") <= F.date_add("as_of", days)
+    return (
+        scores.groupBy("as_of", band.alias("band"))
+        .agg(F.count("*").alias("users"), F.count_if(back).alias("returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("users"))
+    )
+
+
 def share_mismatches(records: DataFrame, tolerance: str = SHARE_TOLERANCE) -> DataFrame:
     """Profile records whose stored shares disagree with their own counts.
 
@@ -83,12 +101,7 @@ def repeated_history_records(history: DataFrame) -> DataFrame:
     Per record the gap total is summed inside the row; one aggregate by user
     follows.
     """
-    gaps = F.aggregate(
-        F.coalesce("buckets", empty_buckets()),
-        F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.coalesce(e["gap_count"], F.lit(0).cast("bigint")),
-    )
-    per_record = history.select("user_id", "last_day", "updated_at", gaps.alias("gaps"))
+    per_record = history.select("user_id", "last_day", "updated_at", _gap_total("buckets").alias("gaps"))
     return (
         per_record.groupBy("user_id")
         .agg(

@@ -59,6 +59,10 @@ CASES = {
     "history_repeats": (m.history_repeats, oracle.REPEATED_HISTORY_RECORDS),
     "tier_series": (m.history_tier_series, oracle.TIER_SERIES),
     "update_drift": (m.update_drift, oracle.UPDATE_DRIFT),
+    "churn_backtest": (m.churn_backtest, oracle.CHURN_BACKTEST),
+    "churn_alerts": (m.churn_alerts, oracle.CHURN_ALERTS),
+    "winback_list": (m.winback_list, oracle.WINBACK_LIST),
+    "risk_calendar": (m.risk_calendar, oracle.RISK_CALENDAR),
 }
 
 
@@ -121,6 +125,10 @@ def test_query_matches_sql(spark, sf01, duck01, name):
         "legacy_merged_histogram",
         "history_repeats",
         "update_drift",
+        "churn_backtest",
+        "churn_alerts",
+        "winback_list",
+        "risk_calendar",
     ],
 )
 def test_query_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
