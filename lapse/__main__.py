@@ -4,6 +4,7 @@
     python -m lapse backfill --root R --start 20170502 --end 20170515 --profiles-out P --scores-out S
     python -m lapse score    --profiles P --as-of 2017-05-31 --scores-out S
     python -m lapse rolling  --root R --as-of 2017-05-31 --windows 6 --out O
+    python -m lapse alerts   --root R --as-of 2017-05-31 --churned C --alerts-out A --churned-out C2
     python -m lapse build-text  --feed F --users U --start 20170501 --end 20170531 --out T
     python -m lapse update-text --recent T --history H --out T2
     python -m lapse score-text  --profiles T2 --as-of 2017-05-31 --out S
@@ -27,7 +28,15 @@ from pyspark.sql import SparkSession
 
 from lapse.functions.columns import as_date
 from lapse.operators.activity import posting_activity
-from lapse.plans.jobs import run_backfill, run_daily, run_rolling_update, score_profiles
+from lapse.operators.scoring import score_records
+from lapse.plans.jobs import (
+    build_profiles,
+    run_backfill,
+    run_daily,
+    run_rolling_update,
+    score_profiles,
+)
+from lapse.plans.outreach import run_alerts
 from lapse.plans.text_jobs import build_profile_text, score_profile_text, update_profile_text
 from lapse.sources.storage import read_table, table_path, write_and_reload
 
@@ -64,6 +73,13 @@ def _parser() -> argparse.ArgumentParser:
     rolling.add_argument("--windows", type=int, required=True)
     rolling.add_argument("--out", required=True)
 
+    alerts = sub.add_parser("alerts", help="report users who became at risk since the last run")
+    alerts.add_argument("--root", required=True)
+    alerts.add_argument("--as-of", required=True)
+    alerts.add_argument("--churned")
+    alerts.add_argument("--alerts-out", required=True)
+    alerts.add_argument("--churned-out", required=True)
+
     texts = {
         "build-text": ("profile text from feed text", ("--feed", "--users", "--start", "--end")),
         "update-text": ("fold recent profile text into older text", ("--recent", "--history")),
@@ -126,6 +142,17 @@ def main(argv: list[str] | None = None) -> None:
             inputs=[*inputs, table_path(args.root, "gap_history")],
         )
         return
+    if args.job == "alerts":
+        profiles = build_profiles(posting_activity(posts, end=args.as_of), users)
+        run_alerts(
+            spark,
+            score_records(profiles, args.as_of),
+            spark.read.parquet(args.churned) if args.churned else None,
+            args.alerts_out,
+            args.churned_out,
+            inputs=[*inputs, args.churned] if args.churned else inputs,
+        )
+        return
     start, end = as_date(args.start), as_date(args.end)
     as_of = as_date(args.as_of) if args.as_of else end + _dt.timedelta(days=1)
     run_backfill(

@@ -41,6 +41,19 @@ def test_rolling_command(spark, sf001, tmp_path):
     assert last.count() >= spark.read.parquet(f"{sf001}/gap_history.parquet").select("user_id").distinct().count()
 
 
+def test_alerts_command(spark, sf001, tmp_path):
+    a, c = str(tmp_path / "a"), str(tmp_path / "c")
+    outs = ["--alerts-out", a, "--churned-out", c]
+    main(["alerts", "--root", sf001, "--as-of", "2017-05-31", *outs])
+    assert rows_of(spark.read.parquet(a)) == rows_of(m.full_history_churn(spark, sf001)) != []
+    with pytest.raises(ValueError):
+        main(["alerts", "--root", sf001, "--as-of", "2017-05-31", "--churned", c, *outs])
+    outs = ["--alerts-out", a, "--churned-out", c + "2"]
+    main(["alerts", "--root", sf001, "--as-of", "2017-05-31", "--churned", c, *outs])
+    assert spark.read.parquet(a).count() == 0
+    assert rows_of(spark.read.parquet(c + "2")) == rows_of(spark.read.parquet(c))
+
+
 def test_text_commands(spark, sf001, tmp_path):
     feed, users, new, merged, scores = (str(tmp_path / n) for n in ("f", "u", "n", "m", "s"))
     read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
