@@ -178,7 +178,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ``component_id``.  Repeated rows give repeated results.
 
     Copies are first reduced to distinct fingerprints, so only links between
-    different ones are searched for.
+    different ones are searched for.  The groups are stored before rows are joined
+    to them: only a join of two stored tables can be split where one fingerprint,
+    such as that of many copies, has a large part of all rows.
     """
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must be from 0 to 7")
@@ -192,7 +194,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
         groups.join(named, "bits", "left")
         .select("bits", F.coalesce("root_id", "first_id").alias("component_id"))
     )
-    return prints.join(component, "bits", "left").select(
+    return prints.join(stored(component, "components"), "bits", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         "component_id",
