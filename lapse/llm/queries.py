@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapse.llm import (
     bytenet,
+    decontamination,
     line_dedup,
     mixing,
     neighbours,
@@ -20,6 +21,7 @@ from lapse.llm import (
     secrets,
     simhash,
     toxicity,
+    vector_codes,
 )
 from lapse.llm.samples import hold_out
 from lapse.sources.storage import read_table
@@ -101,3 +103,24 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_by_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether the rules keep it."""
     return quality_rules.judge_quality(read_table(spark, root, "documents"))
+
+
+def benchmark_passages_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items."""
+    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    found = decontamination.find_benchmark_passages(docs, benchmark)
+    hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector as 16 bytes, and what that loses."""
+    codes = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
