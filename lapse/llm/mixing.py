@@ -1,14 +1,16 @@
 """Mixes sources to target weights by temperature.
 
 Each source's share of all tokens is raised to one exponent and normalised.
-At 1 the mix is the natural one, at 0 all sources weigh the same.  The exponent is
+At 1 the mix is the natural one, at 0 all sources weigh the same, and beyond 1
+large sources weigh more than their share.  The exponent is
 found by bisection: the flattest mix that keeps a limit on how often a
 source is repeated, or one with a given entropy.
 
 A source gets its weight's part of the token budget as whole passes over its
 documents and a part of one more.  Documents are dealt into blocks, in a new
 permutation for each pass, and the last pass takes blocks, then cells of the
-next block, while they fit the budget.
+next block, while they fit the budget.  Rows come out in that order, so the
+copies of a document lie a pass apart and in different partitions.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from lapse.llm.tables import stored
 
 #: Blocks of a source, and cells of a block.
 BLOCKS = 1024
+#: Exponents that are tried for an entropy below that of the natural mix.
+SHARPER = (1, 2, 4, 8, 16, 32)
 
 
 def word_count(text: Column) -> Column:
@@ -51,8 +55,8 @@ def find_mix(
 
     Give either ``max_repeats``, how often a source may be passed over, or
     ``entropy`` in nats.  The default ``budget`` is the smallest one with
-    which every document appears.  If the target is out of reach, the natural
-    mix is used.  Each look at the table tries 15 exponents, four halvings.
+    which every document appears.  If the limit on repeats is out of reach, the
+    natural mix is used; for an entropy out of reach, the sharpest one tried.  Each look at the table tries 15 exponents, four halvings.
     """
     if (max_repeats is None) == (entropy is None):
         raise ValueError("give either max_repeats or entropy")
@@ -76,6 +80,12 @@ def find_mix(
     best, (flat, met) = look([1.0])[0][0], look([0.0])[0]
     if met:
         return flat
+    if entropy is not None:
+        tried = look([float(e) for e in SHARPER])
+        reached = next((k for k, (_, met) in enumerate(tried) if met), None)
+        if reached is None:
+            return tried[-1][0]
+        best, low, high = tried[reached][0], float(SHARPER[reached - 1] if reached else 0), float(SHARPER[reached])
     for _ in range(5):
         grid = look([low + (high - low) * k / 16 for k in range(1, 16)])
         first = next((k for k, (_, met) in enumerate(grid) if met), 15)
@@ -94,7 +104,7 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` as often as the mix wants each row, with its ``epoch``.
 
-    ``epoch`` counts the passes over a source from 0.  ``tokens`` measures a
+    ``epoch`` counts the passes over a source from 0; each pass has its own order.  ``tokens`` measures a
     row, by default in words.  With the default budget every row appears at
     least once.  Rows with a null source form a source of their own; a source
     without tokens appears once.  Equal rows are taken together.  A column
@@ -140,9 +150,14 @@ def mix_sources(
     )
     extra = F.pmod(F.xxhash64(key, "__passes"), F.lit(BLOCKS * BLOCKS)) < F.col("__end")
     times = F.coalesce(F.col("__passes") + extra.cast("int"), F.lit(1))
+    own_place = F.pmod(F.xxhash64(key, "epoch"), F.lit(BLOCKS * BLOCKS))
     return (
         docs.join(ends, docs["source"].eqNullSafe(ends["__source"]), "left")
         .withColumn("__times", times)
         .where("__times > 0")
         .select(*names, F.explode(F.sequence(F.lit(0), F.col("__times") - 1)).alias("epoch"))
+        .withColumn("__place", own_place)
+        .repartition("epoch", "__place")
+        .sortWithinPartitions("epoch", "__place")
+        .drop("__place")
     )

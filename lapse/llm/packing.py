@@ -1,29 +1,34 @@
 """Packs documents into training sequences of several permitted lengths.
 
 Best fit, longest pieces first: each piece goes where it leaves the least
-room.  If it fits nowhere, a new sequence is opened in the size that costs
-least, and every sequence finally shrinks to the smallest permitted length
-that holds its contents.  Which size is least costly to open depends on the
-other pieces, so each size is tried as the usual one, and the packing with the
-lowest total cost stays.
+room.  If it fits nowhere, a new sequence is opened in the length that will
+cost least for each token it is likely to hold, judged by the pieces that are
+still to come.  Every sequence finally shrinks to the smallest permitted
+length that holds its contents.
+
+A long sequence costs more than several short ones of the same total length, since
+attention grows with the square of the length, but short ones are harder to
+fill and each costs something by itself.
 
 Packing runs within partitions, in blocks of a bounded number of tokens, so
-no text is shuffled and no task holds more than a block.
+no text is shuffled and no task holds more than a block.  Pieces with the same
+text never share a sequence.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTHS = (512, 1024, 2048, 4096)
-#: What a sequence costs besides its length, in tokens.
-OVERHEAD = 16
+#: What a sequence costs by itself, and the length at which attention doubles its cost.
+OVERHEAD, DOUBLED = 64, 8192
 BLOCK_TOKENS = 2_000_000
 
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -33,14 +38,54 @@ SEQUENCES = (
 )
 
 
-def best_fit(sizes: Sequence[int], usual: int, lengths: Sequence[int]) -> list[list[int]]:
-    """Indexes of the pieces in each bin, if bins of ``usual`` are opened
-    for every piece that fits one."""
+def sequence_cost(length: int) -> float:
+    """Cost of training on one sequence, in tokens of a very short one."""
+    return OVERHEAD + length + length * length / DOUBLED
+
+
+class _Waiting:
+    """How many pieces of each size are still to be placed."""
+
+    def __init__(self, sizes: Sequence[int]) -> None:
+        self.counts = Counter(sizes)
+        self.present = sum(1 << size for size in self.counts)
+
+    def remove(self, size: int) -> None:
+        self.counts[size] -= 1
+        if not self.counts[size]:
+            self.present ^= 1 << size
+
+    def fill(self, room: int) -> int:
+        """Tokens that fit into ``room`` if the largest pieces go first."""
+        filled, largest = 0, room
+        while fitting := self.present & ((2 << largest) - 1):
+            size = fitting.bit_length() - 1
+            if not size:
+                break
+            filled += size * min(self.counts[size], (room - filled) // size)
+            largest = min(size - 1, room - filled)
+        return filled
+
+
+def best_fit(
+    sizes: Sequence[int], texts: Sequence[int], lengths: Sequence[int], cost: Callable[[int], float]
+) -> list[list[int]]:
+    """Indexes of the pieces in each bin.  Pieces with equal ``texts``, which
+    have equal sizes, are kept apart."""
     bins: list[list[int]] = []
     by_room: dict[int, list[int]] = defaultdict(list)
     rooms = 0  # bit r is set if some bin has room r
-    for piece in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+    waiting = _Waiting(sizes)
+    closed: list[tuple[int, int]] = []  # bins that hold the current text, and their room
+    text = None
+    for piece in sorted(range(len(sizes)), key=lambda i: (-sizes[i], texts[i], i)):
         size = sizes[piece]
+        if texts[piece] != text:
+            for at, room in closed:
+                by_room[room].append(at)
+                rooms |= 1 << room
+            closed, text = [], texts[piece]
+        waiting.remove(size)
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -48,25 +93,26 @@ def best_fit(sizes: Sequence[int], usual: int, lengths: Sequence[int]) -> list[l
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = usual if size <= usual else min(n for n in lengths if n >= size)
+            holds = lambda length: size + waiting.fill(length - size)
+            room = min((n for n in lengths if n >= size), key=lambda n: (cost(n) / holds(n), n))
             at = len(bins)
             bins.append([])
         bins[at].append(piece)
         if room > size:
-            by_room[room - size].append(at)
-            rooms |= 1 << (room - size)
+            closed.append((at, room - size))
     return bins
 
 
-def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> list[tuple[int, list[int]]]:
-    """``(capacity, pieces)`` of each bin in the cheapest packing found."""
-
-    def shrunk(bins: list[list[int]]) -> list[tuple[int, list[int]]]:
-        held = [sum(sizes[i] for i in pieces) for pieces in bins]
-        return [(min(n for n in lengths if n >= h), pieces) for h, pieces in zip(held, bins)]
-
-    ways = [shrunk(best_fit(sizes, usual, lengths)) for usual in lengths]
-    return min(ways, key=lambda bins: sum(n + OVERHEAD for n, _ in bins))
+def pack(
+    sizes: Sequence[int],
+    texts: Sequence[int] | None = None,
+    lengths: Sequence[int] = LENGTHS,
+    cost: Callable[[int], float] = sequence_cost,
+) -> list[tuple[int, list[int]]]:
+    """``(capacity, pieces)`` of each bin.  Without ``texts`` all pieces differ."""
+    bins = best_fit(sizes, range(len(sizes)) if texts is None else texts, lengths, cost)
+    held = [sum(sizes[i] for i in pieces) for pieces in bins]
+    return [(min(n for n in lengths if n >= h), pieces) for h, pieces in zip(held, bins)]
 
 
 def cut_pieces(text: str, longest: int) -> list[tuple[int, int, int]]:
@@ -85,13 +131,15 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFra
     the pieces separated by blank lines.  Tokens are words.  Longer documents
     are cut into pieces of the greatest length.  Rows without words are in no
     sequence.  Only ``doc_id`` and ``text`` are read; a null ``doc_id`` stays
-    null, and repeated rows are packed as often as they occur.
+    null, and repeated rows are packed as often as they occur, each time in
+    another sequence.
     """
     lengths = sorted(lengths)
 
     def sequences(held: list[tuple]) -> pd.DataFrame:
         rows = []
-        for capacity, members in pack([h[3] for h in held], lengths):
+        texts = [xxhash.xxh3_64_intdigest(h[4].encode()) for h in held]
+        for capacity, members in pack([h[3] for h in held], texts, lengths):
             pieces = [dict(zip(("doc_id", "start", "end", "tokens"), held[i][:4])) for i in members]
             text = "\n\n".join(held[i][4] for i in members)
             rows.append((capacity, sum(p["tokens"] for p in pieces), pieces, text))
