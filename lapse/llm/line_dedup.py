@@ -1,22 +1,24 @@
 """Deletes passages of whole lines that an earlier document already has.
 
 Documents are found to overlap through shared rare line hashes: a line of at
-least ``min_words`` words, or the shortest run of lines that reaches them.
+least ``min_words`` words, or a shortest run of lines that reaches them.
 Short boilerplate lines are therefore no reason to compare documents, however
 many share them.  Each later document is aligned with the earliest holder of
 each hash by a patience diff, and aligned blocks of ``min_words`` words or
-more are deleted from the later one.
+more are deleted from the later one.  Runs that both hold but one alignment
+cannot match, since they stand in another order or repeat, are deleted too, so no
+run of ``min_words`` words that an earlier document has is left.
 
 A group of n documents with a common passage gives n - 1 alignments, all with
-its first holder, so nothing grows with the square of a group.  "Earlier" is
-the smaller ``doc_id``.
+its first holder, and only the lines around what a pair shares are compared, so nothing grows with the
+square of a group.  "Earlier" is the smaller ``doc_id``.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,30 +29,39 @@ from pyspark.sql import functions as F
 from lapse.llm.tables import stored
 
 BLANK = xxhash.xxh3_64_intdigest(b"") - (1 << 63)
-_LINES = "struct<lines:array<bigint>,words:array<int>,runs:array<bigint>>"
+#: Stands between stretches of a document that are not neighbours.
+BREAK = BLANK + 1
+_LINES = "struct<lines:array<bigint>,words:array<int>,runs:array<struct<run:bigint,at:int,size:int>>>"
 
 
-def line_hashes(text: str | None, min_words: int) -> tuple[list[int], list[int], list[int]]:
-    """Hash and number of words of each line, and the distinct hashes of the
-    shortest runs of lines that have ``min_words`` words.
+def line_hashes(text: str | None) -> tuple[list[int], list[int]]:
+    """Hash and number of words of each line; white space around it does not count."""
+    lines = [line.strip() for line in (text or "").encode().split(b"\n")]
+    return [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines], [len(line.split()) for line in lines]
+
+
+def shortest_runs(hashes: Sequence[int], words: Sequence[int], min_words: int) -> list[tuple[int, int, int]]:
+    """``(hash, first line, lines)`` of the shortest runs with ``min_words``
+    words from each line on and up to each line.
 
-    White space around a line and lines without words do not tell runs apart.
+    Together they cover every longer run.  Lines without words do not tell
+    runs apart.
     """
-    lines = [line.strip() for line in (text or "").encode().split(b"\n")]
-    words = [len(line.split()) for line in lines]
-    hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line in lines]
-    runs, filled = [], [i for i, n in enumerate(words) if n]
-    end = total = 0
-    for start, line in enumerate(filled):
-        while total < min_words and end < len(filled):
-            total += words[filled[end]]
-            end += 1
-        if total < min_words:
-            break
-        run = np.array([hashes[i] for i in filled[start:end]], np.int64)
-        runs.append(xxhash.xxh3_64_intdigest(run.tobytes()) - (1 << 63))
-        total -= words[line]
-    return hashes, words, list(dict.fromkeys(runs))
+    filled = [i for i, n in enumerate(words) if n]
+    packed = memoryview(np.array([hashes[i] for i in filled], np.int64).tobytes())
+    before = [0, *np.cumsum([words[i] for i in filled]).tolist()]  # words before each line
+    runs = {}
+    for place in range(len(filled)):
+        end = bisect_left(before, before[place] + min_words)  # shortest run from this line on
+        if end <= len(filled):
+            runs[place, end] = None
+        start = bisect_right(before, before[place + 1] - min_words) - 1  # and up to it
+        if start >= 0:
+            runs[start, place + 1] = None
+    return [
+        (xxhash.xxh3_64_intdigest(packed[8 * a : 8 * b]) - (1 << 63), filled[a], filled[b - 1] + 1 - filled[a])
+        for a, b in runs
+    ]
 
 
 def patience_pairs(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
@@ -92,39 +103,32 @@ def patience_pairs(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
         work.append((a0, a1, b0, b1))
 
 
-def repeated_lines(
-    later: list[int], words: list[int], earlier: list[int], min_words: int
-) -> list[int]:
-    """Positions in ``later`` of aligned blocks with ``min_words`` words or more.
+def repeated_lines(later: Sequence[int], words: Sequence[int], earlier: Sequence[int], min_words: int) -> list[int]:
+    """Positions in ``later`` of the runs of ``min_words`` words or more that
+    ``earlier`` has.
 
-    Blocks that stand in another order in ``earlier`` cannot all be in one
-    alignment; a scan of the remaining lines matches those.  Lines without
-    words neither break a block nor count in it.
+    The alignment finds blocks that stand in the same order in both; runs that
+    it leaves out are looked up by their hashes.  Lines without words neither
+    break a block nor count in it.
     """
     mine = [i for i, n in enumerate(words) if n]
     lines = [later[i] for i in mine]
     theirs = [h for h in earlier if h != BLANK]
     found: set[int] = set()
-
-    def take(block: range) -> None:
-        if sum(words[mine[i]] for i in block) >= min_words:
-            found.update(block)
-
     start, last = 0, (-2, -2)
     for i, j in [*sorted(patience_pairs(lines, theirs)), (len(lines) + 1, -1)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
-            take(range(start, last[0] + 1))
+            if sum(words[mine[k]] for k in range(start, last[0] + 1)) >= min_words:
+                found.update(mine[start : last[0] + 1])
             start = i
         last = (i, j)
-    place = {h: j for j, h in reversed([*enumerate(theirs)])}
-    i = 0
-    while i < len(lines):
-        end, j = i, place.get(lines[i], len(theirs))
-        while end < len(lines) and j < len(theirs) and end not in found and lines[end] == theirs[j]:
-            end, j = end + 1, j + 1
-        take(range(i, end))
-        i = max(end, i + 1)
-    return [mine[i] for i in sorted(found)]
+    if len(found) < len(mine):
+        size_of = dict(zip(later, words))
+        held = {run for run, _, _ in shortest_runs(theirs, [size_of.get(h, 1) for h in theirs], min_words)}
+        for run, at, size in shortest_runs(later, words, min_words):
+            if run in held:
+                found.update(i for i in range(at, at + size) if words[i])
+    return sorted(found)
 
 
 def shared_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -136,18 +140,38 @@ def shared_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     @F.pandas_udf(_LINES)
     def hashes(texts: pd.Series) -> pd.DataFrame:
-        rows = [line_hashes(t, min_words) for t in texts]
+        rows = []
+        for text in texts:
+            lines, words = line_hashes(text)
+            runs = {run: {"run": run, "at": at, "size": size} for run, at, size in shortest_runs(lines, words, min_words)}
+            rows.append((lines, words, [*runs.values()]))
         return pd.DataFrame(rows, columns=["lines", "words", "runs"])
 
+    @F.pandas_udf("array<struct<at:int,size:int>>")
+    def joined(spans: pd.Series) -> pd.Series:
+        """Overlapping and touching spans as one."""
+        out = []
+        for row in spans:
+            whole: list[dict] = []
+            for at, size in sorted((s["at"], s["size"]) for s in row):
+                if whole and at <= whole[-1]["at"] + whole[-1]["size"]:
+                    whole[-1]["size"] = max(whole[-1]["size"], at + size - whole[-1]["at"])
+                else:
+                    whole.append({"at": at, "size": size})
+            out.append(whole)
+        return pd.Series(out, dtype=object)
+
     doc = F.struct("doc_id", F.xxhash64("text").alias("digest"))
     table = stored(docs.select(doc.alias("doc"), hashes("text").alias("h")).select("doc", "h.*"), "lines")
-    runs = table.select("doc", F.explode("runs").alias("run"))
-    first = runs.groupBy("run").agg(F.min("doc").alias("earlier"), F.max("doc").alias("latest"))
+    runs = table.select("doc", F.inline("runs"))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc", "at", "size")).alias("holder"), F.max("doc").alias("latest"))
     pairs = (
-        runs.join(first.where("earlier < latest"), "run")
-        .where("earlier < doc")
-        .select("doc", "earlier")
-        .distinct()
+        runs.select("doc", "run")
+        .join(first.where("holder.doc < latest"), "run")
+        .where("holder.doc < doc")
+        .groupBy("doc", F.col("holder.doc").alias("earlier"))
+        .agg(F.collect_set(F.struct("holder.at", "holder.size")).alias("spans"))
+        .withColumn("spans", joined("spans"))
     )
 
     @F.pandas_udf("array<int>")
@@ -167,8 +191,10 @@ def shared_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     lines = table.dropDuplicates(["doc"]).select("doc", "lines", "words")
     holders = lines.select(F.col("doc").alias("earlier"), F.col("lines").alias("theirs"))
+    stretch = lambda s: F.concat(F.slice("theirs", s["at"] + 1, s["size"]), F.array(F.lit(BREAK)))
     return (
         pairs.join(holders, "earlier")
+        .select("doc", F.flatten(F.transform("spans", stretch)).alias("theirs"))
         .join(lines, "doc")
         .select("doc", F.size("lines").alias("size"), align("lines", "words", "theirs").alias("cut"))
         .where(F.size("cut") > 0)

@@ -48,6 +48,33 @@ def test_deletes_from_later_documents(spark):
     assert delete_shared_lines(docs.limit(0)).count() == 0
 
 
+def _shared(lines, words, other, least):
+    """Places of all lines that stand in a run which both have."""
+    found = set()
+    for i in range(len(lines)):
+        for j in range(len(other)):
+            size = 0
+            while i + size < len(lines) and j + size < len(other) and lines[i + size] == other[j + size]:
+                size += 1
+            if sum(words[i : i + size]) >= least:
+                found.update(range(i, i + size))
+    return found
+
+
+def test_no_shared_run_is_left(spark):
+    rng = random.Random(5)
+    kinds = [" ".join(f"k{k}w{i}" for i in range(n)) for k, n in enumerate((1, 3, 5, 8, 8, 13))]
+    docs = {i: rng.choices(kinds, k=rng.randint(1, 9)) for i in range(150)}
+    docs |= {150: [kinds[3], kinds[3], kinds[5]], 151: [kinds[3], kinds[5]]}  # repeated before the passage
+    expected = {}
+    for i, lines in docs.items():
+        words = [len(line.split()) for line in lines]
+        cut = set().union(*(_shared(lines, words, docs[j], 12) for j in range(i)))
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in cut)
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs.items()], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in delete_shared_lines(table, min_words=12).collect()} == expected
+
+
 def test_large_group_and_long_text(spark):
     """Every document but the first loses the common passage, and only that."""
     rows = [(i, f"own {i}\n{passage(1)}\n{passage(2)}\nend {i}") for i in range(400)]

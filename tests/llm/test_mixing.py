@@ -44,6 +44,25 @@ def test_entropy_and_budget(spark):
         find_mix(shares, 1000)
 
 
+def test_entropy_below_the_natural_mix(spark):
+    shares = spark.createDataFrame([(0.5,), (0.3,), (0.2,)], "share double")
+    mix = find_mix(shares, 1000, entropy=0.6)
+    weights = [p**mix.exponent / mix.norm for p in (0.5, 0.3, 0.2)]
+    assert mix.exponent > 1
+    assert -sum(w * math.log(w) for w in weights) == pytest.approx(0.6, abs=1e-3)
+
+
+def test_copies_lie_a_pass_apart(spark):
+    data = [(f"{n}", "w x y z", "big" if n % 4 else "small", "") for n in range(4000)]
+    data += [("copy", "w x y z", "small", "")] * 2  # other ids, the same text
+    got = [(r.epoch, r.doc_id) for r in mix_sources(docs_of(spark, data), max_repeats=2.0).collect()]
+    places = defaultdict(list)
+    for place, (_, doc_id) in enumerate(got):
+        places[doc_id].append(place)
+    apart = [b - a for a, b in (p for p in places.values() if len(p) == 2)]
+    assert len(apart) > 900 and sum(d > 50 for d in apart) > 0.95 * len(apart)
+
+
 def test_odd_rows(spark):
     docs = docs_of(spark, [("a", None, None, ""), ("b", "", "s", ""), ("c", "x", "t", ""), ("d", "x", "t", "")])
     assert sorted(r.doc_id for r in mix_sources(docs).collect()) == [0, 1, 2, 3]

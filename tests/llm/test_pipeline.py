@@ -1,3 +1,5 @@
+"""The pipeline stage by stage, on real columns and labels."""
+
 import corpus_pipeline
 
 
@@ -10,5 +12,15 @@ def test_stages_in_turn(spark, data_dir):
         counts.append(docs.count())
         if stage is not corpus_pipeline.pack_sequences:
             assert docs.columns == columns
+        if stage is corpus_pipeline.mix_sources:
+            mixed = docs.groupBy("doc_id").count().where("count > 1").count()
     assert counts[0] > counts[1] == counts[2] > counts[3] <= counts[4]
-    assert corpus_pipeline.run(spark, root).count() > 0
+    assert mixed  # some documents are repeated, but never within a sequence
+    for row in docs.collect():
+        pieces = [(p["doc_id"], p["start"]) for p in row["pieces"]]
+        assert len(set(pieces)) == len(pieces)
+
+
+def test_the_whole_run(spark, data_dir):
+    sequences = corpus_pipeline.run(spark, f"{data_dir}/odd")
+    assert sequences.count() > 0 and sequences.where("n_tokens > capacity").count() == 0
