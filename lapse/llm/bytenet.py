@@ -20,8 +20,9 @@ from lapse.llm.samples import labelled_sample
 
 CHUNK, WIDTH, STEP = 256, 8, 4
 DEPTH, FILTERS = 8, 24
-#: Chunks that are in memory at once.
-BLOCK = 512
+#: Chunks that are in memory at once, and those of one text in a step of the
+#: fit, drawn anew each time.
+BLOCK, FIT_CHUNKS = 512, 256
 
 
 @dataclass
@@ -116,6 +117,7 @@ def fit_network(texts: list[str], labels: np.ndarray, steps: int = 750, rate: fl
         net.out[:] = 0
         return net
     docs = [byte_chunks(t) for t in texts]
+    drawn = lambda chunks: chunks if len(chunks) <= FIT_CHUNKS else chunks[rng.choice(len(chunks), FIT_CHUNKS, replace=False)]
     first, second = ([np.zeros_like(p) for p in net.parts()] for _ in range(2))
     step = 0
     while step < steps:
@@ -124,7 +126,7 @@ def fit_network(texts: list[str], labels: np.ndarray, steps: int = 750, rate: fl
             rows = order[at : at + 32]
             step += 1
             now = rate * (1 - 0.9 * min(1, step / steps))
-            slopes = _slopes(net, [docs[i] for i in rows], labels[rows])
+            slopes = _slopes(net, [drawn(docs[i]) for i in rows], labels[rows])
             for part, slope, m, v in zip(net.parts(), slopes, first, second):
                 m += 0.1 * (slope - m)
                 v += 0.001 * (slope * slope - v)

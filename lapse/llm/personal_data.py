@@ -10,7 +10,8 @@ ip         four dotted numbers of at most 255
 card       13 to 19 digits, singly spaced or hyphened, that pass Luhn
 phone      plus sign and 9 to 15 digits
 login      web address that holds a user name (``scheme://user@host``)
-account    IBAN, social security, passport or account number after its cue
+account    IBAN, social security, passport or account number after its cue,
+           in any letter case; dates are none
 =========  ==========================================================
 
 Matches of one kind never overlap, and the leftmost one counts; a candidate
@@ -37,8 +38,10 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/?#@\"'<>]+@[^\s/?#@\"'<>]+")
-_NUMBER = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#))?[ :=]{1,3}([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+_NUMBER = re.compile(r"(?i: ?(?:number|no\.?|nr\.?|#))?[ :=]{1,3}([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}")
+_DATE = re.compile(r"(?:[12][0-9]{3}[ -][0-9]{1,2}|[0-9]{1,2}[ -][0-9]{1,2}[ -][12][0-9]{3})(?:[ -][0-9]+)*")
+_CAPITALS = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 _ACCOUNT_CUES = ("iban", "ssn", "social security", "passport", "account", "konto")
 
 
@@ -46,8 +49,7 @@ _ACCOUNT_CUES = ("iban", "ssn", "social security", "passport", "account", "konto
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for cue in _ACCOUNT_CUES:
-        for form in (cue, cue.upper(), cue.capitalize()):
-            automaton.add_word(form, cue)
+        automaton.add_word(cue, cue)
     for sign in ("@", "+", "://", *"0123456789"):
         automaton.add_word(sign, "0" if sign.isdigit() else sign)
     automaton.make_automaton()
@@ -70,7 +72,13 @@ def _is_account(cue: str, value: str) -> bool:
     if cue == "iban":
         moved = plain[4:] + plain[:4]
         return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
-    return 6 <= len(_digits(plain)) and len(plain) <= 18
+    return 6 <= len(_digits(plain)) and len(plain) <= 18 and not _DATE.fullmatch(value)
+
+
+def _lowered(text: str) -> str:
+    """The text in lower case, each character in its old place."""
+    low = text.lower()  # a few letters become two characters
+    return low if len(low) == len(text) else text.translate(_CAPITALS)
 
 
 def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -83,7 +91,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
         if valid:
             found[kind].append((kind, start, end))
 
-    for at, cue in _anchors().iter(text or ""):
+    for at, cue in _anchors().iter(_lowered(text or "")):
         if cue == "0":
             if at >= free["ip"]:
                 if m := _IP.match(text, at):

@@ -8,8 +8,8 @@ changes which documents are kept.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,37 +95,57 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-#: Reasons to reject a document, over the columns of ``text_statistics``.
+@dataclass
+class Rule:
+    """A reason to reject a document, over the columns of ``text_statistics``.
+
+    ``per_char`` is what testing a character of the text costs, in units of one
+    comparison of two counts: about 1 for splitting a text, 5 for a simple
+    pattern and 10 for one that collects its matches.
+    """
+
+    rejects: Callable[[], Column]
+    per_char: int = 0
+
+
 RULES = {
-    "many symbols": lambda: 10 * F.col("n_symbols") > F.col("word_chars"),
-    "words too short or long": lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
-    "repeated lines": lambda: (F.col("n_dup_lines") >= 3)
-    & (F.col("n_dup_lines") * 3 > F.size(F.split("body", "\n"))),
-    "mostly capitals": lambda: 2 * F.length(F.regexp_replace("body", r"[^\p{Lu}]+", "")) > F.col("word_chars"),
-    "few words with letters": lambda: 5 * F.size(F.regexp_extract_all("body", F.lit(r"[^ \t-\r]*\p{L}[^ \t-\r]*"), F.lit(0)))
-    < 4 * F.col("n_words"),
+    "many symbols": Rule(lambda: 10 * F.col("n_symbols") > F.col("word_chars")),
+    "words too short or long": Rule(lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words"))),
+    "repeated lines": Rule(
+        lambda: (F.col("n_dup_lines") >= 3) & (F.col("n_dup_lines") * 3 > F.size(F.split("body", "\n"))), 1
+    ),
+    "mostly capitals": Rule(
+        lambda: 2 * F.length(F.regexp_replace("body", r"[^\p{Lu}]+", "")) > F.col("word_chars"), 5
+    ),
+    "few words with letters": Rule(
+        lambda: 5 * F.size(F.regexp_extract_all("body", F.lit(r"[^ \t-\r]*\p{L}[^ \t-\r]*"), F.lit(0)))
+        < 4 * F.col("n_words"),
+        10,
+    ),
 }
 
 
-def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Rule names by rejections per second on ``sample``, the best first."""
-    sample.agg(F.count("*")).collect()  # the first read is not part of any rule's cost
-    gains = {}
-    for name, rejects in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
-        gains[name] = rejected / (time.perf_counter() - began)
-    return sorted(rules, key=lambda name: -gains[name])
+def order_rules(sample: DataFrame, rules: dict[str, Rule]) -> list[str]:
+    """Rule names by rejections for their cost on ``sample``, the best first.
+
+    Costs are counted, not timed, so equal samples give equal orders.  Rules
+    that reject nothing come last, the cheapest of them first.
+    """
+    rejected = [F.count_if(rule.rejects()) for rule in rules.values()]
+    chars, rows, *found = sample.agg(F.sum(F.length("body")), F.count("*"), *rejected).first()
+    costs = {name: rows + rule.per_char * (chars or 0) for name, rule in rules.items()}
+    gains = {name: n / max(1, costs[name]) for name, n in zip(rules, found)}
+    return sorted(rules, key=lambda name: (-gains[name], costs[name], name))
 
 
-def first_failed(rules: dict[str, Column], order: list[str]) -> Column:
+def first_failed(rules: dict[str, Rule], order: list[str]) -> Column:
     """Name of the first rule that rejects a row, null if none does.
 
     Rules after it are not evaluated for that row.
     """
     verdict = F.lit(None).cast("string")
     for name in reversed(order):
-        verdict = F.when(rules[name], F.lit(name)).otherwise(verdict)
+        verdict = F.when(rules[name].rejects(), F.lit(name)).otherwise(verdict)
     return verdict
 
 
@@ -140,16 +160,13 @@ def judge_quality(docs: DataFrame, sample_rows: int = 2_000) -> DataFrame:
 
     Up to ``sample_rows`` rows serve to order the rules, and for nothing else.
     """
-    rules = {name: rule() for name, rule in RULES.items()}
-    sample = text_statistics(hashed_sample(docs.select("doc_id", "text"), sample_rows)).persist()
-    order = order_rules(sample, rules)
-    sample.unpersist()
+    order = order_rules(text_statistics(hashed_sample(docs.select("doc_id", "text"), sample_rows)), RULES)
     few = F.col("n_words") < 20
     repeats = 100 * F.col("n_repeat_words") > 30 * F.col("n_words")
     return (
         text_statistics(docs)
         .withColumn("base_failed", few | repeats)
-        .withColumn("failed_rule", F.when(~F.col("base_failed"), first_failed(rules, order)))
+        .withColumn("failed_rule", F.when(~F.col("base_failed"), first_failed(RULES, order)))
         .withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())
         .drop("body")
     )

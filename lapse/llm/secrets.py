@@ -3,8 +3,10 @@
 Tokens are runs of letters and digits, or single signs.  Each gets one of the
 tags outside, begin or inside, from its shape, its neighbours' words and what
 kind of file it stands in, and the best tag sequence is decoded by Viterbi.
-The field learns from what three plain rules match in a bounded sample, seen
-through those features alone, so it also tags secrets that the rules miss.
+The field learns from a bounded sample of texts, in which three plain rules
+match some secrets.  Made-up secrets of many shapes are planted there too, some after random
+names and some alone, beside look-alikes such as dates, versions and file names.  So it learns
+what secrets look like rather than the rules' keywords, and tags those that the rules miss.
 
 Tokens matched by a rule are tagged by that rule:
 
@@ -18,7 +20,9 @@ hex       24 or more lower-case hex digits
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.llm.samples import hashed_sample
+from lapse.llm.samples import hashed_sample, sampled_texts
 from lapse.llm.tables import stored
 
 RULES = {
@@ -172,12 +176,71 @@ def viterbi(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return tags
 
 
-def _rule_tags(text: str, raw: bytes, tokens: Tokens) -> np.ndarray:
-    """Tags of the values that the rules match."""
+#: Characters that planted secrets are drawn from.
+ALPHABETS = (
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "!$%&*-_",
+    "0123456789abcdef",
+)
+
+
+def _made_up_secret(rng: random.Random) -> str:
+    """12 to 48 random characters with a letter and a digit, some after a short prefix."""
+    value = "".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(10, 40)))
+    prefix = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 4))) + rng.choice("_-") if rng.random() < 0.3 else ""
+    ends = rng.choice(string.ascii_letters), rng.choice(string.digits)
+    return prefix + ends[0] + value + ends[1]
+
+
+def _look_alike(rng: random.Random) -> str:
+    """Something with letters and digits that is no secret."""
+    word = lambda least, most: "".join(rng.choices(string.ascii_lowercase, k=rng.randint(least, most)))
+    number = lambda digits: "".join(rng.choices(string.digits, k=digits))
+    return rng.choice(
+        (
+            lambda: f"20{number(2)}-0{rng.randint(1, 9)}-1{number(1)}T1{number(1)}:{number(2)}:00",
+            lambda: f"v{number(1)}.{number(2)}.{number(1)}-{word(3, 5)}{number(1)}",
+            lambda: f"{word(4, 9)}_{word(3, 9)}_{number(4)}.{word(3, 3)}",
+            lambda: f"{word(3, 8)}.{word(3, 8)}{number(2)}@{word(4, 9)}.{word(2, 3)}",
+            lambda: f"https://{word(4, 9)}.{word(2, 3)}/{word(3, 9)}/{number(3)}/{word(3, 9)}-{word(3, 9)}",
+            lambda: f"{word(2, 3).upper()}-{number(4)}-{number(5)}",
+            lambda: f"{word(12, 20)}{number(1)}",
+            lambda: f"{word(3, 8)}{word(4, 9).capitalize()}{number(1)}",
+            lambda: "-".join(word(3, 9) for _ in range(4)),
+            lambda: number(rng.randint(5, 18)),
+        )
+    )()
+
+
+def plant(text: str, rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` with made-up secrets and look-alikes between its words, about
+    one for every 500 characters, and where the secrets stand."""
+    gaps = [m.end() for m in re.finditer(r"\s", text)] or [len(text)]
+    parts, places, size, last = [], [], 0, 0
+    for gap in sorted(rng.choices(gaps, k=1 + len(text) // 500)):
+        name = "".join(rng.choices(string.ascii_letters + "_", k=rng.randint(3, 12)))
+        quote = rng.choice(("", "", '"', "'"))
+        before = rng.choice(("", "", *(name + sign for sign in ("=", ": ", " = ", ":", " ")))) + quote
+        secret = rng.random() < 0.5
+        value = _made_up_secret(rng) if secret else _look_alike(rng)
+        parts += [text[last:gap], before, value, quote + " "]
+        start = size + gap - last + len(before)
+        if secret:
+            places.append((start, start + len(value)))
+        size, last = start + len(value) + len(quote) + 1, gap
+    return "".join(parts) + text[last:], places
+
+
+def _tags(text: str, tokens: Tokens, places: list[tuple[int, int]]) -> np.ndarray:
+    """Tags of the tokens in the given places."""
     tags = np.zeros(len(tokens.starts), np.int64)
-    for _, _, end, value in rule_spans(text):
-        a, b = len(text[:value].encode()), len(text[:end].encode())
-        inside = slice(np.searchsorted(tokens.starts, a), np.searchsorted(tokens.starts, b))
+    for start, end in places:
+        a = len(text[:start].encode())
+        inside = slice(*np.searchsorted(tokens.starts, [a, a + len(text[start:end].encode())]))
         tags[inside] = INSIDE
         if inside.start < inside.stop:
             tags[inside.start] = BEGIN
@@ -185,16 +248,18 @@ def _rule_tags(text: str, raw: bytes, tokens: Tokens) -> np.ndarray:
 
 
 def fit_field(texts: list[str], passes: int = 40, length: int = 64, penalty: float = 1.0) -> SecretField:
-    """Maximise the penalised likelihood of the rules' tags, by Adam.
+    """Maximise the penalised likelihood of the rules' and the planted tags, by Adam.
 
     Texts are cut into chains of ``length`` tokens; forward-backward runs over
     all chains at once.
     """
     columns, tags = [np.zeros((len(TABLES), 0), np.int32)], [np.zeros(0, np.int64)]
+    planting = random.Random(9)
     for text in texts:
-        tokens = tokenize(raw := text.encode())
+        text, places = plant(text, planting)
+        tokens = tokenize(text.encode())
         columns.append(tokens.features)
-        tags.append(_rule_tags(text, raw, tokens))
+        tags.append(_tags(text, tokens, places + [(value, end) for _, _, end, value in rule_spans(text)]))
     features, gold = np.concatenate(columns, 1), np.concatenate(tags)
     count = features.shape[1] // length
     field = SecretField(np.zeros((sum(TABLES), 3)), np.zeros((3, 3)))
@@ -277,16 +342,14 @@ def secret_spans(text: str | None, field: SecretField) -> list[tuple[str, int, i
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
-def fit_secrets(docs: DataFrame, max_rows: int = 500) -> SecretField:
-    """Fit on at most ``max_rows`` texts with an assignment, as many without,
-    none of over 20,000 characters; the first by a hash of their id."""
+def fit_secrets(docs: DataFrame, max_rows: int = 500, max_chars: int = 3_000_000) -> SecretField:
+    """Fit on at most ``max_rows`` texts with an assignment and as many without,
+    the first by a hash of their id, of up to ``max_chars`` characters together."""
     cue = F.coalesce(F.col("text").rlike(LIKELY), F.lit(False))
-    short = docs.where(F.length("text") <= 20_000)
-    marked = stored(short.select("doc_id", cue.alias("cue")), "likely-secrets")
+    marked = stored(docs.select("doc_id", cue.alias("cue")), "likely-secrets")
     chosen = [hashed_sample(marked.where(F.col("cue") == has), max_rows) for has in (True, False)]
-    ids = F.broadcast(chosen[0].union(chosen[1]).select("doc_id").distinct())  # 2 * max_rows at most
-    rows = short.select("doc_id", "text").join(ids, "doc_id").limit(4 * max_rows).toPandas()
-    return fit_field(rows.sort_values(["doc_id", "text"])["text"].tolist())
+    ids = chosen[0].union(chosen[1]).select("doc_id").distinct()  # 2 * max_rows at most
+    return fit_field(sampled_texts(docs, ids, 2 * max_rows, max_chars)["text"].tolist())
 
 
 def find_secrets(docs: DataFrame, field: SecretField) -> DataFrame:

@@ -76,4 +76,14 @@ def test_odd_rows(spark):
             assert scored.limit(0).count() == 0
     assert bytenet.keep_quality(docs, net).columns == docs.columns
     sample = labelled_sample(docs, labels, "quality", hold_out(4, 7), 10)
-    assert sample.values.tolist() == [["", 1]]  # the long text is not learnt from
+    assert sorted(map(tuple, sample.values)) == [("", 1), ("x" * 300_000, 0)]
+
+
+def test_samples_are_bounded_and_stay_the_same(spark):
+    rows = [(i % 40, f"{i} " * (i % 7)) for i in range(200)]  # repeated ids with different texts
+    labels = spark.createDataFrame([(i % 50, i % 2) for i in range(100)], "doc_id long, quality int")
+    take = lambda parts, chars: labelled_sample(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(parts), labels, "quality", hold_out(4, 7), 30, chars
+    ).values.tolist()
+    assert len(take(1, 10**6)) == 30 and take(1, 10**6) == take(7, 10**6)
+    assert 100 <= sum(len(text) for text, _ in take(3, 100)) < 130

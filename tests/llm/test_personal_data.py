@@ -51,6 +51,14 @@ def test_logins_and_accounts():
     ]
 
 
+def test_cues_in_any_letter_case():
+    text = "İ Social Security Number: 123-45-6789; ACCOUNT number 1234567890, Account Number: 1234567890; iban: DE89370400440532013000."
+    got = [text[a:b] for k, a, b in personal_spans(text) if k == "account"]
+    assert got == ["123-45-6789", "1234567890", "1234567890", "DE89370400440532013000"]
+    for date in ("2019-12-31", "31-12-2019", "2019 12 31"):
+        assert not personal_spans(f"my account {date}")
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a@b.cd"), (3, "a@b.cd"), (None, "a@b.cd"), (4, "1" * 300_000 + "a@b.cd ")]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, spans int, kind string")

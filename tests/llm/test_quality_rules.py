@@ -40,11 +40,11 @@ def test_statistics_match_brute_force(spark):
 def test_order_changes_no_verdict(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     table = text_statistics(docs).cache()
-    rules = {name: rule() for name, rule in RULES.items()}
-    order = order_rules(table, rules)
+    order = order_rules(table, RULES)
+    assert all(order_rules(table.repartition(n), RULES) == order for n in (1, 5))
     assert sorted(order) == sorted(RULES)
     verdicts = [
-        {r[0] for r in table.where(first_failed(rules, o).isNull()).select("doc_id").collect()}
+        {r[0] for r in table.where(first_failed(RULES, o).isNull()).select("doc_id").collect()}
         for o in (order, order[::-1])
     ]
     assert verdicts[0] == verdicts[1]

@@ -59,6 +59,26 @@ def test_viterbi_matches_all_sequences():
         assert secrets.viterbi(scores, steps).tolist() == [*best]
 
 
+def test_finds_kinds_it_never_saw_and_little_else(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    field = secrets.fit_secrets(docs)
+    rng = random.Random(7)
+    mixed = lambda n: "a1" + "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n - 2))
+    kinds = {
+        "pwd": lambda: f"the pwd: {mixed(14)} works",
+        "platform key": lambda: f"log in with ghp_{mixed(36)} today",
+        "bearer": lambda: f"Authorization: Bearer {mixed(40)} was sent",
+        "shop key": lambda: f"use sk_live_{mixed(24)} for the shop",
+        "private key": lambda: f"private key MII{mixed(30)} end",
+    }
+    found = {k: sum(bool(secrets.secret_spans(make(), field)) for _ in range(100)) for k, make in kinds.items()}
+    assert min(found.values()) >= 80 and sum(found.values()) >= 450, found
+    clean = ["See https://example.org/docs/2020/intro-page2 and report_final_2021.pdf.", "Version v2.10.3 of 2024-05-17T10:22:00, order AB-2024-00017."]
+    texts = [r.text or "" for r in docs.collect()] + clean
+    alarms = [t[a:b] for t in texts for kind, a, b in secrets.secret_spans(t, field) if kind == "tagged"]
+    assert len(alarms) <= len(texts) / 200, alarms
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "secret: abcdef1"), (3, "secret: abcdef1"), (None, "x"), (4, "a1 " * 200_000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, spans int")
