@@ -31,6 +31,8 @@ from lapse.llm.tables import stored
 BLANK = xxhash.xxh3_64_intdigest(b"") - (1 << 63)
 #: Stands between stretches of a document that are not neighbours.
 BREAK = BLANK + 1
+#: Tasks that a document's later copies are dealt over.
+SALTS = 64
 _LINES = "struct<lines:array<bigint>,words:array<int>,runs:array<struct<run:bigint,at:int,size:int>>>"
 
 
@@ -165,14 +167,16 @@ def shared_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
     table = stored(docs.select(doc.alias("doc"), hashes("text").alias("h")).select("doc", "h.*"), "lines")
     runs = table.select("doc", F.inline("runs"))
     first = runs.groupBy("run").agg(F.min(F.struct("doc", "at", "size")).alias("holder"), F.max("doc").alias("latest"))
-    pairs = (
+    # A document that many others copy from is dealt over several tasks.
+    matched = (
         runs.select("doc", "run")
         .join(first.where("holder.doc < latest"), "run")
         .where("holder.doc < doc")
-        .groupBy("doc", F.col("holder.doc").alias("earlier"))
-        .agg(F.collect_set(F.struct("holder.at", "holder.size")).alias("spans"))
-        .withColumn("spans", joined("spans"))
+        .select("doc", F.col("holder.doc").alias("earlier"), "holder.at", "holder.size")
+        .withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)))
     )
+    spans = matched.groupBy("earlier", "salt").agg(F.collect_set(F.struct("at", "size")).alias("spans"))
+    pairs = matched.select("doc", "earlier", "salt").distinct()
 
     @F.pandas_udf("array<int>")
     def align(later: pd.Series, words: pd.Series, earlier: pd.Series) -> pd.Series:
@@ -192,9 +196,10 @@ def shared_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
     lines = table.dropDuplicates(["doc"]).select("doc", "lines", "words")
     holders = lines.select(F.col("doc").alias("earlier"), F.col("lines").alias("theirs"))
     stretch = lambda s: F.concat(F.slice("theirs", s["at"] + 1, s["size"]), F.array(F.lit(BREAK)))
+    theirs = spans.withColumn("spans", joined("spans")).join(holders, "earlier")
+    theirs = theirs.select("earlier", "salt", F.flatten(F.transform("spans", stretch)).alias("theirs"))
     return (
-        pairs.join(holders, "earlier")
-        .select("doc", F.flatten(F.transform("spans", stretch)).alias("theirs"))
+        pairs.join(theirs, ["earlier", "salt"])
         .join(lines, "doc")
         .select("doc", F.size("lines").alias("size"), align("lines", "words", "theirs").alias("cut"))
         .where(F.size("cut") > 0)

@@ -26,13 +26,13 @@ def hashed_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     return early.orderBy(place, key, F.xxhash64(*rows.columns)).limit(size)
 
 
-def sampled_texts(docs: DataFrame, chosen: DataFrame, max_rows: int, max_chars: int, value: Column | None = None) -> pd.DataFrame:
+def sampled_texts(docs: DataFrame, chosen: DataFrame, max_rows: int, max_chars: int) -> pd.DataFrame:
     """Texts of the ``chosen`` ids with the other columns of ``chosen``, in a fixed random order.
 
     ``chosen`` has a few times ``max_rows`` rows at most.  Texts of any length
     are taken, in the order of a hash of their id, until they have
     ``max_chars`` characters together, which bounds what the caller holds.
-    Equal rows are taken once.  ``value`` is returned in place of ``text``.
+    Equal rows are taken once.
     """
     names = ["doc_id", *[c for c in chosen.columns if c != "doc_id"]]
     found = stored(
@@ -43,8 +43,7 @@ def sampled_texts(docs: DataFrame, chosen: DataFrame, max_rows: int, max_chars:
     so_far = F.sum("size").over(Window.orderBy(*order)) - F.col("size")  # max_rows rows
     taken = sizes.withColumn("before", so_far).where(F.col("before") < max_chars).select(*names, "digest")
     texts = found.join(F.broadcast(taken), [*names, "digest"]).dropDuplicates([*names, "digest"])
-    texts = texts.select("digest", *names, (F.col("text") if value is None else value).alias("text")).toPandas()
-    texts = texts.sort_values(["doc_id", "digest", *names[1:]], ignore_index=True)
+    texts = texts.toPandas().sort_values(["doc_id", "digest", *names[1:]], ignore_index=True)
     return texts.sample(frac=1, random_state=7, ignore_index=True)
 
 
@@ -55,7 +54,6 @@ def labelled_sample(
     held_out: Column,
     max_rows: int,
     max_chars: int = 40_000_000,
-    value: Column | None = None,
 ) -> pd.DataFrame:
     """At most ``max_rows`` labelled texts as ``(text, label)``, see ``sampled_texts``.
 
@@ -63,4 +61,4 @@ def labelled_sample(
     """
     known = labels.where(~held_out & F.col(label).isin(0, 1))
     known = known.select("doc_id", F.col(label).cast("int").alias("label")).distinct()
-    return sampled_texts(docs, hashed_sample(known, max_rows), max_rows, max_chars, value)[["text", "label"]]
+    return sampled_texts(docs, hashed_sample(known, max_rows), max_rows, max_chars)[["text", "label"]]

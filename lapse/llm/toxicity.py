@@ -104,16 +104,11 @@ def fit_ftrl(
 def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, max_rows: int = 8_000) -> ToxicityModel:
     """Fit on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``toxic``).
 
-    The texts stay where they are; only their coordinates are gathered.
+    Texts travel, since their coordinates are several times as large.
     """
-
-    @F.pandas_udf("array<int>")
-    def features(texts: pd.Series) -> pd.Series:
-        hashes = _WordHashes()
-        return pd.Series([hashed_features(t, hashes) for t in texts], dtype=object)
-
-    sample = labelled_sample(docs, labels, "toxic", held_out, max_rows, value=features("text"))
-    return fit_ftrl(sample.text.tolist(), sample.label.to_numpy(int))
+    sample = labelled_sample(docs, labels, "toxic", held_out, max_rows, max_chars=20_000_000)
+    hashes = _WordHashes()
+    return fit_ftrl([hashed_features(t, hashes) for t in sample.text], sample.label.to_numpy(int))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
