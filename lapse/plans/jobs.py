@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import DORMANCY_DAYS, as_date
@@ -36,6 +36,7 @@ from lapse.operators.histogram import (
     stack_profiles,
 )
 from lapse.operators.scoring import SCORE_COLUMNS, at_risk, score_records
+from lapse.operators.versions import latest_versions
 from lapse.sources.storage import replace_table, write_and_reload
 
 PROFILE_COLUMNS = ["user_id", "buckets", "last_day"]
@@ -117,6 +118,24 @@ def update_profiles(
     )
 
 
+def catch_up_profiles(activity: DataFrame, users: DataFrame, history: DataFrame, user_type: str = CARGO_OWNER) -> DataFrame:
+    """Bring a history up to the last day of ``activity``, each user from their own last day.
+
+    Only days after a user's stored ``last_day`` are new.  The gap between the
+    two is counted as well, so no gap is lost or counted twice, however the
+    runs are spaced.  A user with several stored records keeps the latest.
+    Users without new days stay as stored, those without a record are built from all days.
+    """
+    stored = latest_versions(history, "user_id", ["buckets", "last_day"])
+    days = _cohort_days(activity, users, user_type)
+    known = days.join(stored.select("user_id", F.col("last_day").alias("_since")), "user_id", "left")
+    new = known.where(F.col("_since").isNull() | (F.col("day") > F.col("_since")))
+    before = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    gap = F.datediff("day", F.coalesce(before, "_since")) - 1
+    recent = gap_shares(gap_histogram(new.select("user_id", "day", gap.alias("gap"))))
+    return update_profiles(collect_profiles(recent).select(*PROFILE_COLUMNS), stored)
+
+
 def score_profiles(
     profiles: DataFrame,
     as_of: _dt.date | str,

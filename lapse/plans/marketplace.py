@@ -34,6 +34,7 @@ from lapse.operators.activity import (
     backfill_window,
     cohort_activity,
     event_activity,
+    in_cohort,
     last_active,
     posting_activity,
     select_users,
@@ -54,10 +55,12 @@ from lapse.operators.scoring import (
     score_series,
     tail_share,
 )
-from lapse.plans import outreach
+from lapse.operators.versions import latest_versions, with_version_then
+from lapse.plans import network, outreach, reach, retention
 from lapse.plans.jobs import (
     build_profiles,
     build_profiles_on,
+    catch_up_profiles,
     consecutive_windows,
     run_backfill,
     run_daily,
@@ -70,6 +73,7 @@ from lapse.plans.reports import (
     profile_drift,
     repeated_history_records,
     return_rates,
+    risk_band,
     share_mismatches,
     tier_counts,
 )
@@ -96,6 +100,10 @@ ROLLING_WINDOWS = 6
 # The first of each month whose following 90 days are known.
 BACKTEST_DATES = [_dt.date(2016 + m // 12, m % 12 + 1, 1) for m in range(3, 15)]
 BACKTEST_DAYS = 90
+REPORT_DATES = [_dt.date(2016 + m // 12, m % 12 + 1, 1) for m in range(5, 17)]
+# The latest run date whose following 90 days are known, and earlier ones to learn from.
+FORECAST_AS_OF = _dt.date(2017, 3, 1)
+FORECAST_PAST = [FORECAST_AS_OF - _dt.timedelta(days=90 + 15 * k) for k in range(20)]
 
 
 # -- table access -----------------------------------------------------------
@@ -497,6 +505,76 @@ def risk_calendar(spark: SparkSession, root: str) -> DataFrame:
     return risk_dates(_known_profiles(spark, root))
 
 
+# -- retention --------------------------------------------------------------
+
+
+def _owner_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active days of cargo owners up to the run date."""
+    rows = active_days(activity(spark, root, end=AS_OF))
+    return in_cohort(rows, select_users(users(spark, root)))
+
+
+def _home_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The city each user has now."""
+    return latest_versions(read_table(spark, root, "shippers"), "user_id", ["city"])
+
+
+def return_curves(spark: SparkSession, root: str) -> DataFrame:
+    """For each city, the chance that a cargo owner's silence outlasts any number of days."""
+    silent = retention.silences(_owner_days(spark, root), AS_OF)
+    return retention.return_curves(silent, _home_cities(spark, root), "city")
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new cargo owners posted in each later month."""
+    return retention.cohort_retention(_owner_days(spark, root), AS_OF)
+
+
+def churn_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cargo owners by month, home city and risk band, with every subtotal."""
+    profiles = build_profiles_on(activity(spark, root, end=REPORT_DATES[-1]), REPORT_DATES, users(spark, root))
+    banded = score_records(profiles, F.col("as_of"), keep=("as_of",)).select("as_of", "user_id", risk_band().alias("band"))
+    report = retention.churn_report(banded, _home_cities(spark, root), "city")
+    return report.withColumnRenamed("all_groups", "all_cities")
+
+
+def return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each cargo owner was to post again within 90 days, and whether they did."""
+    rows = activity(spark, root, end=FORECAST_AS_OF + _dt.timedelta(days=BACKTEST_DAYS))
+    profiles = build_profiles_on(rows, [FORECAST_AS_OF, *FORECAST_PAST], users(spark, root))
+    scores = score_records(profiles, F.col("as_of"), keep=("as_of", "next_day"))
+    return retention.return_forecast(scores, FORECAST_AS_OF, BACKTEST_DAYS)
+
+
+def active_shippers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated active shippers of the day, week, month and year up to each
+    day, from stored daily summaries."""
+    summaries = reach.daily_summaries(activity(spark, root))
+    return reach.active_users(write_and_reload(spark, summaries, scratch_dir(spark, "daily-shippers")))
+
+
+def postings_with_user_then(spark: SparkSession, root: str) -> DataFrame:
+    """Postings with the type, verification state and city that their shipper had then."""
+    latest = latest_versions(posts(spark, root), "post_id", ["shipper_id", "post_time", "status"])
+    known = {"user_type": "user_type", "cert_status": "cert_status", "city": "city", "updated_at": "user_version"}
+    return with_version_then(latest, "shipper_id", "post_time", read_table(spark, root, "shippers"), "user_id", known)
+
+
+def central_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Cities by how central they are in the network of cargo routes."""
+    latest = latest_versions(posts(spark, root), "post_id", ["origin_city", "dest_city"])
+    trips = latest.select(F.col("origin_city").alias("origin"), F.col("dest_city").alias("dest"))
+    return network.central_places(spark, trips).withColumnRenamed("place", "city")
+
+
+def caught_up_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history brought up to the run date from each user's own last day,
+    written as the table that the next run reads."""
+    rows = catch_up_profiles(activity(spark, root, end=AS_OF), users(spark, root), history(spark, root))
+    out = scratch_dir(spark, "caught-up-history")
+    return write_and_reload(spark, rows, out, inputs=[table_path(root, "gap_history")])
+
+
 # -- text forms -------------------------------------------------------------
 
 

@@ -990,3 +990,91 @@ SELECT user_id, last_day, min(d) FILTER (p >= 700) AS tier2_from,
        min(d) FILTER (p >= 800) AS tier1_from, min(d) FILTER (p > 900) AS tier0_from
 FROM risk GROUP BY 1, 2"""
 )
+
+_OWNER_DAYS = (
+    "WITH"
+    + _ACTIVITY
+    + f""",
+own AS (
+  SELECT DISTINCT shipper_id AS user_id, day FROM act
+  WHERE day <= {AS_OF} AND shipper_id IN (SELECT user_id FROM shippers WHERE user_type = '2')
+),
+home AS (
+  SELECT user_id, city FROM shippers QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1
+)"""
+)
+
+# Every length is compared with every silence of its city.
+RETURN_CURVES = (
+    _OWNER_DAYS
+    + f""",
+silence AS (
+  SELECT user_id, after IS NOT NULL AS finished, date_diff('day', day, COALESCE(after, {AS_OF})) - 1 AS n
+  FROM (SELECT *, lead(day) OVER (PARTITION BY user_id ORDER BY day) AS after FROM own)
+),
+placed AS (SELECT city, finished, n FROM silence JOIN home USING (user_id) WHERE n >= 0),
+steps AS (
+  SELECT a.city, a.n, (SELECT count(*) FROM placed b WHERE b.city IS NOT DISTINCT FROM a.city AND b.n >= a.n) AS silences,
+         count(*) AS returned
+  FROM placed a WHERE finished GROUP BY a.city, a.n
+)
+SELECT city, CAST(n AS INTEGER) AS silent_days, silences, returned,
+       (SELECT product(1 - b.returned / b.silences) FROM steps b
+        WHERE b.city IS NOT DISTINCT FROM a.city AND b.n <= a.n) AS still_silent
+FROM steps a"""
+)
+
+COHORT_RETENTION = (
+    _OWNER_DAYS
+    + f""",
+firsts AS (SELECT user_id, date_trunc('month', min(day)) AS cohort_month FROM own GROUP BY 1),
+months AS (
+  SELECT cohort_month, count(*) AS owners,
+         unnest(range(0, date_diff('month', cohort_month, {AS_OF}) + 1)) AS months_after
+  FROM firsts GROUP BY 1
+),
+seen AS (
+  SELECT cohort_month, date_diff('month', cohort_month, day) AS months_after, count(DISTINCT user_id) AS active
+  FROM own JOIN firsts USING (user_id) GROUP BY 1, 2
+)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, CAST(months_after AS INTEGER) AS months_after, owners,
+       COALESCE(active, 0) AS active, COALESCE(active, 0) / owners AS retention
+FROM months LEFT JOIN seen USING (cohort_month, months_after)"""
+)
+
+CHURN_REPORT = (
+    _owners_on(_series("2016-06-01", "2017-05-01", "MONTH"))
+    + """,
+home AS (
+  SELECT user_id, city FROM shippers QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1
+),
+banded AS (
+  SELECT as_of, user_id, city,
+         CASE WHEN pm IS NULL THEN 'unscored' ELSE COALESCE(CAST(tier AS VARCHAR), 'none') END AS band
+  FROM sc JOIN home USING (user_id)
+)
+SELECT as_of, city, grouping(city) = 1 AS all_cities, band, count(DISTINCT user_id) AS users
+FROM banded GROUP BY CUBE (as_of, city, band)"""
+)
+
+POSTINGS_WITH_USER_THEN = """
+WITH post AS (
+  SELECT post_id, shipper_id, post_time, status FROM cargo_posts
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY updated_at DESC) = 1
+)
+SELECT post_id, shipper_id, post_time, status, user_type, cert_status, city, updated_at AS user_version
+FROM post LEFT JOIN shippers ON user_id = shipper_id AND updated_at <= post_time
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY updated_at DESC NULLS LAST) = 1"""
+
+# Exact numbers, which the estimates are compared with.
+ACTIVE_SHIPPERS = (
+    "WITH"
+    + _ACTIVITY
+    + """,
+days AS (SELECT DISTINCT day FROM act)
+SELECT d.day, count(DISTINCT shipper_id) FILTER (a.day = d.day) AS active_1,
+       count(DISTINCT shipper_id) FILTER (a.day > d.day - 7) AS active_7,
+       count(DISTINCT shipper_id) FILTER (a.day > d.day - 30) AS active_30,
+       count(DISTINCT shipper_id) AS active_365
+FROM days d JOIN act a ON a.day <= d.day AND a.day > d.day - 365 GROUP BY 1"""
+)

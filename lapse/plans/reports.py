@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import BUCKETS, parse_day
@@ -19,6 +19,13 @@ def tier_counts(scores: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return scores.groupBy(*by, "tier").agg(F.count(F.lit(1)).alias("records"))
 
 
+def risk_band() -> Column:
+    """The tier of a scored row as text, ``none`` without one, or ``unscored``."""
+    return F.when(F.col("probability").isNull(), "unscored").otherwise(
+        F.coalesce(F.col("tier").cast("string"), F.lit("none"))
+    )
+
+
 def return_rates(scores: DataFrame, days: int = 90) -> DataFrame:
     """How many users of each risk band were active again within ``days``.
 
@@ -26,12 +33,9 @@ def return_rates(scores: DataFrame, days: int = 90) -> DataFrame:
     the first active day after it.  ``band`` is the tier, ``none`` for users
     scored without one, or ``unscored`` for those with a single active day.
     """
-    band = F.when(F.col("probability").isNull(), "unscored").otherwise(
-        F.coalesce(F.col("tier").cast("string"), F.lit("none"))
-    )
     back = F.col("next_day") <= F.date_add("as_of", days)
     return (
-        scores.groupBy("as_of", band.alias("band"))
+        scores.groupBy("as_of", risk_band().alias("band"))
         .agg(F.count("*").alias("users"), F.count_if(back).alias("returned"))
         .withColumn("return_rate", F.col("returned") / F.col("users"))
     )

@@ -63,6 +63,10 @@ CASES = {
     "churn_alerts": (m.churn_alerts, oracle.CHURN_ALERTS),
     "winback_list": (m.winback_list, oracle.WINBACK_LIST),
     "risk_calendar": (m.risk_calendar, oracle.RISK_CALENDAR),
+    "return_curves": (m.return_curves, oracle.RETURN_CURVES),
+    "cohort_retention": (m.cohort_retention, oracle.COHORT_RETENTION),
+    "churn_report": (m.churn_report, oracle.CHURN_REPORT),
+    "postings_with_user_then": (m.postings_with_user_then, oracle.POSTINGS_WITH_USER_THEN),
 }
 
 
