@@ -1,6 +1,6 @@
 import numpy as np
 
-from lapse.llm.neighbours import nearest_neighbours
+from lapse.llm.neighbours import fit_router, nearest_neighbours
 
 
 def brute_force(vectors, every, nearest):
@@ -39,3 +39,22 @@ def test_ties_copies_and_odd_vectors(spark):
     few = table.where("vec_id in (0, 1, 20)")
     assert found(nearest_neighbours(few)) == {0: [1, 20], 20: [0, 1]}
     assert nearest_neighbours(table.limit(0)).count() == 0
+
+
+def test_selective_routing_keeps_the_recall():
+    """Vectors in groups, as real ones are: few partitions are searched, and
+    they hold the neighbours."""
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(120, 32))
+    vectors = centres[rng.integers(0, 120, 12_000)] + 0.35 * rng.normal(size=(12_000, 32))
+    parts, queries = 40, np.arange(0, 12_000, 50)
+    router = fit_router(vectors[:6_000], parts, 20, 0.97)
+    assert router.probes < parts / 3
+    own = router.ranked(vectors, 1)[:, 0]
+    searched = router.ranked(vectors[queries], router.probes)
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    nearest = np.argpartition(-scores, 20, axis=1)[:, :20]
+    found = (own[nearest][:, :, None] == searched[:, None, :]).any(2)
+    share = (own[None, :] == searched[:, :, None]).any(1).mean()
+    assert found.mean() >= 0.9 and share < 0.4
