@@ -5,12 +5,12 @@ or more pairs of a user's and an assistant's message.  A generalised LR parser
 reads a conversation's messages and may keep, rerole or delete each one and
 insert empty ones, at a cost for each edit.  All parses go on side by side in a
 graph-structured stack.  Every reduction of this grammar ends in the same
-state, so two stacks with equal tops accept the same continuations, and only the one
-with the lower cost, then the smaller audit, stays.
+state, so two stacks with equal tops accept the same continuations, and only
+the one with the lower cost, then the smaller audit, stays.
 
-Messages are streamed in order through one pass over sorted partitions.  No conversation is
-ever held whole: each stack carries a running hash of the text it stands for
-and a link to its last edit.
+Messages are streamed in order through one pass over sorted partitions.  No
+conversation's text is ever held whole: each stack carries a running hash of
+the text it stands for and a link to its last edit.
 """
 
 from __future__ import annotations
@@ -152,17 +152,18 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     """The cheapest repair of every conversation in ``turns``.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``.  Messages are taken by
-    turn, null turns first; those of one turn by role, then text.  Each message counts for
-    its first fault: ``blank`` (no word), ``duplicate`` (role and text seen
-    earlier) or ``truncated`` (no full stop, exclamation or question mark at
-    the end).  Blank and duplicate messages are always deleted.
+    turn, null turns first; those of one turn by role, then text.  Each message
+    counts for its first fault: ``blank`` (no word), ``duplicate`` (role and
+    text seen earlier) or ``truncated`` (no full stop, exclamation or question
+    mark at the end).  Blank and duplicate messages are always deleted.
 
     Returns ``conv_id``, ``gaps`` (turn numbers missing between the first and
     the last), the three faults, ``illegal`` (neighbours whose roles cannot
     follow each other), ``cost``, ``audit`` (the edits' initials: Delete, Insert,
     Keep, Rerole; the ASCII-least of the cheapest) and ``repaired_sha256``, the
     hash of the repaired ``role:text`` lines.  Roles count by their initial.
-    Null roles and texts count as empty, rows without a ``conv_id`` as one conversation.
+    Null roles and texts count as empty, rows without a ``conv_id`` as one
+    conversation.
 
     ``conversations`` may list further ``conv_id`` values; those without any
     message are reported as empty conversations.

@@ -1,9 +1,9 @@
 """Finds passages of benchmark items in documents, by a Wu-Manber search.
 
-The search runs over words.  Each item gives windows of WINDOW consecutive words,
-or one window if it is shorter.  For windows of one length, a table says how
-far the search may move on after seeing a certain block of words: a block that
-stands in no window lets it skip almost a whole window.  Where it may not move,
+The search runs over words.  Each item gives windows of WINDOW consecutive
+words, or one window if it is shorter.  For windows of one length, a table says
+how far the search may move on after seeing a certain block of words: a block
+that stands in no window lets it skip almost a whole window.  Where it may not move,
 the windows that end in that block are looked up and compared word by word.
 
 Items are read in blocks of a bounded number of words, each of which is
@@ -133,8 +133,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, words_at_once
     """Which words of every row stand in a benchmark passage, and whose it is.
 
     Returns ``doc_id``, ``n_words``, ``hits`` (stretches of word numbers from 0,
-    ends excluded, that do not touch) and ``items``, the sorted ids, as text, of the items
-    with a window in the row.  Only ``doc_id`` and ``text`` are read, and
+    ends excluded, that do not touch) and ``items``, the sorted ids, as text, of
+    the items with a window in the row.  Only ``doc_id`` and ``text`` are read, and
     ``item_id`` and ``text`` of the benchmark.  Null and empty texts have no
     words; items without words are never found; repeated rows give repeated
     results, and items that share an id count as one.

@@ -6,12 +6,12 @@ Short boilerplate lines are therefore no reason to compare documents, however
 many share them.  Each later document is aligned with the earliest holder of
 each hash by a patience diff, and aligned blocks of ``min_words`` words or
 more are deleted from the later one.  Runs that both hold but one alignment
-cannot match, since they stand in another order or repeat, are deleted too, so no
-run of ``min_words`` words that an earlier document has is left.
+cannot match, since they stand in another order or repeat, are deleted too, so
+no run of ``min_words`` words that an earlier document has is left.
 
 A group of n documents with a common passage gives n - 1 alignments, all with
-its first holder, and only the lines around what a pair shares are compared, so nothing grows with the
-square of a group.  "Earlier" is the smaller ``doc_id``.
+its first holder, and only that holder's shared lines are compared, so nothing
+grows with the square of a group.  "Earlier" is the smaller ``doc_id``.
 """
 
 from __future__ import annotations

@@ -4,9 +4,10 @@ Tokens are runs of letters and digits, or single signs.  Each gets one of the
 tags outside, begin or inside, from its shape, its neighbours' words and what
 kind of file it stands in, and the best tag sequence is decoded by Viterbi.
 The field learns from a bounded sample of texts, in which three plain rules
-match some secrets.  Made-up secrets of many shapes are planted there too, some after random
-names and some alone, beside look-alikes such as dates, versions and file names.  So it learns
-what secrets look like rather than the rules' keywords, and tags those that the rules miss.
+match some secrets.  Made-up secrets of many shapes are planted there too, some
+after random names and some alone, beside look-alikes such as dates, versions
+and file names.  So it learns what secrets look like rather than the rules'
+keywords, and tags those that the rules miss.
 
 Tokens matched by a rule are tagged by that rule:
 

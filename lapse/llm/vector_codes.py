@@ -223,11 +223,12 @@ def compress_vectors(vectors: DataFrame) -> DataFrame:
     """The code of every vector and how much it loses.
 
     Reads ``vec_id``, ``embedding`` and ``label``.  Returns ``vec_id``,
-    ``label``, ``code``, ``error``, ``label_error`` (the error summed over the rows with an equal
-    label, null being one of them, or null where a sum exceeds a long) and ``codebooks_sha256``.  Rows without a
-    usable vector are left out, see ``integer_vectors``; components beyond
-    65,536 count as that.  Repeated rows count as often as they occur, null
-    ids come last.  An empty table gives an empty result.
+    ``label``, ``code``, ``error``, ``label_error`` (the error summed over the
+    rows with an equal label, null being one of them, or null where a sum
+    exceeds a long) and ``codebooks_sha256``.  Rows without a usable vector are
+    left out, see ``integer_vectors``; components beyond 65,536 count as that.
+    Repeated rows count as often as they occur, null ids come last.  An empty
+    table gives an empty result.
     """
     rows = integer_vectors(vectors)
     books = fit_codebooks(rows)
