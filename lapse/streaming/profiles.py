@@ -19,6 +19,8 @@ state store provider.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +37,12 @@ COMPACT_EVERY = 20
 def profile_from_days(days: Column | str) -> tuple[Column, Column]:
     """Buckets and last day of a user from the array of their distinct
     active days: the per-user result of the batch build, computed inside
-    one row."""
+    one row.  No days give no buckets and no last day."""
     d = F.array_sort(F.array_distinct(F.col(days) if isinstance(days, str) else days))
     n = F.size(d)
     gaps = F.zip_with(
-        F.slice(d, 2, n - 1),
-        F.slice(d, 1, n - 1),
+        F.slice(d, 2, F.greatest(n - 1, F.lit(0))),
+        F.slice(d, 1, F.greatest(n - 1, F.lit(0))),
         lambda later, earlier: F.datediff(later, earlier) - 1,
     )
     counts = F.transform(
@@ -93,7 +95,7 @@ def current_rows(
     return parts.groupBy(key).agg(latest.alias("_row")).select(key, "_row.*")
 
 
-def _upsert(table: str, key: str, compact_every: int):
+def upsert_into(table: str, key: str, compact_every: int):
     """A ``foreachBatch`` sink: each micro-batch writes its changed rows to
     ``batch=<id>``; every ``compact_every`` batches that folder holds a full
     snapshot instead (earlier current rows merged with the changes), so
@@ -127,10 +129,10 @@ def _exists(spark: SparkSession, path: str, format: str) -> bool:
     return True
 
 
-def _start(
-    changed: DataFrame, table: str, checkpoint: str, trigger: dict | None, compact_every: int
+def start_upserts(
+    changed: DataFrame, table: str, checkpoint: str, trigger: dict | None, sink: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start upserting ``changed`` into ``table``.
+    """Start storing ``changed`` in ``table``, each micro-batch by ``sink``.
 
     A new checkpoint numbers its micro-batches from 0 again, so rows left by
     an earlier stream would win over newer ones; such a table is refused.
@@ -141,7 +143,7 @@ def _start(
     return (
         changed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(table, "user_id", compact_every))
+        .foreachBatch(sink)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
@@ -187,7 +189,7 @@ def start_stream_profiles(
     changed = day_sets.select(
         "user_id", buckets.alias("buckets"), last_day.alias("last_day")
     )
-    return _start(changed, table, checkpoint, trigger, compact_every)
+    return start_upserts(changed, table, checkpoint, trigger, upsert_into(table, "user_id", compact_every))
 
 
 def run_stream_profiles(
@@ -231,7 +233,7 @@ def start_stream_last_active(
     A late row never moves it back: the state is the running maximum."""
     events = stream_posting_activity(spark, source, schema, max_files_per_trigger)
     latest = events.groupBy("user_id").agg(F.max("day").alias("last_day"))
-    return _start(latest, table, checkpoint, trigger, compact_every)
+    return start_upserts(latest, table, checkpoint, trigger, upsert_into(table, "user_id", compact_every))
 
 
 def run_stream_last_active(
