@@ -5,6 +5,10 @@ balanced partitions with few links between them.  A small classifier learns
 which partition a vector's neighbours lie in.  Every vector is indexed under
 its most probable partition; a query looks into its several most probable
 ones and ranks what it finds there by exact inner products.
+
+In large tables each partition is cut again by a router of its own, fitted on
+a sample of that partition.  The number of partitions then grows with the
+table, and a partition stays small enough for one task.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.llm.samples import hashed_sample
@@ -102,6 +106,68 @@ def fit_router(vectors: np.ndarray, parts: int, nearest: int, recall: float) ->
     return router
 
 
+def _dealt(table: DataFrame, key: str, size: int, name: str) -> DataFrame:
+    """Blocks of each partition, and how many blocks it has."""
+    counts = table.groupBy("part").agg(F.ceil(F.count("*") / size).cast("int").alias(f"{name}s"))
+    block = F.pmod(F.xxhash64(key), F.col(f"{name}s")).cast("int")
+    return table.join(F.broadcast(counts), "part").withColumn(name, block)  # one row a partition
+
+
+def split_partitions(
+    index: DataFrame,
+    wanted: DataFrame,
+    nearest: int,
+    recall: float,
+    sample_rows: int,
+    max_parts: int,
+    part_rows: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each ``part`` into ones of about ``part_rows`` vectors, ``max_parts`` at most.
+
+    ``index`` has ``vec_id, vector, part`` and ``wanted`` has ``query, vector,
+    part``.  Both return with new parts: an indexed vector in one, a query
+    in as many as the partition's router needs.  About ``sample_rows`` vectors of each
+    partition are learnt from.  The routers stay in a table and meet blocks
+    of rows there, so neither the driver nor a task holds them all.
+    """
+    sizes = index.groupBy("part").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))
+    sample = index.join(F.broadcast(sizes), "part").where(place * F.col("size").cast("double") < sample_rows * 2.0**40)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        known = np.unique(_matrix(rows["vector"]), axis=0)
+        parts = min(max_parts, -(-int(rows["size"].iloc[0]) // part_rows), max(1, len(known) // 32))
+        router = fit_router(known, parts, nearest, recall)
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "weights": [router.weights.tobytes()], "probes": router.probes})
+
+    routers = stored(sample.groupBy("part").applyInPandas(fit, "part int, weights binary, probes int"), "routers")
+
+    def routed(table: DataFrame, key: str, probes: Column) -> DataFrame:
+        blocks = _dealt(table, key, CANDIDATE_BLOCK, "block")
+        counts = blocks.select("part", "blocks").distinct()
+        each = routers.join(counts, "part").select(
+            "part", "weights", probes.alias("probes"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        )
+
+        def route(rows: pd.DataFrame, router: pd.DataFrame) -> pd.DataFrame:
+            rows = rows[[key, "vector", "part"]]
+            if rows.empty or router.empty:
+                return rows.iloc[:0]
+            vectors, count = _matrix(rows["vector"]), int(router["probes"].iloc[0])
+            weights = np.frombuffer(router["weights"].iloc[0]).reshape(vectors.shape[1] + 1, -1)
+            ranked = PartitionRouter(weights, count).ranked(vectors, count)
+            found = rows.iloc[np.repeat(np.arange(len(rows)), ranked.shape[1])]
+            return found.assign(part=found["part"].to_numpy() * max_parts + ranked.ravel())
+
+        pairs = blocks.groupBy("part", "block").cogroup(each.groupBy("part", "block"))
+        return pairs.applyInPandas(route, f"{key} bigint, vector array<double>, part int")
+
+    return (
+        stored(routed(index, "vec_id", F.lit(1)), "split-index"),
+        stored(routed(wanted, "query", F.col("probes")), "split-searches"),
+    )
+
+
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
@@ -132,6 +198,8 @@ def nearest_neighbours(
     nearest: int = 20,
     recall: float = 0.97,
     sample_rows: int = 8_000,
+    max_parts: int = 256,
+    part_rows: int = 12_500,
 ) -> DataFrame:
     """The ``nearest`` other vectors of each row whose ``vec_id`` is divisible by ``every``.
 
@@ -142,7 +210,9 @@ def nearest_neighbours(
     sample take no part.  Of rows that repeat an id, one counts.
 
     The router is fitted on at most ``sample_rows`` vectors, the first by a
-    hash of their id; every row is indexed.  Copies of a vector are searched
+    hash of their id; every row is indexed.  It knows ``max_parts`` partitions at
+    most; a table of more than ``max_parts * part_rows`` vectors has them cut
+    again, see ``split_partitions``.  Copies of a vector are searched
     for once, and of each vector only the ``nearest + 1`` smallest ids can be
     in a result, so large groups of copies cost no more than small ones.
     """
@@ -160,7 +230,7 @@ def nearest_neighbours(
     sizes = sample["vector"].map(len)
     dims = int(sizes.mode()[0]) if len(sample) else 1
     known = _matrix(sample["vector"][sizes == dims]) if len(sample) else np.zeros((0, 1))
-    parts = min(256, max(1, round(total**0.5 / 7)))
+    parts = min(max_parts, max(1, round(total**0.5 / 7)))
     router = fit_router(np.unique(known, axis=0), min(parts, max(1, len(known) // 32)), nearest, recall)
 
     def partitions(count: int):
@@ -178,14 +248,10 @@ def nearest_neighbours(
     first = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
     wanted = first.select("query", "vector", F.explode(partitions(router.probes)("vector")).alias("part"))
     wanted = stored(wanted, "searches")
+    if total > max_parts * part_rows:
+        index, wanted = split_partitions(index, wanted, nearest, recall, sample_rows, max_parts, part_rows)
 
-    def dealt(table: DataFrame, key: str, size: int, name: str) -> DataFrame:
-        """Blocks of each partition, and how many blocks it has."""
-        counts = table.groupBy("part").agg(F.ceil(F.count("*") / size).cast("int").alias(f"{name}s"))
-        block = F.pmod(F.xxhash64(key), F.col(f"{name}s")).cast("int")
-        return table.join(F.broadcast(counts), "part").withColumn(name, block)  # 256 rows at most
-
-    left, right = dealt(wanted, "query", QUERY_BLOCK, "q"), dealt(index, "vec_id", CANDIDATE_BLOCK, "c")
+    left, right = _dealt(wanted, "query", QUERY_BLOCK, "q"), _dealt(index, "vec_id", CANDIDATE_BLOCK, "c")
     q_blocks, c_blocks = left.select("part", "qs").distinct(), right.select("part", "cs").distinct()
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = left.join(F.broadcast(c_blocks), "part").select("part", "q", "query", "vector", each("cs").alias("c"))

@@ -1,6 +1,6 @@
 import numpy as np
 
-from lapse.llm.neighbours import fit_router, nearest_neighbours
+from lapse.llm.neighbours import fit_router, nearest_neighbours, split_partitions
 
 
 def brute_force(vectors, every, nearest):
@@ -58,3 +58,41 @@ def test_selective_routing_keeps_the_recall():
     found = (own[nearest][:, :, None] == searched[:, None, :]).any(2)
     share = (own[None, :] == searched[:, :, None]).any(1).mean()
     assert found.mean() >= 0.9 and share < 0.4
+
+
+def grouped_vectors(count):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(120, 32))
+    return centres[rng.integers(0, 120, count)] + 0.35 * rng.normal(size=(count, 32))
+
+
+def test_partitions_are_cut_again(spark):
+    """One partition of 8,000 vectors becomes about 20, of which a query
+    searches few and still finds its neighbours."""
+    vectors = grouped_vectors(8_000)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    index = spark.createDataFrame(rows, "vec_id long, vector array<double>, part int")
+    wanted = index.where("vec_id % 40 = 0").withColumnRenamed("vec_id", "query")
+    index, wanted = split_partitions(index, wanted, 20, 0.97, 4_000, 64, 400)
+    own = dict(index.select("vec_id", "part").collect())
+    assert own.keys() == {*range(8_000)} and 15 <= len({*own.values()}) <= 20
+    searched = {}
+    for r in wanted.select("query", "part").collect():
+        searched.setdefault(r.query, set()).add(r.part)
+    found, compared = 0, 0
+    for q, parts in searched.items():
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        found += sum(own[i] in parts for i in np.argsort(-scores)[:20].tolist())
+        compared += sum(p in parts for p in own.values())
+    assert len(searched) == 200
+    assert found >= 0.9 * 20 * 200 and compared < 0.5 * 8_000 * 200
+
+
+def test_recall_with_partitions_cut_again(spark):
+    vectors = dict(enumerate(grouped_vectors(6_000).tolist()))
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    expected = brute_force({i: np.array(v) for i, v in vectors.items()}, 100, 10)
+    got = found(nearest_neighbours(table, every=100, nearest=10, max_parts=4, part_rows=300))
+    assert got.keys() == expected.keys() and all(len(g) == 10 for g in got.values())
+    assert sum(len({*got[q]} & {*expected[q]}) for q in expected) >= 0.9 * 10 * len(expected)
