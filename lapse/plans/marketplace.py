@@ -16,6 +16,7 @@ of 2017-05-31 over a trailing 30-day window, and the backfill covers
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ from lapse.plans.reports import (
     share_mismatches,
     tier_counts,
 )
+from lapse.plans.stored_history import create_history, update_history
 from lapse.sources.feed import activity_line_rejects, parse_activity_lines, parse_user_lines
 from lapse.sources.profile_text import (
     parse_profile_lines,
@@ -308,6 +310,20 @@ def update_history_job(spark: SparkSession, root: str) -> DataFrame:
     return write_and_reload(spark, merged, out)
 
 
+def update_bucketed_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periodic update of a history stored by user: only the recent
+    profiles are shuffled.  The catalog entries serve this call alone; the files stay."""
+    out = scratch_dir(spark, "bucketed-history")
+    old, new = (f"{name}_{uuid.uuid4().hex}" for name in ("history", "updated_history"))
+    create_history(history(spark, root), old, f"{out}/old")
+    try:
+        update_history(recent_profiles(spark, root), old, new, f"{out}/new")
+    finally:
+        for table in (old, new):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return spark.read.parquet(f"{out}/new")
+
+
 def legacy_update(spark: SparkSession, root: str) -> DataFrame:
     """The update as stored outputs computed it."""
     recent = recent_profiles(spark, root, legacy=True)
