@@ -130,7 +130,12 @@ def _exists(spark: SparkSession, path: str, format: str) -> bool:
 
 
 def start_upserts(
-    changed: DataFrame, table: str, checkpoint: str, trigger: dict | None, sink: Callable[[DataFrame, int], None]
+    changed: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None,
+    sink: Callable[[DataFrame, int], None],
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Start storing ``changed`` in ``table``, each micro-batch by ``sink``.
 
@@ -141,7 +146,7 @@ def start_upserts(
     if not _exists(spark, f"{checkpoint}/metadata", "text") and _exists(spark, table, "parquet"):
         raise ValueError(f"{table} holds another stream's rows; use its checkpoint or a new table")
     return (
-        changed.writeStream.outputMode("update")
+        changed.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
         .trigger(**(trigger or {"availableNow": True}))

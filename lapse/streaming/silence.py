@@ -6,86 +6,27 @@ micro-batches.  A day is over as soon as a row of a later day arrives.  A feed
 that ends, or pauses, can close its last day by sending a row without a user,
 dated one day later.
 
-Each user's state is five numbers, whatever they post, and a timer on the day
-their alert is due.  So an alert needs no new posting of that user.
+A silence is what is left when a session ends: postings keep a session open
+until the alert for the latest active day is due, and the stream's clock closes
+it.  So an alert needs no new posting of that user, and state holds one row for
+each user whose alert is still to come.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from datetime import date, timedelta
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from lapse.functions.columns import parse_day
 from lapse.operators.activity import CARGO_OWNER, in_cohort, select_users
+from lapse.streaming.profiles import start_upserts
 
 ALERT_SCHEMA = "user_id string, last_day date, alert_date date"
-DAY_MS = 86_400_000
-EPOCH = date(1970, 1, 1)
-# Rows that a user's postings of one day may leave, so that no task gets all of them.
-SHARES = 32
-# Stands for "no day" in the state.
-NO_DAY = -(10**7)
-
-
-def _watch(silent_days: int) -> Callable[[tuple, Iterable[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The state function of one user.  Days are counted from 1970-01-01.
-
-    ``last`` is the user's latest active day by the postings of finished days,
-    ``since`` the day that made it known and ``told`` whether its alert is
-    out.  ``open_on`` is the latest feed day with postings of the user, which
-    may not be over yet, and ``open_last`` their latest active day.
-    """
-
-    def due(last: int, since: int) -> int:
-        return max(since, last + silent_days + 1)
-
-    def watch(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, since, told, open_on, open_last = state.get if state.exists else (NO_DAY, NO_DAY, 1, NO_DAY, NO_DAY)
-        alerts = []
-
-        def alert_before(day: int) -> None:
-            nonlocal told
-            if not told and due(last, since) < day:
-                alerts.append((last, due(last, since)))
-                told = 1
-
-        def finish_days_before(day: int) -> None:
-            nonlocal last, since, told, open_on
-            if NO_DAY < open_on < day:
-                alert_before(open_on)
-                if open_last > last:
-                    last, since, told = open_last, open_on, 0
-                open_on = NO_DAY
-            alert_before(day)
-
-        arrived: dict[int, int] = {}
-        for frame in [] if state.hasTimedOut else frames:
-            for landed, active in zip(frame["landed"].tolist(), frame["active"].tolist()):
-                arrived[landed] = max(active, arrived.get(landed, active))
-        for landed in sorted(arrived):
-            finish_days_before(landed)
-            open_last = arrived[landed] if open_on == NO_DAY else max(open_last, arrived[landed])
-            open_on = landed
-        finish_days_before(state.getCurrentWatermarkMs() // DAY_MS + 1)
-
-        state.update((last, since, told, open_on, open_last))
-        timers = [] if told else [due(last, since)]
-        if open_on != NO_DAY:
-            timers.append(due(open_last, open_on))
-        if timers:
-            state.setTimeoutTimestamp(min(timers) * DAY_MS)
-        if alerts:
-            rows = [(key[0], *(EPOCH + timedelta(days=day) for day in alert)) for alert in alerts]
-            yield pd.DataFrame(rows, columns=["user_id", "last_day", "alert_date"])
-
-    return watch
+DAY_SECONDS = 86_400
 
 
 def silence_alerts(posts: DataFrame, users: DataFrame, silent_days: int = 90, user_type: str = CARGO_OWNER) -> DataFrame:
@@ -96,27 +37,63 @@ def silence_alerts(posts: DataFrame, users: DataFrame, silent_days: int = 90, us
     Each known last day brings one alert at most.  A late posting does not
     withdraw an alert; if it moves the last day, a new silence starts there.
     Postings without a user or a real day only move the clock.
+
+    A posting that lands when its own alert is already due brings a row even if
+    a later day of the user was known and alerted before.
+    :func:`start_silence_alerts` leaves such rows out.
     """
-    landed = F.unix_date(parse_day(F.col("dt").cast("string")))
-    active = parse_day("day")
-    # The clock is set before any filter, so every row of the feed moves it.
+    landed = F.unix_date(parse_day(F.col("dt").cast("string"))).cast("long")
+    # No row is dropped before the clock is set, so every row of the feed moves it.
     timed = posts.select(
-        F.when(active.isNotNull(), F.col("shipper_id")).alias("user_id"),
-        landed.alias("landed"),
-        F.coalesce(F.unix_date(active), F.lit(NO_DAY)).alias("active"),
-        F.timestamp_seconds(landed.cast("long") * (DAY_MS // 1000)).alias("clock"),
-        F.pmod(F.xxhash64("post_id"), F.lit(SHARES)).alias("share"),
-    ).withWatermark("clock", "1 millisecond")
-    # Copies go first, in shares: one busy user's postings never meet in one task.
-    days = timed.dropDuplicates(["user_id", "landed", "active", "clock", "share"])
-    watched = in_cohort(days, select_users(users, user_type))
-    return watched.groupBy("user_id").applyInPandasWithState(
-        _watch(silent_days),
-        ALERT_SCHEMA,
-        "last int, since int, told int, open_on int, open_last int",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+        F.coalesce("shipper_id", F.lit("")).alias("user_id"),
+        F.when(F.col("shipper_id").isNotNull(), parse_day("day")).alias("last_day"),
+        F.timestamp_seconds(landed * DAY_SECONDS).alias("clock"),
+    ).withWatermark("clock", "0 seconds")
+    # One row per user and feed day, combined within each task first: one busy user's postings never meet in one task.
+    days = timed.groupBy(F.window("clock", "1 day"), "user_id").agg(F.max("last_day").alias("last_day"))
+    watched = in_cohort(days.where(F.col("last_day").isNotNull()), select_users(users, user_type))
+
+    landed_on = F.unix_seconds("window.start") / DAY_SECONDS
+    wait = F.greatest(F.unix_date("last_day") + silent_days + 1 - landed_on, F.lit(0)).cast("int")
+    # From the last microsecond of the feed day to the end of the day on which the alert is due.
+    until_due = F.make_interval(hours=wait * 24, secs=F.lit(0.000001))
+    open_until = watched.select("user_id", "last_day", F.window_time("window").alias("day_end"), until_due.alias("wait"))
+    silences = open_until.groupBy("user_id", F.session_window("day_end", F.col("wait"))).agg(
+        F.max("last_day").alias("last_day")
     )
+    due = F.date_from_unix_date((F.unix_seconds("session_window.end") / DAY_SECONDS - 1).cast("int"))
+    return silences.select("user_id", "last_day", due.alias("alert_date"))
+
+
+def _append_new(table: str, silent_days: int) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink: each micro-batch's alerts go to ``batch=<id>``,
+    except those for a day that was not the user's latest known one."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        overdue = F.date_diff("alert_date", "last_day") > silent_days + 1
+        alerts = batch
+        # Only alerts that were due before their posting landed can be outdated.
+        if batch.where(overdue).count():
+            earlier = batch
+            if batch_id > 0:
+                earlier = batch.unionByName(_alerts(batch.sparkSession, table, below=batch_id))
+            known = earlier.toDF("_user", "_last", "_on")
+            outdated = (
+                (F.col("user_id") == F.col("_user"))
+                & (F.col("_on") < F.col("alert_date"))
+                & (F.col("_last") >= F.col("last_day"))
+            )
+            alerts = batch.where(~overdue).unionByName(batch.where(overdue).join(known, outdated, "left_anti"))
+        alerts.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.unpersist()
+
+    return append
+
+
+def _alerts(spark: SparkSession, table: str, below: int | None = None) -> DataFrame:
+    rows = spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(table)
+    return (rows if below is None else rows.where(F.col("batch") < below)).drop("batch")
 
 
 def start_silence_alerts(
@@ -133,21 +110,15 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Start appending alerts to ``table`` from the postings landing in ``source``.
 
-    Files must land in the order of their days.  Progress, state and timers
-    live in ``checkpoint`` and the table records which micro-batches it holds,
-    so a restart neither loses nor repeats alerts.
+    Files must land in the order of their days.  Progress and open sessions
+    live in ``checkpoint``, and a micro-batch that is run again replaces its own
+    part of the table, so a restart neither loses nor repeats alerts.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        silence_alerts(reader.parquet(source), users, silent_days, user_type)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(table)
-    )
+    alerts = silence_alerts(reader.parquet(source), users, silent_days, user_type)
+    return start_upserts(alerts, table, checkpoint, trigger, _append_new(table, silent_days), "append")
 
 
 def run_silence_alerts(
@@ -165,4 +136,4 @@ def run_silence_alerts(
     start_silence_alerts(
         spark, source, schema, users, table, checkpoint, silent_days, user_type, max_files_per_trigger
     ).awaitTermination()
-    return spark.read.schema(ALERT_SCHEMA).parquet(table)
+    return _alerts(spark, table)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from lapse.streaming import run_silence_alerts
+from lapse.streaming import run_silence_alerts, silence_alerts
 from tests.helpers import rows_of, users
 
 SCHEMA = "post_id long, shipper_id string, day string, dt int"
@@ -82,3 +82,21 @@ def test_a_late_posting_starts_a_new_silence(spark, landing):
     land([_post(3, "a", 8, 12), _post(4, "other", 0, 13)])
     day = lambda n: FIRST + timedelta(days=n)
     assert run(users(spark, [("a", "2")])) == [("a", day(0), day(6)), ("a", day(4), day(12))]
+
+
+def test_a_posting_older_than_an_alerted_day_brings_no_alert(spark, landing):
+    land, run = landing
+    land([_post(1, "a", 0, 10), _post(2, "b", 0, 10), _post(3, "other", 0, 17)])
+    # Both land after the alert of day 16; one is for an earlier day, one for a later day that is overdue too.
+    land([_post(4, "a", 15, 20), _post(5, "b", 9, 20), _post(6, "a", 14, 22), _post(7, "other", 0, 23)])
+    day = lambda n: FIRST + timedelta(days=n)
+    assert run(users(spark, [("a", "2"), ("b", "2")])) == [
+        ("a", day(10), day(16)), ("b", day(10), day(16)), ("b", day(11), day(20))
+    ]
+
+
+def test_no_python_call_for_each_user(spark, tmp_path, capsys):
+    posts = spark.readStream.schema(SCHEMA).parquet(str(tmp_path))
+    silence_alerts(posts, users(spark, [("a", "2")])).explain()
+    plan = capsys.readouterr().out
+    assert "SessionWindowStateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
