@@ -1,11 +1,15 @@
 """Keep gap profiles current while postings are cancelled, moved or restored.
 
-Two states are kept.  The stream's own state holds the versions of each
-posting; it turns a new version into at most two moves: the posting leaves one
-user's day and joins another.  The profile table holds, for each user, how many
-postings stand on each active day.  A micro-batch reads the rows of the users
-it touches, applies the moves, and stores those users anew.  A day without
-postings is gone, so the gaps on both sides of it become one.
+Two tables are kept.  One, beside the stream's progress, holds the version of
+each posting that counts.  It turns a new version into at most two moves: the
+posting leaves one user's day and joins another.  The profile table holds, for
+each user, how many postings stand on each active day.  A micro-batch reads the
+rows of the postings and users it touches, applies the moves, and stores those
+rows anew.  A day without postings is gone, so the gaps on both sides of it
+become one.
+
+Both are tables rather than stream state, since every posting ever seen has to
+be remembered: that would fill the memory of the executors.
 """
 
 from __future__ import annotations
@@ -22,28 +26,35 @@ from lapse.streaming.profiles import COMPACT_EVERY, current_rows, profile_from_d
 WITHDRAWN = "cancelled"
 
 
-def posting_moves(posts: DataFrame) -> DataFrame:
-    """``user_id``, ``day`` and ``n``: +1 where a posting now stands, -1 where it stood.
+def posting_versions(posts: DataFrame) -> DataFrame:
+    """``post_id`` and ``version``: when it was updated, and the user and day it stands on.
 
-    A posting counts by its version with the latest ``updated_at``, and stands
-    nowhere if that is withdrawn or lacks a user or a real day.  Each version
-    is kept with the time of its micro-batch, which is fixed when the batch is
-    planned and the same if it is run again.  So the version that held before
-    the batch is known without looking it up.  Replays and versions older than
-    the one that holds give no moves.
+    A version stands nowhere if it is withdrawn or lacks a user or a real day.
     """
     day = parse_day("day")
     stands = F.col("shipper_id").isNotNull() & day.isNotNull() & ~F.col("status").eqNullSafe(WITHDRAWN)
     place = F.when(stands, F.struct(F.col("shipper_id").alias("user_id"), day.alias("day")))
-    versions = posts.select(
-        "post_id",
-        F.struct(F.col("updated_at"), place.alias("place")).alias("version"),
-        F.current_timestamp().alias("batch_time"),
-    )
-    kept = versions.groupBy("post_id").agg(F.collect_set(F.struct("version", "batch_time")).alias("seen"))
-    earlier = F.filter("seen", lambda s: s["batch_time"] != F.current_timestamp())
-    latest = [F.array_max(F.transform(s, lambda v: v["version"]))["place"] for s in (earlier, F.col("seen"))]
-    changed = kept.select(latest[0].alias("before"), latest[1].alias("after")).where(
+    return posts.select("post_id", F.struct(F.col("updated_at"), place.alias("place")).alias("version"))
+
+
+def newer_versions(versions: DataFrame, held: DataFrame | None) -> DataFrame:
+    """Each posting's latest of ``versions``, if it is later than the one in ``held``.
+
+    ``before`` is the place of the version it replaces.  Replays and versions
+    older than the one that holds give no row.
+    """
+    latest = versions.groupBy("post_id").agg(F.max("version").alias("version"))
+    if held is None:
+        return latest.withColumn("before", F.lit(None).cast(latest.select("version.place").schema[0].dataType))
+    # A small micro-batch is sent to the held versions, which then need no shuffle.
+    touched = held.join(versions.select("post_id"), "post_id", "left_semi").withColumnRenamed("version", "held")
+    newer = F.col("held").isNull() | (F.col("version") > F.col("held"))
+    return latest.join(touched, "post_id", "left").where(newer).select("post_id", "version", F.col("held.place").alias("before"))
+
+
+def posting_moves(newer: DataFrame) -> DataFrame:
+    """``user_id``, ``day`` and ``n``: +1 where a posting now stands, -1 where it stood."""
+    changed = newer.select("before", F.col("version.place").alias("after")).where(
         ~F.col("before").eqNullSafe(F.col("after"))
     )
     moves = F.array(
@@ -53,15 +64,18 @@ def posting_moves(posts: DataFrame) -> DataFrame:
     return changed.select(F.inline(moves)).where(F.col("place").isNotNull()).select("place.*", "n")
 
 
-def _apply_moves(table: str, cohort: DataFrame, compact_every: int):
-    """A ``foreachBatch`` sink: moves become the new rows of the users they touch."""
+def _apply_versions(table: str, postings: str, cohort: DataFrame, compact_every: int):
+    """A ``foreachBatch`` sink: new versions become the new rows of the users they touch."""
     store = upsert_into(table, "user_id", compact_every)
+    hold = upsert_into(postings, "post_id", compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        moves = in_cohort(batch.groupBy("user_id", "day").agg(F.sum("n").alias("n")), cohort).persist()
-        # Filled by one action, so that the stream's state is worked through once.
-        moves.count()
+        held = current_rows(spark, postings, "post_id", below=batch_id) if batch_id > 0 else None
+        newer = newer_versions(batch, held).persist()
+        hold(newer.select("post_id", "version"), batch_id)
+        moves = in_cohort(posting_moves(newer).groupBy("user_id", "day").agg(F.sum("n").alias("n")), cohort)
+        moves.persist()
         days = moves
         if batch_id > 0:
             older = current_rows(spark, table, "user_id", below=batch_id)
@@ -73,6 +87,7 @@ def _apply_moves(table: str, cohort: DataFrame, compact_every: int):
         buckets, last_day = profile_from_days(F.col("postings.day"))
         store(users.select("user_id", "postings", buckets.alias("buckets"), last_day.alias("last_day")), batch_id)
         moves.unpersist()
+        newer.unpersist()
 
     return apply
 
@@ -104,8 +119,8 @@ def start_stream_net_profiles(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sink = _apply_moves(table, select_users(users, user_type), compact_every)
-    return start_upserts(posting_moves(reader.parquet(source)), table, checkpoint, trigger, sink)
+    sink = _apply_versions(table, f"{checkpoint}/postings", select_users(users, user_type), compact_every)
+    return start_upserts(posting_versions(reader.parquet(source)), table, checkpoint, trigger, sink)
 
 
 def run_stream_net_profiles(

@@ -34,34 +34,44 @@ from lapse.operators.activity import CARGO_OWNER, posting_activity, select_users
 COMPACT_EVERY = 20
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def profile_from_days(days: Column | str) -> tuple[Column, Column]:
     """Buckets and last day of a user from the array of their distinct
     active days: the per-user result of the batch build, computed inside
     one row.  No days give no buckets and no last day."""
-    d = F.array_sort(F.array_distinct(F.col(days) if isinstance(days, str) else days))
-    n = F.size(d)
-    gaps = F.zip_with(
-        F.slice(d, 2, F.greatest(n - 1, F.lit(0))),
-        F.slice(d, 1, F.greatest(n - 1, F.lit(0))),
-        lambda later, earlier: F.datediff(later, earlier) - 1,
-    )
-    counts = F.transform(
-        F.array(*[F.lit(b) for b in BUCKETS]),
-        lambda b: F.struct(
-            b.alias("bucket"),
-            F.size(F.filter(gaps, lambda g: gap_bucket(g) == b)).cast("bigint").alias("gap_count"),
-        ),
-    )
-    total = (n - 1).cast("bigint")
-    buckets = F.transform(
-        F.filter(counts, lambda e: e["gap_count"] > 0),
-        lambda e: F.struct(
-            e["bucket"].cast("int").alias("bucket"),
-            e["gap_count"].alias("gap_count"),
-            share_milli(e["gap_count"], total).alias("share_milli"),
-        ),
-    )
-    return buckets, F.array_max(d)
+    days = F.col(days) if isinstance(days, str) else days
+
+    def gaps(d: Column) -> Column:
+        others = F.greatest(F.size(d) - 1, F.lit(0))
+        return F.zip_with(
+            F.slice(d, 2, others),
+            F.slice(d, 1, others),
+            lambda later, earlier: gap_bucket(F.datediff(later, earlier) - 1),
+        )
+
+    def shares(found: Column) -> Column:
+        counts = F.transform(
+            F.array(*[F.lit(b) for b in BUCKETS]),
+            lambda b: F.struct(
+                b.alias("bucket"),
+                F.size(F.filter(found, lambda g: g == b)).cast("bigint").alias("gap_count"),
+            ),
+        )
+        return F.transform(
+            F.filter(counts, lambda e: e["gap_count"] > 0),
+            lambda e: F.struct(
+                e["bucket"].cast("int").alias("bucket"),
+                e["gap_count"].alias("gap_count"),
+                share_milli(e["gap_count"], F.size(found).cast("bigint")).alias("share_milli"),
+            ),
+        )
+
+    buckets = _bind(F.array_sort(F.array_distinct(days)), lambda d: _bind(gaps(d), shares))
+    return buckets, F.array_max(days)
 
 
 def _latest_snapshot(spark: SparkSession, table: str, below: int | None) -> int | None:

@@ -10,7 +10,7 @@ from lapse.operators.versions import latest_versions
 from lapse.plans import marketplace as m
 from lapse.plans.jobs import build_profiles
 from lapse.sources.storage import read_table
-from lapse.streaming import run_stream_net_profiles
+from lapse.streaming import run_stream_net_profiles, start_stream_net_profiles
 from tests.helpers import day, rows_of, users
 
 SCHEMA = "post_id long, shipper_id string, day string, status string, updated_at timestamp"
@@ -67,3 +67,14 @@ def test_equals_the_batch_build_of_what_stands(spark, odd, tmp_path):
     latest = latest_versions(posts, "post_id", ["shipper_id", "day", "status"])
     standing = latest.where(~F.col("status").eqNullSafe("cancelled"))
     assert rows_of(got) == rows_of(build_profiles(posting_activity(standing), m.users(spark, odd)))
+
+
+def test_postings_are_not_held_in_memory(spark, odd, tmp_path):
+    posts = read_table(spark, odd, "cargo_posts")
+    source = str(tmp_path / "landing")
+    posts.repartition(2, "updated_at").write.parquet(source)
+    query = start_stream_net_profiles(
+        spark, source, posts.schema, m.users(spark, odd), str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows > 0 and query.lastProgress.stateOperators == []
